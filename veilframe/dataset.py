@@ -8,6 +8,7 @@ from veilframe import schemas
 from veilframe.anonymize.policy import PrivacySettings
 from veilframe.plans.runs import JobSettings
 from veilframe.reporting.questions import ReportSettings
+from veilframe.sources.paging import RecordedService
 from veilframe.sources.tables import Table
 
 # The day on which the named queries take ages, and the provider that they ask about.
@@ -42,6 +43,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def recorded_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordedService]:
+    """The folder's runs, and a service that answers them from the responses that have landed."""
+    service = RecordedService(read_table(spark, data_dir, "api_responses"))
+    return read_table(spark, data_dir, "fetch_runs"), service
+
+
 def working_copy(spark: SparkSession, data_dir: str, folder: str) -> Table:
     """A persons table in ``folder`` that starts with the stored rows; data folders never change."""
     persons = Table(spark, f"{folder}/persons", schemas.PERSONS)

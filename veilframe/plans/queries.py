@@ -4,11 +4,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veilframe.dataset import PRIVACY, job_settings, read_table, working_copy
+from veilframe.dataset import PRIVACY, job_settings, read_table, recorded_runs, working_copy
 from veilframe.functions.keyed import new_secret
 from veilframe.plans import merges, runs
 from veilframe.reporting.report import flatten_report, load_report
-from veilframe.sources.paging import RecordedService
 from veilframe.workspace import output_folder
 
 
@@ -17,14 +16,14 @@ def batch_run_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = output_folder(spark, "batch")
     working_copy(spark, data_dir, folder)
     job = job_settings(folder)
-    runs.run_batch(*_recorded_runs(spark, data_dir), job)
+    runs.run_batch(*recorded_runs(spark, data_dir), job)
     return flatten_report(load_report(spark, job.report_path))
 
 
 def scheduled_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the schedule into a new table, and say what each run fetched, kept and stored."""
     job = job_settings(output_folder(spark, "scheduled"))
-    outcomes = runs.run_scheduled(*_recorded_runs(spark, data_dir), job)
+    outcomes = runs.run_scheduled(*recorded_runs(spark, data_dir), job)
     return outcomes.select(
         "run_id", "outcome", "fetched_records", "anonymized_records", "stored_records", "table_rows"
     )
@@ -54,10 +53,5 @@ def latest_person_upsert(
     return table.read().drop("fetched_at")
 
 
-def _recorded_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordedService]:
-    service = RecordedService(read_table(spark, data_dir, "api_responses"))
-    return read_table(spark, data_dir, "fetch_runs"), service
-
-
 def _in_may(day: int) -> dt.datetime:
     return dt.datetime(2025, 5, day, tzinfo=dt.timezone.utc)

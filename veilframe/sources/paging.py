@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from veilframe.sources.envelopes import open_envelopes
+from veilframe.sources.envelopes import decode_persons, open_envelopes
 
 # The most people that the service returns at once, and the earliest birth date asked for by default.
 PAGE_SIZE = 1000
@@ -87,8 +87,7 @@ def read_pages(
 ) -> DataFrame:
     """One row per planned page: how many ``attempts`` it took, its ``outcome`` and its ``records``.
 
-    A failed page stops no other, and short pages aren't topped up. Pass the result to
-    ``envelopes.decode_persons`` to get each good page's people exactly once.
+    A failed page stops no other, and short pages aren't topped up.
     """
     requests = plan_requests(runs)
     responses = service.respond(requests, settings)
@@ -123,3 +122,20 @@ def read_pages(
         F.when(answered, F.col("record_count")).otherwise(0).alias("record_count"),
         F.when(answered, F.col("records")).alias("records"),
     )
+
+
+def fetch_persons(
+    runs: DataFrame,
+    service: Service,
+    settings: FetchSettings = FetchSettings(),
+    skip_failed_pages: bool = False,
+) -> DataFrame:
+    """The runs' people as typed records, each page's once, keyed by run, page and ``record_no``.
+
+    A page that is still bad after its retries fails the read, unless such pages are to be skipped.
+    """
+    pages = read_pages(runs, service, settings)
+    if not skip_failed_pages:
+        failure = F.format_string("Run %d, page %d failed: %s", *PAGE_KEY, "outcome")
+        pages = pages.where(F.assert_true(F.col("outcome") == "ok", failure).isNull())
+    return decode_persons(pages, carry=PAGE_KEY)

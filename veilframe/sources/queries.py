@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe.anonymize.sensitivity import profile_columns
-from veilframe.dataset import read_table, table_path, working_copy
+from veilframe.dataset import read_table, recorded_runs, table_path, working_copy
 from veilframe.functions.dates import birth_date
 from veilframe.records import filter_people
 from veilframe.schemas import PERSONS
@@ -17,19 +17,19 @@ from veilframe.sources.envelopes import (
     open_envelopes,
 )
 from veilframe.sources.exchange import export_parquet, import_parquet
-from veilframe.sources.paging import PAGE_KEY, RecordedService, read_pages
+from veilframe.sources.paging import fetch_persons, read_pages
 from veilframe.sources.tables import Table
 from veilframe.workspace import output_folder
 
 
 def paged_source_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each planned page when it is asked of the recorded service, with retries."""
-    return _recorded_pages(spark, data_dir).drop("records")
+    return read_pages(*recorded_runs(spark, data_dir)).drop("records")
 
 
 def source_paged_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people that the recorded service delivers for the planned pages, each page once."""
-    return decode_persons(_recorded_pages(spark, data_dir), carry=PAGE_KEY)
+    return fetch_persons(*recorded_runs(spark, data_dir), skip_failed_pages=True)
 
 
 def source_filters(
@@ -88,8 +88,3 @@ def parquet_import(spark: SparkSession, data_dir: str) -> DataFrame:
     persons = working_copy(spark, data_dir, output_folder(spark, "import"))
     import_parquet(persons, table_path(data_dir, "incoming_persons"))
     return persons.read()
-
-
-def _recorded_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    service = RecordedService(read_table(spark, data_dir, "api_responses"))
-    return read_pages(read_table(spark, data_dir, "fetch_runs"), service)
