@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -59,6 +60,15 @@ def executed_plan(frame: DataFrame) -> str:
     return plan.rsplit("\n+- == Initial Plan ==", 1)[0]
 
 
+def stored_text(folder: Path) -> str:
+    """Everything below a folder as text, with Parquet files decoded, to search it for leaks."""
+    return "\n".join(
+        str(pq.ParquetFile(path).read().to_pylist() if path.suffix == ".parquet" else path.read_bytes())
+        for path in folder.rglob("*")
+        if path.is_file()
+    )
+
+
 def _tuples(table: pa.Table) -> Iterable[tuple]:
     return zip(*(column.to_pylist() for column in table.columns))
 

@@ -19,7 +19,7 @@ from veilframe.anonymize.policy import (
     person_policy,
     policy_columns,
 )
-from veilframe.functions.json_values import Json, parse_strict_json, with_columns_once
+from veilframe.functions.json_values import Json, parse_strict_json, with_column_once
 from veilframe.schemas import json_key
 from veilframe.sources.envelopes import explode_records, open_envelopes
 
@@ -91,9 +91,11 @@ def find_fields(
     Returns the rows with their ``reason`` for rejection, and the place of each field in them.
     """
     keys = [json_key(name) for name in names]
-    picked = with_columns_once(rows, _top=record.pick(keys), _nested=record[NESTED].pick(keys))
+    picked = with_column_once(rows, "_top", record.pick(keys))
+    picked = with_column_once(picked, "_nested", record[NESTED].pick(keys))
     top, nested = F.col("_top"), F.col("_nested")
-    fields = {name: Json(F.coalesce(top[key], nested[key])) for name, key in zip(names, keys)}
+    found = {f"_field_{n}": F.coalesce(top[key], nested[key]) for n, key in enumerate(keys)}
+    fields = {name: Json(F.col(column)) for name, column in zip(names, found)}
 
     needs_address = reduce(or_, (top[key].isNull() for key in keys))
     coordinates = [fields[name] for name in COORDINATES if name in fields]
@@ -103,7 +105,7 @@ def find_fields(
         .when(nested.isNull() & record[NESTED].exists() & needs_address, "bad_address")
         .when(reduce(or_, wrong_type, F.lit(False)), "bad_coordinate")
     )
-    return picked.withColumn("reason", reason), fields
+    return with_column_once(picked.withColumns(found), "reason", reason), fields
 
 
 def _read(value: Json, name: str) -> Column:

@@ -32,6 +32,9 @@ _DECLARED = {
     "stored_persons": schemas.PERSONS,
 }
 
+# Parsing a row of these tables takes far longer than moving it.
+_COSTLY_TO_PARSE = ("api_responses", "json_persons")
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -40,7 +43,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. Tables from elsewhere bring their own."""
     reader = spark.read.schema(_DECLARED[name]) if name in _DECLARED else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    rows = reader.parquet(table_path(data_dir, name))
+    return _on_all_cores(rows) if name in _COSTLY_TO_PARSE else rows
 
 
 def recorded_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordedService]:
@@ -59,3 +63,10 @@ def working_copy(spark: SparkSession, data_dir: str, folder: str) -> Table:
 def job_settings(folder: str) -> JobSettings:
     """The settings of a job that keeps its persons table and its report in ``folder``."""
     return JobSettings(f"{folder}/persons", f"{folder}/report.json", privacy=PRIVACY, report=REPORT)
+
+
+def _on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a table that has too few splits to keep the cores busy. Larger ones aren't moved."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_narrow = 2 * scan.rdd.getNumPartitions() <= cores
+    return scan.repartition(cores, scan.columns[0]) if is_narrow else scan

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.functions.contacts import MALFORMED_EMAIL, email_provider, mailbox
+from veilframe.functions.contacts import MALFORMED_EMAIL, email_provider, has_mailbox, mailbox
 from veilframe.functions.dates import birth_date, utc_day
 from veilframe.functions.keyed import keyed_hash
 from veilframe.records import each_record_once, with_address
@@ -28,15 +28,11 @@ def daily_people_sketches(raw: DataFrame, secret: str) -> DataFrame:
     Mailboxes enter as keyed hashes, so without the secret nobody can test a sketch for an address.
     Sketches made with the same secret can be combined, also across loads.
     """
-    seen = with_address(raw).select(
-        "address.country",
-        utc_day(F.col("fetched_at")).alias("fetch_day"),
-        mailbox(F.col("email")).alias("mailbox"),
-    )
-    sketch = F.hll_sketch_agg(keyed_hash(secret, F.col("mailbox")), _HLL_PRECISION)
+    sketch = F.hll_sketch_agg(keyed_hash(secret, mailbox(F.col("email"))), _HLL_PRECISION)
     return (
-        seen.dropna(subset=["fetch_day", "mailbox"])
-        .groupBy("country", "fetch_day")
+        with_address(raw)
+        .where(F.col("fetched_at").isNotNull() & has_mailbox(F.col("email")))
+        .groupBy("address.country", utc_day(F.col("fetched_at")).alias("fetch_day"))
         .agg(sketch.alias("sketch"))
     )
 

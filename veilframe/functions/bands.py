@@ -37,6 +37,10 @@ def band_labels(start: int, count: int, width: int = AGE_BAND_YEARS) -> list[str
     return [f"[{low}-{low + width}]" for low in range(start, start + count * width, width)]
 
 
+# The bands of living people, and the one for unknown ages.
+COMMON_AGE_BANDS = (*band_labels(0, 13), UNKNOWN_BAND)
+
+
 def band_start(label: Column) -> Column:
     """The lower end of a non-negative band of any width, or null for other text."""
     return F.regexp_extract(label, r"\A\[([0-9]{1,4})-[0-9]{1,4}\]\z", 1).try_cast("int")
@@ -47,4 +51,4 @@ def is_age_band(label: Column) -> Column:
     low = F.regexp_substr(label, F.lit("-?[0-9]{1,5}")).cast("int")
     plausible = F.greatest(F.lit(-_LARGEST_AGE), F.least(low, F.lit(_LARGEST_AGE)))
     rebuilt = band_label(floor_to(plausible, AGE_BAND_YEARS), AGE_BAND_YEARS)
-    return (label == rebuilt) | (label == UNKNOWN_BAND)
+    return label.isin(*COMMON_AGE_BANDS) | (label == rebuilt)

@@ -27,14 +27,15 @@ def email_provider(email: Column) -> Column:
     return F.coalesce(domain_or_null(email), F.lit(MALFORMED_EMAIL))
 
 
-def mailbox(email: Column) -> Column:
-    """The address in the form that identifies a person: trimmed and lower-cased.
-
-    Null unless there is text on both sides of exactly one @.
-    """
+def has_mailbox(email: Column) -> Column:
+    """Whether there is more than blanks on both sides of exactly one @. False for null."""
     trimmed = trim_blanks(email)
-    is_whole = is_email(email) & ~trimmed.startswith("@") & ~trimmed.endswith("@")
-    return F.when(is_whole, ascii_lower(trimmed))
+    return is_email(email) & ~trimmed.startswith("@") & ~trimmed.endswith("@")
+
+
+def mailbox(email: Column) -> Column:
+    """The address in the form that identifies a person: trimmed and lower-cased, or null."""
+    return F.when(has_mailbox(email), ascii_lower(trim_blanks(email)))
 
 
 def phone_number(phone: Column) -> Column:

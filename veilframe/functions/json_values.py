@@ -34,8 +34,7 @@ class Json:
         return self._as("struct<>").isNotNull()
 
     def is_number(self) -> Column:
-        spark_type = self._spark_type()
-        return spark_type.startswith("DECIMAL") | spark_type.isin("BIGINT", "DOUBLE")
+        return F.substring_index(self._spark_type(), "(", 1).isin("DECIMAL", "BIGINT", "DOUBLE")
 
     def type_name(self) -> Column:
         """One of JSON's six type names, or null if nothing is there."""
@@ -99,18 +98,17 @@ def parse_strict_json(rows: DataFrame, text: Column) -> tuple[DataFrame, Json]:
     # array, before its own checksum, which ends up second only if the text is exactly one value.
     checksum = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-    parsed = with_columns_once(rows, _json=F.try_parse_json(wrapped))
+    parsed = with_column_once(rows, "_json", F.try_parse_json(wrapped))
     is_whole = F.try_variant_get("_json", "$[1]", "bigint") == checksum
-    checked = with_columns_once(parsed, _json=F.when(is_whole, F.col("_json")))
+    checked = with_column_once(parsed, "_json", F.when(is_whole, F.col("_json")))
     return checked, Json(F.col("_json"), "$[0]")
 
 
-def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add or replace costly columns so that they are computed once per row.
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add or replace a costly column so that it is computed once per row.
 
     Spark moves filters below projections, and repeats a column's expression for each use that they
-    make of it. It can't move them below the generator that produces the columns here.
+    make of it. It can't move them below a generator. A generator also starts a new method in the
+    generated code, which keeps long pipelines within the size that the JVM will compile.
     """
-    kept = [f"`{name}`" for name in rows.columns if name not in columns]
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select(*kept, F.inline(F.array(values)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

@@ -84,7 +84,7 @@ def fit_rate_model(
         weightCol="weight",
         regParam=1 / (_EFFECT_SCALE**2 * trials),
         standardization=False,
-        maxIter=50,
+        tol=1e-4,
     ).fit(_with_features(examples, features))
     strength = _best_prior_strength(_with_prior(cells, features, regression))
     return RateModel(keys, features, regression, cells, strength)
@@ -120,7 +120,7 @@ def _with_prior(
     return weighed.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("_prior"))
 
 
-def _blend(successes: Column, trials: Column, strength: float) -> Column:
+def _blend(successes: Column, trials: Column, strength: Column | float) -> Column:
     rate = (successes + strength * F.col("_prior")) / (trials + strength)
     return F.greatest(F.lit(_LEAST_PROBABILITY), F.least(rate, F.lit(1 - _LEAST_PROBABILITY)))
 
@@ -128,14 +128,13 @@ def _blend(successes: Column, trials: Column, strength: float) -> Column:
 def _best_prior_strength(cells: DataFrame) -> float:
     """The strength under which each observation is best predicted from the others in its cell."""
     yes, trials = F.col("successes"), F.col("trials")
-    likelihoods = cells.select(
-        [
-            F.sum(
-                yes * F.log(_blend(yes - 1, trials - 1, strength))
-                + (trials - yes) * F.log1p(-_blend(yes, trials - 1, strength))
-            )
-            for strength in _PRIOR_STRENGTHS
-        ]
-    ).first()
+    strength = F.col("_strength")
+    of_successes = yes * F.log(_blend(yes - 1, trials - 1, strength))
+    of_failures = (trials - yes) * F.log1p(-_blend(yes, trials - 1, strength))
     # Differences that are mere rounding noise must not decide; ties go to the stronger prior.
-    return max(zip((round(value, 6) for value in likelihoods), _PRIOR_STRENGTHS))[1]
+    likelihoods = (
+        cells.withColumn("_strength", F.explode(F.lit(list(_PRIOR_STRENGTHS))))
+        .groupBy(strength)
+        .agg(F.round(F.sum(of_successes + of_failures), 6))
+    )
+    return max((likelihood, strength) for strength, likelihood in likelihoods.collect())[1]

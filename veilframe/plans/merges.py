@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe.anonymize.policy import PrivacySettings, generalized_records
-from veilframe.functions.contacts import email_provider, mailbox
+from veilframe.functions.contacts import email_provider, has_mailbox, mailbox
 from veilframe.functions.dates import utc_day
 from veilframe.functions.keyed import keyed_hash
 from veilframe.operators.shares import count_users
@@ -86,11 +86,10 @@ def upsert_latest_persons(
     A person is a mailbox, and their pseudonym is its hash under ``secret``, which must be the same
     for all loads. Records without a mailbox or an address are dropped.
     """
-    person = mailbox(F.col("email"))
-    pseudonym = F.substring(keyed_hash(secret, person), 1, 32).alias("person_key")
+    pseudonym = F.substring(keyed_hash(secret, mailbox(F.col("email"))), 1, 32).alias("person_key")
     records = (
         generalized_records(
-            raw.where(person.isNotNull()), privacy, "record_id", "fetched_at", pseudonym
+            raw.where(has_mailbox(F.col("email"))), privacy, "record_id", "fetched_at", pseudonym
         )
         .withColumnsRenamed({"email": "email_provider", "birthday": "age_group"})
         .withColumn("times_seen", F.lit(1))

@@ -4,19 +4,20 @@ Response bodies are read once and never shuffled or kept: what is set down in be
 de-identified. The list of stored runs is committed together with their rows.
 """
 
+import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe.anonymize.policy import PrivacySettings
 from veilframe.anonymize.screening import accepted, screen_responses
 from veilframe.operators.running import running_total
+from veilframe.reporting.cumulative import refresh_report
 from veilframe.reporting.questions import ReportSettings
-from veilframe.reporting.report import build_report, save_report
 from veilframe.reporting.views import define_views
-from veilframe.schemas import BIGINT, INT, PERSONS, STRING, TIMESTAMP, struct_of
+from veilframe.schemas import BIGINT, INT, PERSONS, RUNS, STRING, TIMESTAMP, struct_of
 from veilframe.sources.paging import PAGE_KEY, FetchSettings, Service, plan_requests
 from veilframe.sources.tables import Table, new_load_name
 from veilframe.workspace import materialized
@@ -57,6 +58,20 @@ class JobSettings:
     report: ReportSettings = ReportSettings()
 
 
+def single_run(
+    spark: SparkSession,
+    run_id: int,
+    total_persons: int,
+    gender: str = "",
+    birthday_start: str | None = None,
+) -> DataFrame:
+    """A table of runs that holds one run, scheduled now."""
+    values = (run_id, dt.datetime.now(dt.timezone.utc), total_persons, gender, birthday_start)
+    return spark.range(1).select(
+        [F.lit(value).cast(column.dataType).alias(column.name) for column, value in zip(RUNS, values)]
+    )
+
+
 def run_batch(runs: DataFrame, service: Service, job: JobSettings) -> DataFrame:
     """Append the runs' people to the table, define the views and report on the whole table.
 
@@ -65,7 +80,7 @@ def run_batch(runs: DataFrame, service: Service, job: JobSettings) -> DataFrame:
     persons = Table(runs.sparkSession, job.table_path, PERSONS).create()
     outcomes = _store_runs(runs, service, persons, job)
     define_views(persons, job.database)
-    save_report(build_report(persons.read(), job.report), job.report_path)
+    refresh_report(persons, job.report_path, job.report)
     return outcomes
 
 
@@ -99,12 +114,12 @@ def _store_runs(runs: DataFrame, service: Service, persons: Table, job: JobSetti
     with (
         materialized(screen_responses(responses, job.privacy)) as records,
         materialized(_decide_pages(requests, records)) as pages,
-        materialized(_decide_runs(runs, pages)) as outcomes,
-        materialized(_responses_to_store(pages, outcomes)) as chosen,
+        materialized(_discarded_responses(records, pages)) as discarded,
     ):
-        # Joining by response, not by run, spreads even a run that holds most of the people.
-        rows = accepted(records).join(chosen, "response_id", "left_semi")
-        stored = persons.append(rows, load, attachments={_OUTCOMES: outcomes})
+        # Few responses are discarded as a rule, and Spark then broadcasts them. Otherwise, joining
+        # by response and not by run spreads even a run that holds most of the people.
+        rows = accepted(records).join(discarded, "response_id", "left_anti")
+        stored = persons.append(rows, load, attachments={_OUTCOMES: _decide_runs(runs, pages)})
     log.info("Appended %d rows to %s", stored, persons.path)
     return persons.read_attachments(_OUTCOMES, RUN_OUTCOMES, load)
 
@@ -143,5 +158,8 @@ def _decide_runs(runs: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def _responses_to_store(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
-    return pages.join(failed_runs(outcomes), "run_id", "left_anti").select("response_id")
+def _discarded_responses(records: DataFrame, pages: DataFrame) -> DataFrame:
+    """The responses with records that weren't planned, were superseded, or whose run failed."""
+    whole = pages.join(pages.where(F.col("problem").isNotNull()), "run_id", "left_anti")
+    filled = records.where(F.col("record_no") == 0).select("response_id")
+    return filled.join(whole, "response_id", "left_anti")

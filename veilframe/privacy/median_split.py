@@ -20,8 +20,8 @@ from veilframe.workspace import materialize
 AXES = ("age", "latitude", "longitude")
 GROUP = ["country", "path"]
 
-# A group of this size takes a few megabytes and about a second in one task.
-MAX_TASK_RECORDS = 250_000
+# A group of this size takes some tens of megabytes and a few seconds in one task.
+MAX_TASK_RECORDS = 500_000
 
 _GROUPS_SCHEMA = (
     "country string, path string, record_count bigint, min_age int, max_age int, "
@@ -70,8 +70,7 @@ def median_split_groups(
 def _choose_cuts(records: DataFrame, depth: int, k: int) -> DataFrame:
     """Each group's ``size`` and its ``cut``, which is null if no axis allows one."""
     values = records.select(*GROUP, F.posexplode(F.array(*AXES)).alias("axis", "value"))
-    below = F.col("at_or_below")
-    is_allowed = (below >= k) & (F.col("size") - below >= k)
+    is_allowed = F.col("size") - F.col("at_or_below") >= k
     turn = F.pmod(F.col("axis") - depth, F.lit(len(AXES))).alias("turn")
     return (
         lower_medians(values, [*GROUP, "axis"], "value")
@@ -89,38 +88,44 @@ def _describe(records: DataFrame) -> DataFrame:
 
 
 def _cut_to_the_end(group: pa.Table, k: int) -> pa.Table:
-    open_parts = [(group["path"][0].as_py(), np.stack([group[axis].to_numpy() for axis in AXES]))]
-    final = {}
-    while open_parts:
-        path, values = open_parts.pop()
-        lower = _lower_side(values, len(path), k)
-        if lower is None:
-            final[path] = values
-        else:
-            open_parts += [(path + "0", values[:, lower]), (path + "1", values[:, ~lower])]
-
-    sizes = np.array([values.shape[1] for values in final.values()])
-    starts = np.cumsum(sizes) - sizes
-    columns = {
-        "country": pa.repeat(group["country"][0], len(final)),
-        "path": list(final),
-        "record_count": sizes,
-    }
-    for axis, values in zip(AXES, np.hstack(list(final.values()))):
-        for name, end in (("min", np.minimum), ("max", np.maximum)):
-            columns[f"{name}_{axis}"] = pa.array(end.reduceat(values, starts), group[axis].type)
-    return pa.table(columns)
-
-
-def _lower_side(values: np.ndarray, depth: int, k: int) -> np.ndarray | None:
-    """Which records the first allowed cut puts at or below the median, or None without one."""
-    size = values.shape[1]
-    if size < 2 * k:
-        return None
-    middle = (size - 1) // 2
-    for turn in range(len(AXES)):
-        axis = values[(depth + turn) % len(AXES)]
-        lower = axis <= np.partition(axis, middle)[middle]
-        if k <= np.count_nonzero(lower) <= size - k:
-            return lower
-    return None
+    """Make all remaining cuts of one group, every depth at once, and describe the parts."""
+    ranks = [np.unique(group[axis].to_numpy(), return_inverse=True)[1] for axis in AXES]
+    paths = [group["path"][0].as_py()]
+    part = np.zeros(len(group), np.int64)
+    for depth in itertools.count(len(paths[0])):
+        first = depth % len(AXES)
+        is_cut, is_above = _first_allowed_cuts(part, ranks[first:] + ranks[:first], k)
+        if not is_cut.any():
+            break
+        part += (np.cumsum(is_cut) - is_cut)[part] + is_above
+        paths = [path + side for path, cut in zip(paths, is_cut) for side in ("01" if cut else [""])]
+
+    ranges = [(axis, end) for axis in AXES for end in ("min", "max")]
+    parts = group.append_column("part", pa.array(part)).group_by("part").aggregate(ranges)
+    ordered = parts.sort_by("part")
+    return pa.table(
+        {
+            "country": pa.repeat(group["country"][0], len(paths)),
+            "path": pa.array(paths, group["path"].type),
+            "record_count": np.bincount(part),
+            **{f"{end}_{axis}": ordered[f"{axis}_{end}"] for axis, end in ranges},
+        }
+    )
+
+
+def _first_allowed_cuts(
+    part: np.ndarray, ranks_by_axis: list[np.ndarray], k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which parts can be cut on one of the axes, and which records that cut puts above it."""
+    sizes = np.bincount(part)
+    middles = np.cumsum(sizes) - sizes + (sizes - 1) // 2
+    is_cut, is_above = np.zeros(len(sizes), bool), np.zeros(len(part), bool)
+    for ranks in ranks_by_axis:
+        # One number that sorts by part and then by value.
+        keys = part * len(part) + ranks
+        above = keys > np.sort(keys)[middles][part]
+        # The lower side is never the smaller one.
+        cuts = ~is_cut & (np.bincount(part, above) >= k)
+        is_cut |= cuts
+        is_above |= above & cuts[part]
+    return is_cut, is_above

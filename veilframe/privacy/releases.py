@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.anonymize.sensitivity import MASK
-from veilframe.functions.bands import UNKNOWN_BAND, band_labels
+from veilframe.functions.bands import COMMON_AGE_BANDS
 from veilframe.functions.counts import total_of
 from veilframe.functions.keyed import keyed_laplace, new_secret
 from veilframe.operators.joins import attach_summary, join_on_values
@@ -23,7 +23,6 @@ HIDING_ORDER = ("city", "gender", "age_group")
 WITHHELD = len(HIDING_ORDER) + 1
 
 NOISY_COUNTS = struct_of(country=STRING, age_group=STRING, noisy_count=DOUBLE)
-PUBLISHED_AGE_GROUPS = (*band_labels(0, 13), UNKNOWN_BAND)
 
 
 def suppress_small_groups(persons: DataFrame, k: int = MIN_GROUP) -> tuple[DataFrame, DataFrame]:
@@ -94,7 +93,7 @@ def noisy_counts(
     """
     cell = ["country", "age_group"]
     cells = countries.select("country").distinct()
-    cells = cells.withColumn("age_group", F.explode(F.lit(list(PUBLISHED_AGE_GROUPS))))
+    cells = cells.withColumn("age_group", F.explode(F.lit(list(COMMON_AGE_BANDS))))
     users = persons.where(F.col("email") == provider).withColumnRenamed("birthday", "age_group")
     noise = keyed_laplace(seed, 1 / epsilon, *map(F.col, cell))
     return cells.join(count_users(users, *cell), cell, "left").select(

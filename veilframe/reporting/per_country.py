@@ -59,9 +59,9 @@ def publish_country_reports(reports: DataFrame, folder: str) -> str:
     number = int(editions[-1].removeprefix("edition-")) + 1 if editions else 1
     edition = f"{folder}/edition-{number:06d}"
     with files.staged_folder(spark, edition) as draft:
-        named.repartition("document").write.partitionBy("document").json(
-            draft, ignoreNullFields=False
-        )
+        # The rows are few, but each costs a file, so they are spread over all cores.
+        spread = named.repartition(spark.sparkContext.defaultParallelism, "document")
+        spread.write.partitionBy("document").json(draft, ignoreNullFields=False)
     return edition
 
 

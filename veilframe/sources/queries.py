@@ -68,12 +68,14 @@ def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append three loads, of which the last repeats the second, and report what each one stored."""
     persons = Table(spark, output_folder(spark, "persons"), PERSONS)
     loads = ["stored_persons", "incoming_persons", "incoming_persons"]
-    appends = [
-        (number, load, persons.append(read_table(spark, data_dir, load), load))
-        for number, load in enumerate(loads, start=1)
-    ]
-    log = spark.createDataFrame(appends, "append_no int, load string, stored_rows bigint")
-    return log.withColumn("table_rows", persons.read().agg(F.count("*")).scalar())
+    stored = [persons.append(read_table(spark, data_dir, load), load) for load in loads]
+    appends = F.arrays_zip(
+        F.sequence(F.lit(1), F.lit(len(loads))).alias("append_no"),
+        F.lit(loads).alias("load"),
+        F.lit(stored).cast("array<bigint>").alias("stored_rows"),
+    )
+    total = persons.read().agg(F.count("*").alias("table_rows"))
+    return total.select(F.inline(appends), "table_rows")
 
 
 def parquet_export(spark: SparkSession, data_dir: str) -> DataFrame:

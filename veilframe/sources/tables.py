@@ -10,16 +10,16 @@ import time
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from veilframe.operators.groups import first_rows
 from veilframe.operators.joins import join_on_values
 from veilframe.schemas import INT, struct_of
 from veilframe.sources import files
-from veilframe.workspace import write_counted
+from veilframe.workspace import materialized, write_counted
 
 
 def new_load_name() -> str:
@@ -70,10 +70,12 @@ class Table:
             self.spark.catalog.refreshTable(name)
         return stored
 
-    def read(self, load: str | None = None) -> DataFrame:
-        """The rows of all loads so far, or of one."""
-        folder = self._folder(load) if load else self.create().path
-        return self.spark.read.schema(self.schema).parquet(folder, recursiveFileLookup=True)
+    def read(self) -> DataFrame:
+        """The rows of all loads so far; none if the table is absent."""
+        return self._read([self.path] if files.exists(self.spark, self.path) else [])
+
+    def read_loads(self, loads: Sequence[str]) -> DataFrame:
+        return self._read([f"{self.path}/{load}" for load in loads])
 
     def read_attachments(self, name: str, schema: StructType, load: str = "*") -> DataFrame:
         """One kind of attachment, of one load or of all that have it."""
@@ -103,6 +105,9 @@ class Table:
             raise ValueError(f"The name {name} belongs to another table")
         self._catalog_names.add(name)
 
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
     def _description(self) -> str:
         return f"Loads in {files.qualified(self.spark, self.path)}"
 
@@ -110,80 +115,92 @@ class Table:
         return f"{self.path}/{_checked(load)}"
 
 
+class _Version(NamedTuple):
+    """One folder of a keyed table: a load's "changes", "all" of its rows, or a "compaction"."""
+
+    number: str
+    kind: str
+    load: str
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per key, where null is a key value like any other.
 
-    A load writes only the rows it changes and reading picks each key's newest row. After
-    ``max_change_loads`` such loads the next one writes all rows, so reading never gets slower.
+    A load writes only the rows it changes and reading picks each key's newest row. Once that takes
+    ``max_versions`` folders, they are compacted into a new one, so reading never gets slower.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
-    max_change_loads: int = 15
+    max_versions: int = 16
 
     def loads(self) -> list[str]:
         """The names of the loads applied so far, in order."""
-        return [version.split("-", 2)[2] for version in self._versions()]
+        return [version.load for version in self._versions() if version.kind != "compaction"]
 
     def has_load(self, load: str) -> bool:
         return load in self.loads()
 
     def read(self) -> DataFrame:
         """Each key's current row."""
-        live = self._live_versions()
-        rows = self._rows_of(live)
-        return self._newest(rows) if len(live) > 1 else rows.drop("_version")
+        return self._current_rows(self._live_versions())
 
     def replace(self, rows: DataFrame, load: str) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, load, "all")
+        if not self.has_load(load):
+            self._write(rows, "all", load)
 
     def upsert(self, rows: DataFrame, load: str) -> None:
         """Insert rows with new keys and let the others take the place of their key's row."""
-        if len(self._live_versions()) <= self.max_change_loads:
-            self._write(rows, load, "changes")
-        else:
-            untouched = join_on_values(self.read(), rows, self.keys, "left_anti")
-            self.replace(rows.to(self.schema).unionByName(untouched), load)
+        if not self.has_load(load):
+            self._write(rows, "changes", load)
+        if len(self._live_versions()) >= self.max_versions:
+            self._write(self.read(), "compaction", load)
 
     def merge(self, rows: DataFrame, load: str, combine: Sequence[Column]) -> None:
-        """Upsert the result of aggregating each row with the current row of its key.
+        """Upsert the result of aggregating each row together with the current row of its key.
 
         ``rows`` holds each key once, and ``combine`` one aggregate for every other column.
         """
         live = self._live_versions()
-        if live:
-            known = join_on_values(self._rows_of(live), rows, self.keys, "left_semi")
-            both = rows.to(self.schema).unionByName(self._newest(known))
-            rows = both.groupBy(*self.keys).agg(*combine)
-        self.upsert(rows, load)
-
-    def _write(self, rows: DataFrame, load: str, extent: str) -> None:
-        applied = self.loads()
-        if load in applied:
+        if not live or self.has_load(load):
+            self.upsert(rows, load)
             return
-        version = len(applied) + 1
-        folder = f"{self.path}/{version:010d}-{extent}-{_checked(load)}"
+        # Once Spark knows that a load is small, it picks the known rows without a shuffle.
+        with materialized(rows.to(self.schema)) as changes:
+            both = changes.unionByName(self._current_rows(live, of=changes))
+            self.upsert(both.groupBy(*self.keys).agg(*combine), load)
+
+    def _write(self, rows: DataFrame, kind: str, load: str) -> None:
+        number = max((int(version.number) for version in self._versions()), default=0) + 1
+        folder = self._folder(_Version(f"{number:010d}", kind, _checked(load)))
         with files.staged_folder(self.spark, folder) as draft:
-            rows.to(self.schema).withColumn("_version", F.lit(version)).write.parquet(draft)
+            rows.to(self.schema).withColumn("_version", F.lit(number)).write.parquet(draft)
 
-    def _versions(self) -> list[str]:
-        return files.list_names(self.spark, self.path)
+    def _folder(self, version: _Version) -> str:
+        return f"{self.path}/{'-'.join(version)}"
 
-    def _live_versions(self) -> list[str]:
+    def _versions(self) -> list[_Version]:
+        return [_Version(*name.split("-", 2)) for name in files.list_names(self.spark, self.path)]
+
+    def _live_versions(self) -> list[_Version]:
         versions = self._versions()
-        whole = [place for place, name in enumerate(versions) if name.split("-")[1] == "all"]
+        whole = [place for place, version in enumerate(versions) if version.kind != "changes"]
         return versions[max(whole, default=0) :]
 
-    def _rows_of(self, versions: Sequence[str]) -> DataFrame:
+    def _current_rows(self, live: Sequence[_Version], of: DataFrame | None = None) -> DataFrame:
         schema = StructType([*self.schema, *struct_of(_version=INT)])
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{v}" for v in versions))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_rows(rows, self.keys, [F.desc("_version")], 1).drop("_version", "position")
+        rows = self.spark.read.schema(schema).parquet(*map(self._folder, live))
+        if of is not None:
+            rows = join_on_values(rows, of, self.keys, "left_semi")
+        if len(live) > 1:
+            # A key has at most one row per version, so these windows are tiny.
+            newest = F.max("_version").over(Window.partitionBy(*self.keys))
+            rows = rows.withColumn("_newest", newest).where(F.col("_version") == F.col("_newest"))
+        return rows.select(self.schema.names)
 
 
 def _checked(load: str) -> str:

@@ -1,6 +1,7 @@
 -- Every row of api_responses with its problem, or with the elements of its data.
+WITH texts AS (SELECT *, body AS json_text FROM api_responses)
 SELECT *,
-       CASE WHEN json_valid(body) THEN body::JSON END AS envelope,
+       parsed AS envelope,
        CASE WHEN http_status IS NULL THEN 'timeout'
             WHEN http_status >= 400 THEN 'http_error'
             WHEN json_type(envelope) IS DISTINCT FROM 'OBJECT' THEN 'bad_json'
@@ -8,4 +9,4 @@ SELECT *,
             WHEN json_type(envelope, '$.data') NOT IN ('ARRAY', 'NULL') THEN 'bad_data'
        END AS problem,
        CASE WHEN problem IS NULL THEN json_extract(envelope, '$.data[*]') ELSE [] END AS elements
-FROM api_responses
+FROM ${with_strict_json}

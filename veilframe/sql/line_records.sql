@@ -1,3 +1,3 @@
--- Each row of json_persons with its payload parsed, or null where it isn't JSON.
-SELECT line_id, landed_at, CASE WHEN json_valid(payload) THEN payload::JSON END AS record
-FROM json_persons
+-- Each row of json_persons with its payload parsed.
+WITH texts AS (SELECT line_id, landed_at, payload AS json_text FROM json_persons)
+SELECT line_id, landed_at, parsed AS record FROM ${with_strict_json}

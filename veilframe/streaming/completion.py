@@ -10,6 +10,7 @@ from veilframe.sources.envelopes import open_envelopes
 from veilframe.sources.paging import PAGE_KEY, plan_pages
 from veilframe.sources.tables import KeyedTable, Table
 from veilframe.streaming.runtime import Progress, start_job
+from veilframe.workspace import materialized
 
 NOTICES = struct_of(run_id=BIGINT, scheduled_at=TIMESTAMP, pages=INT)
 
@@ -25,16 +26,17 @@ def announce_completed_runs(
     unfinished = KeyedTable(spark, f"{progress.path}/unfinished", _UNFINISHED_RUNS, ["run_id"])
 
     def handle(pages: DataFrame, load: str) -> None:
-        standing = (
+        counted = (
             pages.select(*NOTICES.names, F.lit(1).alias("answered"))
             .unionByName(unfinished.read())
             .groupBy(NOTICES.names)
             .agg(F.sum("answered").alias("answered"))
         )
         is_complete = F.col("answered") == F.col("pages")
-        # The unfinished runs go last, so that a batch replayed in between finds them as they were.
-        notices.append(standing.where(is_complete), load)
-        unfinished.replace(standing.where(~is_complete), load)
+        with materialized(counted) as standing:
+            # Unfinished runs go last, so that a batch replayed in between finds them as they were.
+            notices.append(standing.where(is_complete), load)
+            unfinished.replace(standing.where(~is_complete), load)
 
     return start_job(_answered_pages(runs, responses), handle, progress, [notices, unfinished])
 

@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 from veilframe.anonymize.policy import PrivacySettings, generalized_records, person_policy
 from veilframe.anonymize.screening import accepted, rejected, screen_json_text, screen_responses
 from veilframe.plans.runs import JobSettings
+from veilframe.reporting.cumulative import refresh_report
 from veilframe.reporting.views import define_views
 from veilframe.schemas import BIGINT, INT, STRING, TIMESTAMP, struct_of, traced_persons
 from veilframe.sources.envelopes import BAD_RESPONSES, bad_responses
 from veilframe.sources.tables import Table
-from veilframe.streaming.running_report import RunningReport
 from veilframe.streaming.runtime import Progress, first_deliveries, start_job
+from veilframe.workspace import cached
 
 PERSONS_BY_RESPONSE = traced_persons(response_id=BIGINT, record_no=INT)
 PERSONS_BY_LINE = traced_persons(line_id=BIGINT, landed_at=TIMESTAMP)
@@ -32,23 +33,22 @@ def ingest_responses(
 ) -> StreamingQuery:
     """Append the people of every good response to the table, and keep views and report current.
 
-    Bad responses are listed at ``set_aside_path`` and stop nothing. The table has the columns of
-    ``PERSONS_BY_RESPONSE`` and belongs to this job: the report counts what the job has appended.
+    Bad responses are listed at ``set_aside_path`` and stop nothing.
     """
     spark = responses.sparkSession
     persons = Table(spark, job.table_path, PERSONS_BY_RESPONSE)
     set_aside = Table(spark, set_aside_path, BAD_RESPONSES)
-    report = RunningReport.beside(spark, progress, job.report_path, job.report)
     # From here on, every append refreshes the table under the views.
     define_views(persons, job.database)
 
     def handle(batch: DataFrame, load: str) -> None:
-        set_aside.append(bad_responses(batch), load)
-        persons.append(accepted(batch), load)
-        report.add(persons.read(load), load)
+        with cached(batch):
+            persons.append(accepted(batch), load)
+            set_aside.append(bad_responses(batch), load)
+        refresh_report(persons, job.report_path, job.report)
 
     screened = screen_responses(responses, job.privacy)
-    return start_job(screened, handle, progress, [persons, set_aside, report.tallies])
+    return start_job(screened, handle, progress, [persons, set_aside])
 
 
 def ingest_json_lines(
@@ -64,8 +64,9 @@ def ingest_json_lines(
     carry = ["line_id", "landed_at"]
 
     def handle(batch: DataFrame, load: str) -> None:
-        persons.append(accepted(batch), load)
-        quarantine.append(rejected(batch, *carry), load)
+        with cached(batch):
+            persons.append(accepted(batch), load)
+            quarantine.append(rejected(batch, *carry), load)
 
     screened = screen_json_text(lines, "payload", person_policy(privacy, ["line_id"]), carry)
     return start_job(screened, handle, progress, [persons, quarantine])
@@ -76,7 +77,7 @@ def distinct_records(raw: DataFrame, privacy: PrivacySettings) -> DataFrame:
     generalized = generalized_records(raw, privacy, "record_id").withColumnsRenamed(
         {"email": "email_provider", "birthday": "age_group"}
     )
-    return first_deliveries(generalized.select(DISTINCT_RECORDS.names))
+    return first_deliveries(generalized.select(DISTINCT_RECORDS.names), "record_id")
 
 
 def ingest_distinct_records(

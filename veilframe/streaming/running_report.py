@@ -1,8 +1,6 @@
-"""Keep the six-part report current without reading again what was already counted."""
+"""Keep the six-part report current from raw records, without storing or rereading them."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from veilframe.anonymize.policy import PrivacySettings, generalized_records
@@ -13,33 +11,6 @@ from veilframe.sources.tables import KeyedTable
 from veilframe.streaming.runtime import Progress, start_job
 
 
-@dataclass(frozen=True)
-class RunningReport:
-    """A report and the tally behind it, which holds counts only."""
-
-    tallies: KeyedTable
-    path: str
-    settings: ReportSettings
-
-    @classmethod
-    def beside(
-        cls, spark: SparkSession, progress: Progress, path: str, settings: ReportSettings
-    ) -> "RunningReport":
-        """A report whose tally is saved with a stream's progress."""
-        tallies = KeyedTable(spark, f"{progress.path}/tally", report.TALLY, report.TALLY_KEY)
-        return cls(tallies, path, settings)
-
-    def add(self, persons: DataFrame, load: str) -> None:
-        """Count a load of de-identified persons, unless it was counted before, and publish."""
-        counted = report.add_tallies(report.tally(persons, self.settings), self.tallies.read())
-        self.tallies.replace(counted, load)
-        self.publish()
-
-    def publish(self) -> None:
-        """Write the report of everything counted so far."""
-        report.save_report(report.report_from_tally(self.tallies.read(), self.settings), self.path)
-
-
 def report_continuously(
     raw: DataFrame,
     report_path: str,
@@ -47,9 +18,21 @@ def report_continuously(
     settings: ReportSettings,
     progress: Progress,
 ) -> StreamingQuery:
-    """After each batch of raw records, replace the report by one over all records so far."""
-    running = RunningReport.beside(raw.sparkSession, progress, report_path, settings)
-    if not files.exists(raw.sparkSession, report_path):
-        running.publish()
-    persons = generalized_records(raw, privacy).select("country", "email", "birthday")
-    return start_job(persons, running.add, progress, [running.tallies])
+    """After each batch, replace the report by one over all records so far.
+
+    All that is saved with the stream's progress is the report's tally, which holds counts only.
+    """
+    spark = raw.sparkSession
+    so_far = KeyedTable(spark, f"{progress.path}/tally", report.TALLY, report.TALLY_KEY)
+
+    def publish() -> None:
+        report.save_report(report.report_from_tally(so_far.read(), settings), report_path)
+
+    def handle(persons: DataFrame, load: str) -> None:
+        so_far.replace(report.add_tallies(report.tally(persons, settings), so_far.read()), load)
+        publish()
+
+    if not files.exists(spark, report_path):
+        publish()
+    counted = generalized_records(raw, privacy).select("country", "email", "birthday")
+    return start_job(counted, handle, progress, [so_far])

@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 from veilframe.session import session_settings
 from veilframe.sources import files
 from veilframe.sources.tables import KeyedTable, Table
-from veilframe.workspace import cached
 
 # Nothing in these jobs' state expires, so it is kept on disk and only its changes are uploaded.
 _STATE_SETTINGS = {
@@ -49,16 +48,18 @@ def read_landed(
     return reader.parquet(folder)
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Pass each distinct row on once, however far apart its copies arrive.
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Pass on one row per key, however far apart its copies arrive.
 
     Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of one
     record doesn't land on one task. The current timestamp is that of the batch, also on replay.
     """
-    batch_time = F.current_timestamp()
-    seen = stream.withColumn("_batch", batch_time).groupBy(stream.columns)
-    is_new = F.min("_batch") == F.max("_batch")
-    return seen.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    seen = stamped.groupBy(key).agg(
+        (F.min("_batch") == F.max("_batch")).alias("_is_new"),
+        *(F.first(name).alias(name) for name in stream.columns if name != key),
+    )
+    return seen.where("_is_new").select(stream.columns)
 
 
 def start_job(
@@ -71,14 +72,21 @@ def start_job(
 
     A batch that is replayed after a failure comes under the same name, which is how ``outputs``
     recognize it. That holds only while progress is kept, so filled outputs without it are refused.
+    A handler that reads its batch more than once should keep a copy of it.
     """
     spark = stream.sparkSession
     _require_progress(spark, progress, outputs)
 
+    # Streams switch adaptive execution off, but what is done with a batch is an ordinary query.
+    adaptive = {name: spark.conf.get(name) for name in ["spark.sql.adaptive.enabled"]}
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        # Computing the batch up front also commits its state when every output already has it.
-        with cached(batch) as rows:
-            handle(rows, _load_name(batch_id))
+        load = _load_name(batch_id)
+        if all(table.has_load(load) for table in outputs):
+            # Nothing is left to write, but the stream's state advances only if the batch is read.
+            batch.write.format("noop").mode("append").save()
+        with session_settings(batch.sparkSession, adaptive):
+            handle(batch, load)
 
     trigger = {"processingTime": progress.every} if progress.every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(run).outputMode("update").trigger(**trigger)

@@ -13,7 +13,7 @@ from veilframe.schemas import BIGINT, BOOLEAN, STRING, struct_of
 from veilframe.sources.tables import KeyedTable, Table
 from veilframe.streaming.ingest import distinct_records
 from veilframe.streaming.runtime import Progress, start_job
-from veilframe.workspace import cached
+from veilframe.workspace import materialized
 
 _GROUP = dict.fromkeys(QUASI_IDENTIFIERS, STRING)
 _MEMBER = struct_of(record_id=BIGINT, email_provider=STRING)
@@ -38,9 +38,12 @@ def release_in_groups(
     released = Table(spark, table_path, RELEASED_RECORDS)
     states = KeyedTable(spark, f"{progress.path}/groups", _GROUP_STATES, QUASI_IDENTIFIERS)
 
-    def handle(arrivals: DataFrame, load: str) -> None:
+    def handle(batch: DataFrame, load: str) -> None:
         is_open = F.col("is_open")
-        with cached(_closed_groups_after(arrivals, states.read(), k)) as groups:
+        with (
+            materialized(batch) as arrivals,
+            materialized(_closed_groups_after(arrivals, states.read(), k)) as groups,
+        ):
             still_waiting = groups.where(~is_open).select(F.inline("newcomers"))
             # Joining by record, not by group, keeps a crowded group spread over all tasks.
             let_through = arrivals.join(still_waiting, "record_id", "left_anti")

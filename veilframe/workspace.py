@@ -59,10 +59,8 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows now and keep them for the block. Lost partitions are computed again."""
-    rows.persist()
+    """Keep rows from their first use to the block's end. Lost partitions are computed again."""
     try:
-        rows.write.format("noop").mode("append").save()
-        yield rows
+        yield rows.persist()
     finally:
         rows.unpersist()
