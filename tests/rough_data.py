@@ -10,7 +10,6 @@ from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
-from pyspark.sql.types import StructType
 
 from tests import samples
 from veilframe import schemas
@@ -39,14 +38,11 @@ BANDS = [
 CENTRES = [(-16.0, 179.97), (-16.0, -179.97), (89.96, 0.0), (89.96, 120.0), (0.0, 0.0), (51.0, 9.0)]
 ODD_DEGREES = [None, math.nan, math.inf, 0.0, -1.0, 0.5, 90.0, -90.0, 180.0, -180.0, 181.0, 1e-30]
 
-INCOMING = StructType(
-    sorted(
-        struct_of(
-            **{name: STRING for name in [*schemas.PERSONS.names, "source_site"] if name != "website"}
-            | {"latitude": DOUBLE, "longitude": DOUBLE}
-        ),
-        key=lambda column: column.name,
-    )
+INCOMING = struct_of(
+    **{
+        name: DOUBLE if name in ("latitude", "longitude") else STRING
+        for name in sorted({*schemas.PERSONS.names, "source_site"} - {"website"})
+    }
 )
 CUSTOMERS = struct_of(
     c_custkey=BIGINT, c_name=STRING, c_nationkey=INT, c_acctbal=DOUBLE, c_mktsegment=STRING
@@ -111,7 +107,8 @@ def damaged_record(random: Random) -> object:
 
 def _instant(random: Random) -> dt.datetime:
     day = random.choice([0, 1, 2, 9, 14, 19, 21, 25])
-    return samples.MAY_FIRST + dt.timedelta(day, random.choice([0, 1800, 7000]), -random.randrange(2))
+    second = random.choice([0, 1800, 7000])
+    return samples.MAY_FIRST + dt.timedelta(day, second, microseconds=-random.randrange(2))
 
 
 def _place(random: Random) -> dict:

@@ -62,11 +62,12 @@ def executed_plan(frame: DataFrame) -> str:
 
 def stored_text(folder: Path) -> str:
     """Everything below a folder as text, with Parquet files decoded, to search it for leaks."""
-    return "\n".join(
-        str(pq.ParquetFile(path).read().to_pylist() if path.suffix == ".parquet" else path.read_bytes())
+    contents = (
+        pq.ParquetFile(path).read().to_pylist() if path.suffix == ".parquet" else path.read_bytes()
         for path in folder.rglob("*")
         if path.is_file()
     )
+    return "\n".join(map(str, contents))
 
 
 def _tuples(table: pa.Table) -> Iterable[tuple]:

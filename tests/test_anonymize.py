@@ -132,8 +132,8 @@ def test_storing_counts_read_anonymized_and_stored_records(spark, tmp_path, capl
 def test_the_flags_alone_decide_a_columns_side_and_survive_storage(spark, tmp_path):
     rows = frame(spark, [(1, "Oswina", 35, "x")], "id int, `a.name` string, age int, Note string")
     entries = [("age", 1, False), ("a.name", 2, True), ("id", 3, False), ("note", 4, True)]
-    catalog = frame(spark, [(n, no, "", f"About {n}", flag) for n, no, flag in entries], FIELD_CATALOG)
-    declared = sensitivity.declare_columns(rows, catalog)
+    catalog = [(name, number, "", f"About {name}", flag) for name, number, flag in entries]
+    declared = sensitivity.declare_columns(rows, frame(spark, catalog, FIELD_CATALOG))
     sides = sensitivity.store_by_sensitivity(declared, str(tmp_path))
     assert rows_of(sides["unmasked"]) == [(35, 1)]
     assert rows_of(sides["masked"]) == [("Oswina",)]

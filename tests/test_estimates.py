@@ -87,7 +87,8 @@ def test_age_quantiles_are_within_a_percent_of_their_rank(spark, data_dir):
         if born := plain.born(record["birthday"]):
             ages[plain.provider(record["email"])].append((AS_OF - born).days)
     found = rows_of(queries.approx_age_quantiles(spark, data_dir))
-    assert [row[:2] for row in found] == sorted((p, len(a)) for p, a in ages.items() if len(a) >= 20)
+    sizeable = [(provider, len(days)) for provider, days in ages.items() if len(days) >= 20]
+    assert [row[:2] for row in found] == sorted(sizeable)
     for provider, count, *estimates in found:
         for share, estimate in zip((0.1, 0.5, 0.9), estimates):
             assert estimate in ages[provider]

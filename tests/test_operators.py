@@ -10,7 +10,7 @@ from tests.samples import frame
 from tests.support import executed_plan, ordered, rows_of
 from veilframe.operators import components
 from veilframe.operators.groups import rows_in_small_groups, top_ranks
-from veilframe.operators.joins import attach_summary, join_on_values
+from veilframe.operators.joins import attach_summary, join_on_values, salted_join
 from veilframe.operators.medians import lower_medians
 from veilframe.operators.running import running_total
 from veilframe.session import session_settings
@@ -29,24 +29,34 @@ def skewed(spark):
 
 
 def test_attach_summary_equals_a_left_join_for_hot_cold_and_unknown_keys(spark):
-    keys = [None] * 5 + ["hot"] * 9 + ["", "cold", "cold", "unknown"]
+    keys = [None] * 2500 + ["hot"] * 3000 + ["", "cold", "cold", "unknown"]
     rows = frame(spark, enumerate(keys), "id int, key string")
     summary = rows.groupBy("key").count().where("key IS DISTINCT FROM 'unknown'")
     counts = Counter(keys[:-1])
     expected = [(number, key, counts.get(key)) for number, key in enumerate(keys)]
     with session_settings(spark, NO_BROADCAST):
-        assert rows_of(attach_summary(rows, summary, ["key"], "count", hot_keys=2)) == expected
+        assert rows_of(attach_summary(rows, summary, ["key"], "count")) == expected
 
 
 def test_attach_summary_spreads_a_hot_key_over_the_tasks(spark, skewed):
     with session_settings(spark, NO_BROADCAST):
-        joined = attach_summary(skewed, skewed.groupBy("key").count(), ["key"], "count", hot_keys=3)
+        joined = attach_summary(skewed, skewed.groupBy("key").count(), ["key"], "count")
         tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task")
         sizes = [size for _, size in tasks.agg(F.count("count")).collect()]
     assert sum(sizes) == 32_000
     assert max(sizes) < 8_000
 
 
+def test_salted_join_spreads_a_hot_key_and_keeps_every_pair(spark, skewed):
+    light = frame(spark, [(None, "a"), (None, "b"), (1, "c"), (-1, "d")], "key long, name string")
+    with session_settings(spark, NO_BROADCAST):
+        pairs = salted_join(skewed, light, ["key"]).select("id", "name", F.spark_partition_id())
+        found = rows_of(pairs)
+    expected = [(n, name) for n in range(1, 32_000, 2) for name in "ab"] + [(4, "c"), (6, "c")]
+    assert [row[:2] for row in found] == sorted(expected)
+    assert max(Counter(task for *_, task in found).values()) < len(found) / 2
+
+
 def test_join_on_values_lets_spark_split_a_skewed_partition(spark, skewed):
     tiny_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -104,6 +114,7 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark, max_task_edges):
         *itertools.pairwise(ring + ring[:1]),
         *(pair, pair[::-1], pair),
     ]
-    found = components.connected_components(frame(spark, edges, "src long, dst long"), max_task_edges)
+    graph = frame(spark, edges, "src long, dst long")
+    found = components.connected_components(graph, max_task_edges)
     parts = (chain, star, ring, pair)
     assert rows_of(found) == sorted((v, min(part), len(part)) for part in parts for v in part)

@@ -71,7 +71,9 @@ def test_the_table_is_scanned_once_and_never_cross_joined(plan_of, name):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan)
 
 
-@pytest.mark.parametrize("name", ["full_report", "top_provider_countries", "top_countries_per_provider"])
+@pytest.mark.parametrize(
+    "name", ["full_report", "top_provider_countries", "top_countries_per_provider"]
+)
 def test_rankings_are_cut_before_their_shuffle(plan_of, name):
     assert re.search("WindowGroupLimit .*Partial", plan_of(name))
 

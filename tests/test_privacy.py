@@ -7,6 +7,7 @@ import pytest
 
 from tests.samples import frame, stored_person
 from tests.support import assert_same_rows, ordered, rows_of
+from veilframe.anonymize.screening import COORDINATES
 from veilframe.dataset import PROVIDER, read_table
 from veilframe.privacy import releases
 from veilframe.privacy.attacks import jitter_reversal_risk
@@ -43,7 +44,7 @@ def test_isolated_locations_equal_a_comparison_of_all_pairs(spark):
     random = Random(0)
     points = [
         *((random.uniform(89.5, 90), random.uniform(-180, 180)) for _ in range(100)),
-        *((random.random(), random.choice([-1, 1]) * random.uniform(179.5, 180)) for _ in range(150)),
+        *((random.random(), random.uniform(-0.5, 0.5) % 360 - 180) for _ in range(150)),
         *((random.gauss(45, 0.3), random.gauss(45, 0.4)) for _ in range(250)),
         *[(-30.0, 20.0)] * 200,
         *[(-30.0899, 20.0), (-29.91, 20.0), (-90.0, 10.0), (-90.0, -170.0)],
@@ -65,15 +66,15 @@ def test_jitter_reversal_equals_a_comparison_of_all_pairs_in_a_crowd(spark):
     random = Random(0)
 
     def crowd(size):
-        return [{"latitude": random.gauss(0, 3e-5), "longitude": random.gauss(0, 3e-5)} for _ in size]
+        return [{axis: random.gauss(0, 3e-5) for axis in COORDINATES} for _ in range(size)]
 
     def could_become(true, stored):
         step = hash(true) % 10 * 10 / 111.139
         return min(abs(stored - (true - step)), abs(stored - (true + step))) <= 0.00001
 
-    entries = [point for point in crowd(range(20_000)) if hash(point["latitude"]) % 10 == 0]
+    entries = [point for point in crowd(20_000) if hash(point["latitude"]) % 10 == 0]
     directory = frame(spark, [{"entry_id": n, **e} for n, e in enumerate(entries)], DIRECTORY)
-    persons = frame(spark, [stored_person(**point) for point in crowd(range(400))] * 2, PERSONS)
+    persons = frame(spark, [stored_person(**point) for point in crowd(400)] * 2, PERSONS)
     stored = persons.select("latitude", "longitude").collect()
     expected = [
         (number, sum(all(map(could_become, entry.values(), row)) for row in stored))
@@ -142,7 +143,8 @@ def test_a_release_is_drawn_once_and_lists_empty_cells(spark, empty_dir, tmp_pat
     persons, countries = (read_table(spark, empty_dir, t) for t in ("stored_persons", "countries"))
 
     def release(name):
-        return rows_of(releases.release_noisy_counts(persons, countries, PROVIDER, f"{tmp_path}/{name}"))
+        path = str(tmp_path / name)
+        return rows_of(releases.release_noisy_counts(persons, countries, PROVIDER, path))
 
     first = release("a")
     assert len(first) == 3 * 14

@@ -18,7 +18,7 @@ def test_a_silent_day_and_a_flood_are_anomalies(spark):
         for day, count in enumerate(days)
         for _ in range(count)
     ]
-    raw = frame(spark, [raw_record(n, **arrival) for n, arrival in enumerate(arrivals)], RAW_RECORDS)
+    raw = frame(spark, [raw_record(n, **traits) for n, traits in enumerate(arrivals)], RAW_RECORDS)
     assert rows_of(volume_anomalies(raw)) == [
         ("Loud", dt.date(2025, 5, 4), 30, 2.5, 1.0, 27.5),
         ("Quiet", dt.date(2025, 5, 3), 0, 8.0, 0.5, -8.0),

@@ -19,7 +19,7 @@ DEFAULTS = ReportSettings()
 
 
 def people(spark, *rows):
-    named = [stored_person(country=country, email=email, birthday=age) for country, email, age in rows]
+    named = [stored_person(**dict(zip(("country", "email", "birthday"), row))) for row in rows]
     return frame(spark, named, PERSONS)
 
 
@@ -45,6 +45,7 @@ def test_the_report_file_is_one_indented_object_that_keeps_nulls(spark, few, tmp
     def shares(label, *entries):
         return [{label: name, "user_count": n, "percentage": 25.0 * n} for name, n in entries]
 
+    providers = [("gmail.com", 2), ("b.test", 1), (None, 1)]
     ages = [(age, 1) for age in ("[100-110]", "[110-120]", "[20-30]", "[60-70]")]
     expected = {
         "germany_gmail_percentage": 33.33,
@@ -53,7 +54,7 @@ def test_the_report_file_is_one_indented_object_that_keeps_nulls(spark, few, tmp
             {"rank": 1, "country": None, "user_count": 1},
         ],
         "seniors_with_gmail": 1,
-        "email_provider_stats": shares("email_provider", ("gmail.com", 2), ("b.test", 1), (None, 1)),
+        "email_provider_stats": shares("email_provider", *providers),
         "country_stats": shares("country", ("Germany", 3), (None, 1)),
         "age_group_stats": shares("age_group", *ages),
     }
@@ -125,7 +126,8 @@ def test_the_cumulative_tally_recounts_for_other_settings_or_earlier_loads(perso
     cumulative_tally(persons, DEFAULTS)
     persons.append(few, "a-name-that-sorts-first")
     for settings in (DEFAULTS, ReportSettings(provider="b.test")):
-        assert rows_of(cumulative_tally(persons, settings)) == rows_of(tally(persons.read(), settings))
+        recounted = tally(persons.read(), settings)
+        assert rows_of(cumulative_tally(persons, settings)) == rows_of(recounted)
 
 
 def test_every_country_gets_its_own_document_and_a_new_edition_replaces_them(spark, few, tmp_path):

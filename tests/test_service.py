@@ -64,7 +64,7 @@ def test_each_page_is_requested_once_with_its_quantity_and_filters(spark, log):
     pages = people.groupBy("run_id", "page_no").count()
     assert rows_of(pages) == [(1, 1, 1000), (1, 2, 1000), (1, 3, 500), (2, 1, 3)]
     url = "https://service.invalid/v2/persons?_quantity={}&_birthday_start=1900-01-01"
-    urls = [url.format(1000), url.format(1000), url.format(3) + "&_gender=fe%26male", url.format(500)]
+    urls = [url.format(1000)] * 2 + [url.format(3) + "&_gender=fe%26male", url.format(500)]
     assert sorted(logged(log)) == [[url, 30] for url in urls]
 
 
@@ -150,7 +150,8 @@ def test_decoding_nulls_wrong_types_and_counts_bad_responses(spark):
     responses = frame(spark, [response(1, body=envelope(people)), response(2, body="")], RESPONSES)
     counts = Observation()
     decoded = decode_persons(count_problems(open_envelopes(responses), counts), [])
-    assert rows_of(decoded.select("record_no", "id", "zipcode", "latitude", "longitude", "city")) == [
+    columns = ["record_no", "id", "zipcode", "latitude", "longitude", "city"]
+    assert rows_of(decoded.select(columns)) == [
         (0, None, None, None, None, "Tarnby"),
         (1, None, None, None, None, None),
         (2, 2**63 - 1, "40917", 47.0, 9.5, "Tarnby"),

@@ -49,7 +49,8 @@ def stored(spark, out):
     """Some columns of all loads in a table below the output folder."""
 
     def read(name, *columns):
-        return rows_of(spark.read.parquet(str(out / name), recursiveFileLookup=True).select(*columns))
+        table = spark.read.parquet(str(out / name), recursiveFileLookup=True)
+        return rows_of(table.select(*columns))
 
     return read
 
@@ -107,8 +108,8 @@ def test_progress_that_is_older_than_the_table_is_refused(spark, land, out, prog
 
 def test_each_line_reaches_one_output_once_despite_a_crash(land, stored, out, progress):
     def process(*lines):
-        paths = str(out / "persons"), str(out / "quarantine")
-        ingest.ingest_json_lines(land(lines, JSON_LINES), *paths, PRIVACY, progress).awaitTermination()
+        stream, paths = land(lines, JSON_LINES), (str(out / "persons"), str(out / "quarantine"))
+        ingest.ingest_json_lines(stream, *paths, PRIVACY, progress).awaitTermination()
 
     person = json.dumps(json_person())
     with crash_after(Table, "append"):

@@ -87,7 +87,8 @@ def test_a_retried_task_neither_repeats_nor_miscounts_rows(spark, table):
 def test_attachments_are_hidden_from_the_tables_readers(spark, table):
     assert rows_of(table.read_attachments("notes", COUNTS)) == []
     for load in ("one", "two"):
-        table.append(frame(spark, [("row", 0)], COUNTS), load, {"notes": frame(spark, [(load, 1)], COUNTS)})
+        notes = frame(spark, [(load, 1)], COUNTS)
+        table.append(frame(spark, [("row", 0)], COUNTS), load, {"notes": notes})
     assert rows_of(table.read()) == [("row", 0)] * 2
     assert rows_of(table.read_attachments("notes", COUNTS)) == [("one", 1), ("two", 1)]
     assert rows_of(table.read_attachments("notes", COUNTS, "two")) == [("two", 1)]

@@ -1,5 +1,6 @@
 """Named queries that de-identify the tables of a data folder."""
 
+from dataclasses import asdict
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,6 +90,15 @@ def anonymize_and_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw records one write read, de-identified and stored, beside the table's size."""
+    raw = read_table(spark, data_dir, "raw_persons")
+    table = Table(spark, output_folder(spark, "persons"), PERSONS)
+    counts = store_accepted(screen_typed(raw, person_policy(PRIVACY, ["record_id"])), table)
+    observed = [F.lit(count).cast("long").alias(name) for name, count in asdict(counts).items()]
+    return table.read().agg(*observed, F.count("*").alias("table_rows"))
+
+
 def anonymize_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """De-identify the JSON records into a new table, skipping bad ones, and read it back."""
     lines = read_table(spark, data_dir, "json_persons")

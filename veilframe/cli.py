@@ -120,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--provider", default=ReportSettings.provider, help="provider to ask about")
     report.add_argument("--country", default=ReportSettings.country, help="country to ask about")
     privacy.add_argument("--as-of", type=dt.date.fromisoformat, help="day on which ages are taken")
-    privacy.add_argument("--jitter", choices=_JITTERS, default="steps", help="how places are blurred")
+    privacy.add_argument("--jitter", choices=_JITTERS, default="steps", help="how to blur places")
     result.add_argument("--out", help="write the whole result to this new Parquet folder")
     result.add_argument("--show", type=int, default=20, help="rows to print without --out")
 

@@ -45,9 +45,8 @@ def classify_fields(
     members, value = explode_members(lines)
     key = ["parent", "field_name"]
     shapes = _count_shapes(members.withColumn("text", value.string()), *key)
-    votes = (
-        _predict_kinds(raw, examples, shapes).groupBy(*key, "kind").agg(F.sum("count").alias("votes"))
-    )
+    classified = _predict_kinds(raw, examples, shapes)
+    votes = classified.groupBy(*key, "kind").agg(F.sum("count").alias("votes"))
     # A key has at most one row per kind here.
     per_key = Window.partitionBy(key)
     return (

@@ -49,7 +49,7 @@ def inference_risk(training: DataFrame, targets: DataFrame, provider: str) -> Da
 def utility_loss(
     raw: DataFrame, provider: str, as_of: dt.date, held_out_from: dt.datetime
 ) -> UtilityLoss:
-    """Train one model on exact ages and one on age bands, and score the records that landed later."""
+    """Train one model on exact ages and one on age bands, and score the later records."""
     person = ["gender", "country", "age"]
     records = each_record_once(
         with_address(raw),

@@ -1,13 +1,18 @@
-"""Joins between rows and per-key summaries. Null is a key value that matches itself."""
+"""Equi-joins that stay balanced under skew. Null is a key value that matches itself."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key outside the heaviest thousand holds less than a thousandth of all rows.
 HOT_KEYS = 1000
 
+# A key with no more rows than this burdens no task, whatever its share.
+ROWS_PER_SALT = 2000
+
+MAX_SALTS = 10_000
+
 
 def join_on_values(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -23,21 +28,16 @@ def join_on_values(
 
 
 def attach_summary(
-    rows: DataFrame,
-    summary: DataFrame,
-    keys: Sequence[str],
-    weight: str,
-    hot_keys: int = HOT_KEYS,
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], weight: str
 ) -> DataFrame:
     """Left-join a summary of any size, without sending a heavy key's rows to a single task.
 
     ``summary`` has one row per key, and its ``weight`` column says how many rows have that key.
-    The ``hot_keys`` heaviest are served by broadcast. Their rows are then salted, so that they
+    The ``HOT_KEYS`` heaviest are served by broadcast. Their rows are then salted, so that they
     pass through the shuffle join of all other keys spread out and without finding a partner.
     """
     values = [name for name in summary.columns if name not in keys]
-    heaviest = summary.orderBy(F.desc(weight)).limit(hot_keys)
-    hot = heaviest.select(*keys, F.struct(*values).alias("_hot"))
+    hot = _heaviest(summary, keys, weight).select(*keys, F.struct(*values).alias("_hot"))
     no_salt = F.lit(-1)
     others = summary.select(
         F.xxhash64(*keys, no_salt).alias("_route"), *keys, F.struct(*values).alias("_other")
@@ -51,3 +51,28 @@ def attach_summary(
     return join_on_values(routed, others, ["_route", *keys], "left").select(
         *rows.columns, *(found[name].alias(name) for name in values)
     )
+
+
+def salted_join(heavy: DataFrame, light: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join a side whose keys can be hot with one that has few rows for any key.
+
+    The rows of ``heavy`` must be distinct. Those of a hot key are dealt out by their hash to a
+    number of salts that fits the key's size, and its rows in ``light`` are repeated for each.
+    """
+    sizes = heavy.groupBy(*keys).agg(F.count("*").alias("_size"))
+    needed = F.least(F.ceil(F.col("_size") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    hot = F.broadcast(_heaviest(sizes, keys, "_size").select(*keys, needed.alias("_salts")))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return join_on_values(side, hot, keys, "left").select(*side.columns, salt.alias("_salt"))
+
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = salted(heavy, F.pmod(F.xxhash64(*heavy.columns), salts))
+    repeated = salted(light, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on_values(dealt, repeated, [*keys, "_salt"]).drop("_salt")
+
+
+def _heaviest(summary: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+    """The hot keys: few enough to broadcast, and the same ones each time they are computed."""
+    heavy = summary.where(F.col(weight) > ROWS_PER_SALT)
+    return heavy.orderBy(F.desc(weight), *keys).limit(HOT_KEYS)

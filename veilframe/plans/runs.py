@@ -67,9 +67,7 @@ def single_run(
 ) -> DataFrame:
     """A table of runs that holds one run, scheduled now."""
     values = (run_id, dt.datetime.now(dt.timezone.utc), total_persons, gender, birthday_start)
-    return spark.range(1).select(
-        [F.lit(value).cast(column.dataType).alias(column.name) for column, value in zip(RUNS, values)]
-    )
+    return spark.range(1).withColumns(dict(zip(RUNS.names, map(F.lit, values)))).to(RUNS)
 
 
 def run_batch(runs: DataFrame, service: Service, job: JobSettings) -> DataFrame:

@@ -45,7 +45,7 @@ def k_anonymity_profile(
     }
     keys = [column for columns in attribute_sets.values() for column in columns]
     groups = count_users(persons, *keys)
-    carried = []
+    carried = [F.sum(size).alias("user_count")]
     for name, columns in reversed(attribute_sets.items()):
         keys = keys[: -len(columns)]
         own = {f"{name}_{stat}": value for stat, (value, _) in statistics.items()}
@@ -53,7 +53,7 @@ def k_anonymity_profile(
             merge(F.col(f"{name}_{stat}")).alias(f"{name}_{stat}")
             for stat, (_, merge) in statistics.items()
         ]
-        groups = groups.withColumns(own).groupBy(keys).agg(F.sum(size).alias("user_count"), *carried)
+        groups = groups.withColumns(own).groupBy(keys).agg(*carried)
     profiles = [
         F.struct(
             F.lit(name).alias("attribute_set"),

@@ -10,7 +10,7 @@ from veilframe.functions.contacts import MALFORMED_EMAIL
 from veilframe.functions.dates import band_of_age, completed_years
 from veilframe.functions.geo import on_globe
 from veilframe.functions.jitter import KM_PER_DEGREE, RADIUS_KM, step_degrees
-from veilframe.operators.joins import attach_summary
+from veilframe.operators.joins import attach_summary, salted_join
 from veilframe.operators.shares import count_users
 
 # Covers the rounding of a blurred coordinate to six places and to 32 bits.
@@ -84,7 +84,7 @@ def jitter_reversal_risk(
         .withColumns({f"{axis}_cell": cell(F.col(f"stored_{axis}")) for axis in place})
     )
     found = (
-        probes.join(stored, [f"{axis}_cell" for axis in place])
+        salted_join(probes, stored, [f"{axis}_cell" for axis in place])
         .where(is_match)
         .groupBy(*place, "count")
         .agg(F.sum("rows").alias("candidates"), F.first("example").alias("example"))

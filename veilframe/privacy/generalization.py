@@ -44,8 +44,8 @@ def least_generalizations(
         return ~F.exists("safe", is_finer)
 
     # There are 80 settings whatever the data, so they fit into one row.
-    gathered = safe.agg(F.collect_list(F.struct(*levels, "group_count", "suppressed")).alias("safe"))
-    return gathered.select(F.inline(F.filter("safe", is_minimal)))
+    gathered = F.collect_list(F.struct(*levels, "group_count", "suppressed"))
+    return safe.agg(gathered.alias("safe")).select(F.inline(F.filter("safe", is_minimal)))
 
 
 def score_settings(raw: DataFrame, countries: DataFrame, as_of: dt.date, k: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from veilframe.functions.geo import AXES, chord_length, squared_distance, unit_vector
 from veilframe.functions.jitter import RADIUS_KM, jitter_steps
 from veilframe.operators.groups import rows_in_small_groups
-from veilframe.operators.joins import attach_summary
+from veilframe.operators.joins import attach_summary, salted_join
 from veilframe.privacy.anonymity import MIN_GROUP
 from veilframe.workspace import materialize
 
@@ -71,7 +71,7 @@ def isolated_locations(
     )
     gap = squared_distance([F.col(a) for a in AXES], [F.col(f"other_{a}") for a in AXES])
     return (
-        lonely.join(points, [f"block_{axis}" for axis in AXES])
+        salted_join(points, lonely, [f"block_{axis}" for axis in AXES])
         .where(gap <= reach**2)
         .groupBy("record_id", "country")
         .agg((F.sum("count") - 1).alias("neighbours"))

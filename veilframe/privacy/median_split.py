@@ -98,7 +98,8 @@ def _cut_to_the_end(group: pa.Table, k: int) -> pa.Table:
         if not is_cut.any():
             break
         part += (np.cumsum(is_cut) - is_cut)[part] + is_above
-        paths = [path + side for path, cut in zip(paths, is_cut) for side in ("01" if cut else [""])]
+        endings = [("0", "1") if cut else ("",) for cut in is_cut]
+        paths = [path + side for path, sides in zip(paths, endings) for side in sides]
 
     ranges = [(axis, end) for axis in AXES for end in ("min", "max")]
     parts = group.append_column("part", pa.array(part)).group_by("part").aggregate(ranges)

@@ -3,7 +3,8 @@ WITH tried_0 AS (
     FROM stored_persons
 ),
 tried_1 AS (
-    SELECT *, left_0 AND count_if(left_0) OVER (PARTITION BY country, gender, birthday) < 5 AS left_1
+    SELECT *,
+           left_0 AND count_if(left_0) OVER (PARTITION BY country, gender, birthday) < 5 AS left_1
     FROM tried_0
 ),
 tried_2 AS (

@@ -1,7 +1,11 @@
 WITH records AS (FROM ${line_records}),
-dated AS (SELECT field, field['birthday'] ->> '$' AS birthday FROM ${with_fields} WHERE reason IS NULL),
-found AS (SELECT born, unnest(map_keys(field)) AS field_name, unnest(map_values(field)) AS value
-          FROM ${with_age}),
+dated AS (
+    SELECT field, field['birthday'] ->> '$' AS birthday FROM ${with_fields} WHERE reason IS NULL
+),
+found AS (
+    SELECT born, unnest(map_keys(field)) AS field_name, unnest(map_values(field)) AS value
+    FROM ${with_age}
+),
 issues(field_name, issue) AS (
     SELECT field_name, 'missing'
     FROM unnest(['gender', 'country', 'city', 'country_code', 'email', 'birthday', 'latitude',

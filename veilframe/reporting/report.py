@@ -140,7 +140,7 @@ def flatten_report(report: DataFrame) -> DataFrame:
 
 
 def _section_entries(counts: DataFrame, settings: ReportSettings) -> DataFrame:
-    """The few tally rows that the report needs, each with its ``section`` and its ``rank`` there."""
+    """The few tally rows that the report needs, each with its ``section`` and ``rank`` there."""
     dimension, section, label = F.col("dimension"), F.col("section"), F.col("label")
     candidates = {
         COUNTRY_SHARE: (dimension == "country") & (label == settings.country),

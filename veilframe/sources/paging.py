@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from veilframe.sources.envelopes import decode_persons, open_envelopes
 
-# The most people that the service returns at once, and the earliest birth date asked for by default.
+# The most people that the service returns at once, and the default earliest birth date.
 PAGE_SIZE = 1000
 DEFAULT_BIRTHDAY_START = "1900-01-01"
 
@@ -58,7 +58,7 @@ def page_count(total_persons: Column) -> Column:
 
 
 def plan_pages(runs: DataFrame) -> DataFrame:
-    """Add one row per planned page: its ``page_no`` of ``pages`` and the ``quantity`` to ask for."""
+    """One row per planned page: its ``page_no`` of ``pages`` and the ``quantity`` to ask for."""
     total = F.col("total_persons")
     remaining = total - (F.col("page_no") - 1) * PAGE_SIZE
     return (
