@@ -3,10 +3,17 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from tests.samples import arrow_table, frame, response
+from tests.samples import frame, response
 from veilframe import cli
 from veilframe.schemas import PERSONS, RESPONSES
-from veilframe.sources.paging import RecordedService
+from veilframe.sources.http_service import HttpService
+
+
+@pytest.fixture(autouse=True)
+def offline_service(spark, monkeypatch):
+    """Whatever is asked, the service answers with three made-up people for run 1."""
+    answers = frame(spark, [response(1, people=3)], RESPONSES)
+    monkeypatch.setattr(HttpService, "respond", lambda *_: answers)
 
 
 @pytest.fixture
@@ -20,10 +27,7 @@ def command(spark, tmp_path, capsys):
     return run
 
 
-def test_run_prints_a_summary_and_fails_with_its_run(spark, command, monkeypatch, tmp_path):
-    service = RecordedService(frame(spark, [response(1, people=3)], RESPONSES))
-    monkeypatch.setattr(cli, "HttpService", type("Stub", (), {"connections": 1}))
-    monkeypatch.setattr(cli.HttpService, "__new__", lambda *_: service)
+def test_run_prints_a_summary_and_fails_with_its_run(command, tmp_path):
     line = "run --service https://service.invalid --table {}/t --report {}/r.json --persons 3"
 
     status, output = command(f"{line} --run-id 1 --provider mailbay.example")
@@ -33,23 +37,22 @@ def test_run_prints_a_summary_and_fails_with_its_run(spark, command, monkeypatch
     assert (status, json.loads(output)["problem"]) == (1, "missing")
 
 
-def test_from_landed_responses_to_another_sites_report(command, tmp_path):
-    (tmp_path / "in").mkdir()
-    pq.write_table(arrow_table([response(1, people=2)], RESPONSES), tmp_path / "in" / "a.parquet")
+def test_from_fetched_responses_to_another_sites_report(command, tmp_path):
+    command("fetch --service https://service.invalid --landing {}/in")
     command(
         "ingest --landing {}/in --table {}/t --report {}/r.json --progress {}/p --set-aside {}/bad"
         " --as-of 2055-01-01 --jitter radius"
     )
-    assert command("export --table {}/t {}/export") == (0, "Exported 2 rows\n")
+    assert command("export --table {}/t {}/export") == (0, "Exported 3 rows\n")
     assert pq.read_table(tmp_path / "export").column_names == PERSONS.names
     command("import --table {}/other {}/export")
     command("import --table {}/other {}/export --quarantine {}/refused")
     command("report --table {}/other --report {}/other.json --provider mailbay.example")
-    assert json.loads((tmp_path / "other.json").read_text())["seniors_with_gmail"] == 4
+    assert json.loads((tmp_path / "other.json").read_text())["seniors_with_gmail"] == 6
 
     text = "SELECT * FROM country_stats WHERE user_count > :least"
     _, output = command("sql --table {}/other", text, "--parameters", '{"least": 3}')
-    assert "|Germany|4 " in output
+    assert "|Germany|6 " in output
 
 
 def test_a_named_query_can_write_its_whole_result(command, rough_dir, tmp_path):

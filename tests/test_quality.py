@@ -40,9 +40,12 @@ def test_identifiers_are_found_literally_and_anywhere_in_a_kept_text(spark):
     ]
 
 
-def test_validation_refuses_a_table_with_other_columns(spark):
+def test_validation_reports_columns_that_differ_from_the_declared_ones(spark, caplog):
+    persons, countries = frame(spark, [], PERSONS), frame(spark, [], COUNTRIES)
     with pytest.raises(ValueError, match="missing=.'website',"):
-        validate_persons(frame(spark, [], PERSONS).drop("website"), frame(spark, [], COUNTRIES))
+        validate_persons(persons.drop("website"), countries)
+    validate_persons(persons.withColumn("nickname", persons.firstname), countries)
+    assert "extra=('nickname',)" in caplog.text
 
 
 def test_an_import_sends_each_row_to_the_table_or_the_quarantine_once(spark, tmp_path, caplog):

@@ -19,8 +19,9 @@ from veilframe.sources.envelopes import (
     decode_persons,
     open_envelopes,
 )
-from veilframe.sources.http_service import HttpService
+from veilframe.sources.http_service import HttpService, land_responses
 from veilframe.sources.paging import FetchSettings, RecordedService, fetch_persons, read_pages
+from veilframe.sources.tables import Table
 
 
 @pytest.fixture
@@ -33,7 +34,7 @@ def logged(log):
     return [json.loads(line) for line in log.read_text().splitlines()]
 
 
-def scripted_service(log, failures=(), connections=1):
+def scripted_service(log, failures=(), connections=1, retry_after=""):
     """A service whose every connection first fails as listed, and then answers as asked."""
 
     def note(event):
@@ -50,7 +51,7 @@ def scripted_service(log, failures=(), connections=1):
                 status = self.failures.pop(0)
                 if status is None:
                     raise URLError(TimeoutError())
-                raise HTTPError(url, status, "failed", Message(), io.BytesIO(b"\xff"))
+                raise HTTPError(url, status, "", {"Retry-After": retry_after}, io.BytesIO(b"\xff"))
             quantity = int(dict(parse_qsl(urlsplit(url).query))["_quantity"])
             body = json.dumps({"status": "OK", "data": [{"id": n} for n in range(quantity)]})
             return addinfourl(io.BytesIO(body.encode()), Message(), url, 200)
@@ -95,6 +96,21 @@ def test_fetch_settings_are_honoured_and_a_failed_page_fails_the_read(spark, log
     assert (first_timeout, pause) == (7, 3)
 
 
+@pytest.mark.parametrize(("header", "pauses"), [("1", [1, 1, 2]), ("9999", [600] * 3)])
+def test_the_service_may_ask_for_longer_pauses(spark, log, header, pauses):
+    service = scripted_service(log, [429] * 3, retry_after=header)
+    read_pages(frame(spark, [run(1, 2)], RUNS), service).collect()
+    assert logged(log)[1::2] == pauses
+
+
+def test_landing_keeps_every_attempt_under_its_own_id(spark, log, tmp_path):
+    service, folder = scripted_service(log, [503]), str(tmp_path / "landing")
+    assert land_responses(frame(spark, [run(1, 1001), run(2, 1)], RUNS), service, folder) == 4
+    landed = Table(spark, folder, RESPONSES).read().collect()
+    assert len({row.response_id for row in landed}) == 4
+    assert sorted(row.http_status for row in landed) == [200, 200, 200, 503]
+
+
 def test_only_web_addresses_are_accepted():
     with pytest.raises(ValueError, match="http"):
         HttpService("file:///etc")

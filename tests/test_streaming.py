@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 import uuid
 from contextlib import contextmanager
 from dataclasses import replace
@@ -93,6 +94,15 @@ def test_ingest_survives_a_crash_and_keeps_views_and_report_current(
         process(at=Progress(str(out / "new-progress")))
 
 
+def test_a_file_that_was_written_long_ago_still_counts(land, stored, out, progress, tmp_path):
+    for record_id, written_at in ((1, 2e9), (2, 1e9)):
+        stream = land([raw_record(record_id)], RAW_RECORDS)
+        for landed in tmp_path.glob("landed-*/*"):
+            os.utime(landed, (written_at, written_at))
+        ingest.ingest_distinct_records(stream, str(out / "t"), PRIVACY, progress).awaitTermination()
+    assert stored("t", "record_id") == [(1,), (2,)]
+
+
 def test_progress_that_is_older_than_the_table_is_refused(spark, land, out, progress):
     table = Table(spark, str(out / "records"), ingest.DISTINCT_RECORDS)
 

@@ -40,7 +40,7 @@ def screen_typed(records: DataFrame, policy: Policy, carry: Sequence[str] = ())
 def screen_json(
     rows: DataFrame, record: Json, policy: Policy, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Screen parsed JSON records. A key that is absent gives null, without asking its rule."""
+    """Screen parsed JSON records. A key that is absent gives null, whatever its rule is."""
     located, fields = find_fields(rows, record, list(policy))
     value = {name: f"_value_{place}" for place, name in enumerate(policy)}
     typed = located.withColumns({value[name]: _read(fields[name], name) for name in policy})

@@ -2,11 +2,10 @@
 
 import argparse
 import datetime as dt
-import inspect
 import json
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +21,7 @@ from veilframe.schemas import PERSONS, RESPONSES
 from veilframe.session import build_session
 from veilframe.sources import files
 from veilframe.sources.exchange import export_parquet, import_parquet
-from veilframe.sources.http_service import HttpService
+from veilframe.sources.http_service import HttpService, land_responses
 from veilframe.sources.paging import DEFAULT_BIRTHDAY_START, FetchSettings
 from veilframe.sources.tables import Table
 from veilframe.streaming.ingest import ingest_responses
@@ -41,14 +40,18 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Fetch one run of people, store them de-identified and write the report."""
-    run = single_run(spark, options.run_id, options.persons, options.gender, options.birthday_start)
-    service = HttpService(options.service, options.connections)
-    fetch = FetchSettings(options.retries, options.backoff_factor, options.timeout)
+    run, service, fetch = _request(spark, options)
     outcome = run_scheduled(run, service, _job(options, fetch)).drop("table_rows").first()
     print(json.dumps({**outcome.asDict(), "report_path": options.report}, default=str))
     return 0 if outcome.outcome == "stored" else 1
 
 
+def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fetch one run's raw responses into a landing folder."""
+    run, service, fetch = _request(spark, options)
+    print(f"Landed {land_responses(run, service, options.landing, fetch)} responses")
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """De-identify landed responses as a stream and keep the report current."""
     responses = read_landed(spark, options.landing, RESPONSES, options.max_batch_bytes)
@@ -86,6 +89,16 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(named_queries()[options.name](spark, options.data), options)
 
 
+def _request(
+    spark: SparkSession, options: argparse.Namespace
+) -> tuple[DataFrame, HttpService, FetchSettings]:
+    return (
+        single_run(spark, options.run_id, options.persons, options.gender, options.birthday_start),
+        HttpService(options.service, options.connections),
+        FetchSettings(options.retries, options.backoff_factor, options.timeout),
+    )
+
+
 def _job(options: argparse.Namespace, fetch: FetchSettings = FetchSettings()) -> JobSettings:
     return JobSettings(
         options.table,
@@ -114,60 +127,78 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    table, report, privacy, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    table.add_argument("--table", required=True, help="folder of the persons table")
-    report.add_argument("--report", required=True, help="path of the JSON report")
-    report.add_argument("--provider", default=ReportSettings.provider, help="provider to ask about")
-    report.add_argument("--country", default=ReportSettings.country, help="country to ask about")
-    privacy.add_argument("--as-of", type=dt.date.fromisoformat, help="day on which ages are taken")
-    privacy.add_argument("--jitter", choices=_JITTERS, default="steps", help="how to blur places")
-    result.add_argument("--out", help="write the whole result to this new Parquet folder")
-    result.add_argument("--show", type=int, default=20, help="rows to print without --out")
-
     parser = argparse.ArgumentParser(prog="veilframe", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command, *shared: argparse.ArgumentParser, **layout) -> argparse.ArgumentParser:
+    def add(command, *option_groups, **layout) -> argparse.ArgumentParser:
         name, about = command.__name__.lstrip("_"), command.__doc__
-        added = commands.add_parser(name, help=about, description=about, parents=shared, **layout)
+        added = commands.add_parser(name, help=about, description=about, **layout)
         added.set_defaults(command=command)
+        for declare in option_groups:
+            declare(added.add_argument)
         return added
 
-    run = add(_run, table, report, privacy)
-    run.add_argument("--service", required=True, help="base URL of the web service")
-    run.add_argument("--run-id", type=int, default=int(time.time()), help="each id is stored once")
-    run.add_argument("--persons", type=int, default=30_000, help="how many people to fetch")
-    run.add_argument("--gender", default="", help="fetch this gender only")
-    run.add_argument("--birthday-start", default=DEFAULT_BIRTHDAY_START, help="earliest birth date")
-    run.add_argument("--connections", type=int, default=HttpService.connections)
-    run.add_argument("--retries", type=int, default=FetchSettings.retries)
-    run.add_argument("--backoff-factor", type=float, default=FetchSettings.backoff_factor)
-    run.add_argument("--timeout", type=float, default=FetchSettings.timeout_seconds)
-
-    ingest = add(_ingest, table, report, privacy)
-    ingest.add_argument("--landing", required=True, help="folder in which responses land")
-    ingest.add_argument("--progress", required=True, help="checkpoint folder of this stream")
-    ingest.add_argument("--set-aside", required=True, help="folder that lists bad responses")
-    ingest.add_argument("--every", help='keep running at an interval such as "30 minutes"')
-    ingest.add_argument("--max-batch-bytes", type=int, help="cut a backlog into batches this large")
-
-    add(_report, table, report)
-
-    sql = add(_sql, table, result)
-    sql.add_argument("text", help="Spark SQL, with :name for parameters")
-    sql.add_argument("--parameters", type=json.loads, help="their values as a JSON object")
-
-    add(_export, table).add_argument("target")
+    add(_run, _service_options, _table_option, _report_options, _privacy_options)
+    add(_fetch, _service_options, _landing_option)
+    add(_ingest, _landing_option, _table_option, _report_options, _privacy_options, _stream_options)
+    add(_report, _table_option, _report_options)
+    add(_export, _table_option).add_argument("target", help="the new folder")
 
-    importing = add(_import, table)
-    importing.add_argument("source")
+    importing = add(_import, _table_option)
+    importing.add_argument("source", help="a Parquet file or folder")
     importing.add_argument("--quarantine", help="set rows that aren't de-identified aside in here")
 
-    listing = "\n".join(
-        f"{name}\n    {inspect.getdoc(query).splitlines()[0]}"
-        for name, query in named_queries().items()
-    )
-    query = add(_query, result, epilog=listing, formatter_class=argparse.RawTextHelpFormatter)
-    query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of those below")
+    sql = add(_sql, _table_option, _result_options)
+    sql.add_argument("text", help="Spark SQL, with :name for parameters")
+    sql.add_argument("--parameters", type=json.loads, help="their values as a JSON object")
+
+    queries = named_queries()
+    listing = "\n".join(f"{name}\n    {q.__doc__.splitlines()[0]}" for name, q in queries.items())
+    plain = argparse.RawDescriptionHelpFormatter
+    query = add(_query, _result_options, epilog=listing, formatter_class=plain)
+    query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
     query.add_argument("--data", required=True, help="folder with one NAME.parquet per table")
     return parser
+
+
+def _table_option(option: Callable) -> None:
+    option("--table", required=True, help="folder of the persons table")
+
+
+def _landing_option(option: Callable) -> None:
+    option("--landing", required=True, help="folder in which raw responses land")
+
+
+def _service_options(option: Callable) -> None:
+    option("--service", required=True, help="base URL of the web service")
+    option("--run-id", type=int, default=int(time.time()), help="by default the current second")
+    option("--persons", type=int, default=30_000, help="how many people to fetch")
+    option("--gender", default="", help="fetch this gender only")
+    option("--birthday-start", default=DEFAULT_BIRTHDAY_START, help="earliest birth date")
+    option("--connections", type=int, default=HttpService.connections, help="requests at once")
+    option("--retries", type=int, default=FetchSettings.retries, help="further attempts per page")
+    option("--backoff-factor", type=float, default=FetchSettings.backoff_factor, help="first pause")
+    option("--timeout", type=float, default=FetchSettings.timeout_seconds, help="in seconds")
+
+
+def _report_options(option: Callable) -> None:
+    option("--report", required=True, help="path of the JSON report")
+    option("--provider", default=ReportSettings.provider, help="the provider to ask about")
+    option("--country", default=ReportSettings.country, help="the country to ask about")
+
+
+def _privacy_options(option: Callable) -> None:
+    option("--as-of", type=dt.date.fromisoformat, help="day on which ages are taken, or today")
+    option("--jitter", choices=_JITTERS, default="steps", help="how coordinates are blurred")
+
+
+def _stream_options(option: Callable) -> None:
+    option("--progress", required=True, help="checkpoint folder of this stream")
+    option("--set-aside", required=True, help="folder that lists the bad responses")
+    option("--every", help='keep running at an interval such as "30 minutes"')
+    option("--max-batch-bytes", type=int, help="cut a backlog into batches of this size")
+
+
+def _result_options(option: Callable) -> None:
+    option("--out", help="write the whole result to this new Parquet folder")
+    option("--show", type=int, default=20, help="how many rows to print without --out")

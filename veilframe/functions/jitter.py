@@ -60,7 +60,7 @@ def jitter_by_steps(
     The result is neither clamped nor wrapped. Null, NaN and infinity give null.
     """
     direction = keyed_sign(seed, *row_key, F.lit(axis))
-    degrees = coordinate.cast("double")
+    degrees = coordinate.try_cast("double")
     scale = F.when(F.abs(degrees) < _WHOLE_FROM, 10.0**DECIMALS).otherwise(1.0)
     return _rounded(degrees + direction * step_degrees(degrees, radius_km), scale)
 
@@ -79,14 +79,15 @@ def jitter_within_radius(
     line. A coordinate that isn't on the globe gives null.
     """
     offset = (2 * keyed_uniform(seed, *row_key, F.lit(axis)) - 1) * (radius_km / KM_PER_DEGREE)
-    moved = coordinate.cast("double") + offset
+    degrees = coordinate.try_cast("double")
+    moved = degrees + offset
     if axis == "latitude":
         limit, kept = 90, F.greatest(F.lit(-90.0), F.least(moved, F.lit(90.0)))
     elif axis == "longitude":
         limit, kept = 180, F.pmod(moved + 180, F.lit(360.0)) - 180
     else:
         raise ValueError(f"Unknown axis: {axis!r}")
-    return F.when(coordinate.between(-limit, limit), _rounded(kept))
+    return F.when(degrees.between(-limit, limit), _rounded(kept))
 
 
 def _rounded(degrees: Column, scale: Column | float = 10.0**DECIMALS) -> Column:

@@ -158,6 +158,7 @@ def _decide_runs(runs: DataFrame, pages: DataFrame) -> DataFrame:
 
 def _discarded_responses(records: DataFrame, pages: DataFrame) -> DataFrame:
     """The responses with records that weren't planned, were superseded, or whose run failed."""
-    whole = pages.join(pages.where(F.col("problem").isNotNull()), "run_id", "left_anti")
+    failed = pages.where(F.col("problem").isNotNull()).select("run_id").distinct()
+    whole = pages.join(failed, "run_id", "left_anti")
     filled = records.where(F.col("record_no") == 0).select("response_id")
     return filled.join(whole, "response_id", "left_anti")

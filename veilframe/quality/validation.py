@@ -28,9 +28,12 @@ def privacy_violations() -> dict[str, Column]:
 
 
 def validate_persons(persons: DataFrame, countries: DataFrame) -> DataFrame:
-    """One row per check with the number of rows that fail it. Raises if the columns are wrong."""
-    if differences := compare_schemas(persons.schema, PERSONS):
-        raise ValueError(f"The table doesn't have the declared columns: {differences}")
+    """One row per check with the number of rows that fail it. Raises if a column is missing."""
+    differences = compare_schemas(persons.schema, PERSONS)
+    if differences.missing:
+        raise ValueError(f"The table lacks declared columns: {differences}")
+    if differences:
+        log.warning("The table differs from the declared schema: %s", differences)
 
     violations = privacy_violations()
     in_range = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)

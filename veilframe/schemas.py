@@ -1,6 +1,7 @@
 """Declared schemas of the landed inputs and of the de-identified persons table."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
@@ -59,6 +60,11 @@ RAW_PERSON = struct_of(
     image=STRING,
 )
 
+# The body of a response.
+ENVELOPE = struct_of(
+    status=STRING, code=BIGINT, total=BIGINT, message=STRING, data=ArrayType(RAW_PERSON)
+)
+
 RAW_RECORDS = StructType(
     [*struct_of(record_id=BIGINT, fetched_at=TIMESTAMP, landed_at=TIMESTAMP), *RAW_PERSON]
 )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from veilframe.functions.json_values import Json, parse_strict_json
-from veilframe.schemas import BIGINT, DOUBLE, INT, RAW_PERSON, STRING, json_key, struct_of
+from veilframe.schemas import BIGINT, ENVELOPE, INT, RAW_PERSON, STRING, json_key, struct_of
 
 # The envelope's status on success, and the message of a failure that names none.
 STATUS_OK = "OK"
@@ -24,7 +24,13 @@ BAD_RESPONSES = struct_of(
     response_id=BIGINT, run_id=BIGINT, page_no=INT, attempt=INT, problem=STRING, message=STRING
 )
 
-_READERS = {STRING: Json.string, BIGINT: Json.integer, DOUBLE: Json.number}
+# How each declared type is read. Elements stay JSON, so that each can be judged on its own.
+_READERS = {
+    "string": Json.string,
+    "long": Json.integer,
+    "double": Json.number,
+    "array": Json.elements,
+}
 
 
 def open_envelopes(responses: DataFrame, strict: bool = False) -> DataFrame:
@@ -35,22 +41,22 @@ def open_envelopes(responses: DataFrame, strict: bool = False) -> DataFrame:
     """
     status = F.col("http_status")
     parsed, body = parse_strict_json(responses, F.when(status < FIRST_ERROR_STATUS, F.col("body")))
-    data = body["data"]
+    envelope, data = _typed_columns(body, ENVELOPE), body["data"]
     problem = (
         F.when(status.isNull(), "timeout")
         .when(status >= FIRST_ERROR_STATUS, "http_error")
         .when(~body.is_object(), "bad_json")
-        .when(~body["status"].string().eqNullSafe(STATUS_OK), "api_error")
+        .when(~envelope["status"].eqNullSafe(STATUS_OK), "api_error")
         .when(data.length().isNull() & data.has_value(), "bad_data")
     )
     is_good = F.col("problem").isNull()
-    message = F.coalesce(body["message"].string(), F.lit(DEFAULT_ERROR_MESSAGE))
+    message = F.coalesce(envelope["message"], F.lit(DEFAULT_ERROR_MESSAGE))
     opened = parsed.withColumn("problem", problem).select(
         *responses.columns,
         "problem",
         F.when(F.col("problem") == "api_error", message).alias("message"),
         F.coalesce(F.when(is_good, data.length()), F.lit(0)).cast("long").alias("record_count"),
-        F.when(is_good, data.elements()).alias("records"),
+        F.when(is_good, envelope["data"]).alias("records"),
     )
     if not strict:
         return opened
@@ -58,7 +64,7 @@ def open_envelopes(responses: DataFrame, strict: bool = False) -> DataFrame:
     return opened.where(F.assert_true(is_good, failure).isNull())
 
 
-def count_problems(envelopes: DataFrame, metrics: Observation | str) -> DataFrame:
+def count_problems(envelopes: DataFrame, metrics: Observation) -> DataFrame:
     """Have the next action count all ``responses`` and the ``bad_responses`` among them."""
     return envelopes.observe(
         metrics, F.count("*").alias("responses"), F.count("problem").alias("bad_responses")
@@ -87,7 +93,8 @@ def explode_records(
 def decode_persons(envelopes: DataFrame, carry: Sequence[str]) -> DataFrame:
     """The records as a flat, typed table. A value that is absent or of another type is null."""
     rows, record = explode_records(envelopes, carry)
-    return rows.select(*carry, "record_no", *_typed_columns(record, RAW_PERSON).values())
+    person = [value.alias(name) for name, value in _typed_columns(record, RAW_PERSON).items()]
+    return rows.select(*carry, "record_no", *person)
 
 
 def _typed_columns(value: Json, schema: StructType) -> dict[str, Column]:
@@ -98,7 +105,7 @@ def _typed_columns(value: Json, schema: StructType) -> dict[str, Column]:
         if isinstance(field.dataType, StructType):
             leaves = _typed_columns(member, field.dataType)
         else:
-            leaves = {field.name: _READERS[field.dataType](member).alias(field.name)}
+            leaves = {field.name: _READERS[field.dataType.typeName()](member)}
         for name, column in leaves.items():
             columns.setdefault(name, column)
     return columns

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from http.client import HTTPException
+from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import urlencode, urlsplit
 from urllib.request import OpenerDirector, build_opener
@@ -16,12 +17,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from veilframe.schemas import RESPONSES
-from veilframe.sources.paging import PAGE_KEY, RETRY_STATUSES, FetchSettings
+from veilframe.sources.paging import PAGE_KEY, RETRY_STATUSES, FetchSettings, plan_requests
+from veilframe.sources.tables import Table
 
 # A response's id spells out its run, page and attempt in decimal digits.
 _ATTEMPTS_PER_PAGE = 100
 _PAGES_PER_RUN = 10_000_000
 
+# The service may ask for a longer pause than the backoff's, up to this.
+_LONGEST_PAUSE_SECONDS = 600
+
+
+class _Answer(NamedTuple):
+    """What one request brought. Status and body are None if no whole answer arrived."""
+
+    status: int | None = None
+    body: str | None = None
+    retry_after: int = 0
+
 
 @dataclass(frozen=True)
 class HttpService:
@@ -70,10 +83,8 @@ class HttpService:
     ) -> Iterator[dict]:
         url = f"{self.base_url.rstrip('/')}/persons?{urlencode(request['parameters'])}"
         for attempt in range(1, settings.retries + 2):
-            if attempt > 1:
-                self.sleep(settings.pause_after(attempt - 1))
             started = time.monotonic()
-            status, body = _get(opener, url, settings.timeout_seconds)
+            answer = _get(opener, url, settings.timeout_seconds)
             now = dt.datetime.now(dt.timezone.utc)
             yield {
                 "run_id": request["run_id"],
@@ -82,21 +93,31 @@ class HttpService:
                 "fetched_at": now,
                 "landed_at": now,
                 "elapsed_ms": round((time.monotonic() - started) * 1000),
-                "http_status": status,
-                "body": body,
+                "http_status": answer.status,
+                "body": answer.body,
             }
-            if status is not None and status not in RETRY_STATUSES:
+            if attempt > settings.retries or answer.status not in (None, *RETRY_STATUSES):
                 return
+            self.sleep(max(settings.pause_after(attempt), answer.retry_after))
+
+
+def land_responses(
+    runs: DataFrame, service: HttpService, folder: str, settings: FetchSettings = FetchSettings()
+) -> int:
+    """Fetch the runs' pages into a landing folder, raw and with every attempt, for later jobs."""
+    responses = service.respond(plan_requests(runs), settings)
+    return Table(runs.sparkSession, folder, RESPONSES).append(responses)
 
 
-def _get(opener: OpenerDirector, url: str, timeout: float) -> tuple[int | None, str | None]:
-    """The status and body of one request, or two nulls if no whole answer arrived."""
+def _get(opener: OpenerDirector, url: str, timeout: float) -> _Answer:
     try:
         try:
             response = opener.open(url, timeout=timeout)
         except HTTPError as error_response:
             response = error_response
         with response:
-            return response.status, response.read().decode(errors="replace")
+            asked = response.headers.get("Retry-After", "")
+            pause = min(int(asked), _LONGEST_PAUSE_SECONDS) if asked.isdecimal() else 0
+            return _Answer(response.status, response.read().decode(errors="replace"), pause)
     except (OSError, HTTPException):
-        return None, None
+        return _Answer()

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe.anonymize.sensitivity import profile_columns
@@ -44,13 +44,15 @@ def source_filters(
     return people.select("record_id", "gender", born, "address.country")
 
 
-def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def envelope_decode(
+    spark: SparkSession, data_dir: str, counts: Observation | None = None
+) -> DataFrame:
     """Every element of every good response as a flat, typed person record.
 
-    The same pass counts the responses that aren't good, as the observed metrics ``responses``.
+    The same pass counts the responses that aren't good; pass ``counts`` to read the result.
     """
     envelopes = open_envelopes(read_table(spark, data_dir, "api_responses"))
-    return decode_persons(count_problems(envelopes, "responses"), carry=["response_id"])
+    return decode_persons(count_problems(envelopes, counts or Observation()), carry=["response_id"])
 
 
 def envelope_errors(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -42,7 +42,8 @@ def read_landed(
     spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int | None = None
 ) -> DataFrame:
     """The Parquet files that land in a folder or below it. A backlog can be cut into batches."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark would skip a file that is moved in a week after it was written.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(folder)
