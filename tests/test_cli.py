@@ -60,6 +60,6 @@ def test_a_named_query_can_write_its_whole_result(command, rough_dir, tmp_path):
     assert pq.read_table(tmp_path / "result")["c_name"].to_pylist() == ["****"] * 10
 
 
-def test_a_mistyped_table_is_an_error_and_not_an_empty_report(command):
-    with pytest.raises(FileNotFoundError):
-        command("report --table {}/absent --report {}/r.json")
+def test_a_mistyped_table_is_an_error_and_not_an_empty_report(command, tmp_path):
+    assert command("report --table {}/absent --report {}/r.json") == (1, "")
+    assert list(tmp_path.iterdir()) == []

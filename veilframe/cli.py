@@ -4,9 +4,11 @@ import argparse
 import datetime as dt
 import json
 import logging
+import sys
 import time
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from veilframe.anonymize.policy import PrivacySettings
@@ -25,7 +27,7 @@ from veilframe.sources.http_service import HttpService, land_responses
 from veilframe.sources.paging import DEFAULT_BIRTHDAY_START, FetchSettings
 from veilframe.sources.tables import Table
 from veilframe.streaming.ingest import ingest_responses
-from veilframe.streaming.runtime import Progress, read_landed
+from veilframe.streaming.runtime import LostProgressError, Progress, read_landed
 
 _JITTERS = {"steps": jitter_by_steps, "radius": jitter_within_radius}
 
@@ -35,7 +37,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("veilframe").setLevel(logging.INFO)
-    return options.command(spark or build_session(), options) or 0
+    try:
+        return options.command(spark or build_session(), options) or 0
+    except (AnalysisException, LostProgressError, OSError, ValueError) as error:
+        print(f"veilframe: {error}", file=sys.stderr)
+        return 1
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:

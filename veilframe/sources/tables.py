@@ -72,16 +72,17 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows of all loads so far; none if the table is absent."""
-        return self._read([self.path] if files.exists(self.spark, self.path) else [])
+        found = [self.path] if files.exists(self.spark, self.path) else []
+        return _read(self.spark, found, self.schema)
 
     def read_loads(self, loads: Sequence[str]) -> DataFrame:
-        return self._read([f"{self.path}/{load}" for load in loads])
+        return _read(self.spark, [f"{self.path}/{load}" for load in loads], self.schema)
 
     def read_attachments(self, name: str, schema: StructType, load: str = "*") -> DataFrame:
         """One kind of attachment, of one load or of all that have it."""
         pattern = f"{self.path}/{load}/_attached/{name}"
         found = [pattern] if files.any_match(self.spark, pattern) else []
-        return self.spark.read.schema(schema).parquet(*found)
+        return _read(self.spark, found, schema)
 
     def register(self, name: str) -> None:
         """Make the table available to SQL under a catalog name.
@@ -105,9 +106,6 @@ class Table:
             raise ValueError(f"The name {name} belongs to another table")
         self._catalog_names.add(name)
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
-
     def _description(self) -> str:
         return f"Loads in {files.qualified(self.spark, self.path)}"
 
@@ -193,7 +191,7 @@ class KeyedTable:
 
     def _current_rows(self, live: Sequence[_Version], of: DataFrame | None = None) -> DataFrame:
         schema = StructType([*self.schema, *struct_of(_version=INT)])
-        rows = self.spark.read.schema(schema).parquet(*map(self._folder, live))
+        rows = _read(self.spark, [self._folder(version) for version in live], schema)
         if of is not None:
             rows = join_on_values(rows, of, self.keys, "left_semi")
         if len(live) > 1:
@@ -203,6 +201,12 @@ class KeyedTable:
         return rows.select(self.schema.names)
 
 
+def _read(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    if not folders:
+        return spark.range(0).limit(0).select().to(schema)
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+
 def _checked(load: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", load):
         raise ValueError(f"A load's name must be usable as a folder name: {load!r}")

@@ -1,5 +1,6 @@
 """Reading landed files as a stream, and running a job on each of its batches."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from veilframe.session import session_settings
 from veilframe.sources import files
 from veilframe.sources.tables import KeyedTable, Table
 
+log = logging.getLogger(__name__)
+
 # Nothing in these jobs' state expires, so it is kept on disk and only its changes are uploaded.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -88,6 +91,7 @@ def start_job(
             batch.write.format("noop").mode("append").save()
         with session_settings(batch.sparkSession, adaptive):
             handle(batch, load)
+        log.info("Stored %s in %s", load, outputs[0].path)
 
     trigger = {"processingTime": progress.every} if progress.every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(run).outputMode("update").trigger(**trigger)
