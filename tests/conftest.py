@@ -18,6 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            # Lets the sessions of streams and threads share their generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
             # Far from UTC, to expose anything that depends on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

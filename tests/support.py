@@ -41,16 +41,16 @@ def assert_matches_sql(result: DataFrame, query: Callable, data_dir: str) -> int
     """Compare names, types and rows with the query's SQL. Returns the number of rows."""
     expected = run_duckdb(sql_for(query), data_dir)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_same_rows(_tuples(result.toArrow()), _tuples(expected))
+    assert_same_rows(_tuples(result.toArrow()), _tuples(expected), data_dir)
     return expected.num_rows
 
 
-def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
+def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], about: str = "") -> None:
     actual, expected = ordered(actual), ordered(expected)
     for found, wanted in zip(actual, expected):
         same = len(found) == len(wanted) and all(map(_same_value, found, wanted))
-        assert same, f"found {found}, expected {wanted}"
-    assert len(actual) == len(expected)
+        assert same, f"{about} found {found}, expected {wanted}"
+    assert len(actual) == len(expected), about
 
 
 def executed_plan(frame: DataFrame) -> str:

@@ -9,14 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain
-from tests.samples import frame, stored_person
+from tests.samples import frame, raw_record, stored_person
 from tests.support import assert_same_rows, rows_of
 from veilframe.dataset import AS_OF, PROVIDER, read_table, table_path
 from veilframe.models import queries
 from veilframe.models.field_kinds import classify_fields
 from veilframe.models.provider_use import inference_risk, utility_loss
 from veilframe.models.segments import location_clusters
-from veilframe.schemas import PERSONS
+from veilframe.schemas import PERSONS, RAW_RECORDS
 
 
 def table_rows(data_dir, name):
@@ -85,6 +85,38 @@ def test_utility_models_match_band_rates_and_never_see_later_emails(spark, sampl
     assert_same_rows(rows_of(blind.scores), [(key, False, *both) for key, _, *both in scores])
 
 
+def test_banding_costs_something_where_the_exact_age_matters(spark):
+    def record(number, **changes):
+        years = 30 + number % 20
+        email = f"a@{PROVIDER}" if 35 <= years < 45 else None
+        return raw_record(number, email=email, birthday=f"{2025 - years}-01-01") | changes
+
+    later = {"landed_at": queries.HELD_OUT_FROM}
+    odd = [record(-1, birthday=None, gender="unseen", **later), record(-2, address=None, **later)]
+    held_out = [record(number, **later) for number in range(2000, 2200)] + odd * 2
+    raw = frame(spark, [*map(record, range(2000)), *held_out], RAW_RECORDS)
+    result = utility_loss(raw, PROVIDER, AS_OF, queries.HELD_OUT_FROM)
+    assert result.raw_loss < 0.05
+    assert result.banded_loss == pytest.approx(math.log(2), abs=0.01)
+    scores = rows_of(result.scores)
+    assert [row[0] for row in scores] == [-1, *range(2000, 2200)]
+    assert all(0 < score < 1 for row in scores for score in row[2:])
+
+
+def test_a_few_examples_suffice_and_tied_votes_go_to_the_first_kind(spark):
+    raw = frame(spark, [raw_record(1), raw_record(2, address=None, email="")], RAW_RECORDS)
+    payloads = [
+        {"mixed": "https://b.test", "name": "Żółkiewska", "link": "http://a.test/" + "x" * 9999},
+        {"mixed": "2001-12-31", "name": "Ünal"},
+    ]
+    lines = frame(spark, zip(map(json.dumps, payloads)), "payload string")
+    assert rows_of(classify_fields(raw, lines)) == [
+        ("", "link", 1, "website", 1.0),
+        ("", "mixed", 2, "birthday", 0.5),
+        ("", "name", 2, "lastname", 1.0),
+    ]
+
+
 def test_fields_are_classified_by_their_values_whatever_their_keys(spark, sample_dir):
     people = [plain.strict_json(line["payload"]) for line in table_rows(sample_dir, "json_persons")]
     kinds = ["birthday", "email", "lastname", "phone", "street", "website"]

@@ -1,5 +1,7 @@
 """Every named query that SQL can state must return what its SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -10,11 +12,14 @@ WITH_SQL = {name: query for name, query in named_queries().items() if has_sql(qu
 WITHOUT_SQL = {name: query for name, query in named_queries().items() if not has_sql(query)}
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "rough_dir", "empty_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(WITH_SQL[name](spark, data_dir), WITH_SQL[name], data_dir)
+def test_query_matches_its_sql(spark, name, sample_dir, rough_dir, empty_dir):
+    def check(data_dir):
+        assert_matches_sql(WITH_SQL[name](spark.newSession(), data_dir), WITH_SQL[name], data_dir)
+
+    # Small queries leave most cores idle, so the three folders are checked side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [sample_dir, rough_dir, empty_dir]))
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL.keys() - {"noisy_counts_release"}))

@@ -139,6 +139,14 @@ def test_noise_is_laplace_around_the_true_counts(spark, sample_dir, epsilon):
     assert 0.55 < statistics.median(map(abs, errors)) < 0.85
 
 
+def test_nearly_noiseless_counts_show_that_odd_rows_count_nowhere(spark, rough_dir):
+    persons, countries = (read_table(spark, rough_dir, t) for t in ("stored_persons", "countries"))
+    true = Counter(rows_of(persons.select("country", "birthday", "email")))
+    noisy = releases.noisy_counts(persons, countries, PROVIDER, "test", epsilon=1e6)
+    for country, age, count in rows_of(noisy):
+        assert round(count) == true[country, age, PROVIDER]
+
+
 def test_a_release_is_drawn_once_and_lists_empty_cells(spark, empty_dir, tmp_path):
     persons, countries = (read_table(spark, empty_dir, t) for t in ("stored_persons", "countries"))
 

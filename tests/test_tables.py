@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
@@ -169,3 +170,9 @@ def test_intermediate_tables_live_in_the_shared_folder_and_go_away(spark):
         (path, *_) = (files.qualified(spark, name) for name in rows.inputFiles())
         assert path.startswith(shared) and rows.count() == 3
     assert not files.exists(spark, path)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.functions.bands import AGE_BAND_YEARS
+from veilframe.functions.bands import AGE_BAND_YEARS, floor_to
 from veilframe.functions.contacts import email_provider
 from veilframe.functions.dates import age, band_of_age
-from veilframe.models.rates import category, count_cells, fit_rate_model, log_loss
+from veilframe.models.rates import RateModel, category, count_cells, fit_rate_model, log_loss
 from veilframe.operators.joins import attach_summary
 from veilframe.records import each_record_once, with_address
 from veilframe.workspace import materialize
@@ -64,18 +64,7 @@ def utility_loss(
             "age_group", band_of_age(F.col("age"))
         )
     )
-    training = cells.where(~F.col("held_out"))
-
-    banded_keys = ["gender", "country", "age_group"]
-    features = {key: category(key) for key in banded_keys}
-    banded_cells = training.groupBy(banded_keys).agg(
-        *(F.sum(name).alias(name) for name in ("trials", "successes"))
-    )
-    banded_model = fit_rate_model(banded_cells, banded_keys, features)
-    # What the band throws away: how far through it a person is, from -0.5 to 0.5.
-    within_band = (F.pmod("age", F.lit(AGE_BAND_YEARS)) + 0.5) / AGE_BAND_YEARS - 0.5
-    raw_model = fit_rate_model(training, [*banded_keys, "age"], {**features, "age": within_band})
-
+    raw_model, banded_model = _fit_age_models(cells.where(~F.col("held_out")))
     scored = raw_model.predict(cells.where("held_out"), "raw_score")
     scored = materialize(banded_model.predict(scored, "banded_score"))
     names = ["raw_score", "banded_score"]
@@ -93,3 +82,19 @@ def utility_loss(
         result.difference,
     )
     return result
+
+
+def _fit_age_models(cells: DataFrame) -> tuple[RateModel, RateModel]:
+    """A model that sees exact ages, and one that sees only their bands."""
+    keys = ["gender", "country", "age_group"]
+    features = {key: category(key) for key in keys}
+    # What a band throws away: which half of it a person is in, and how far through it they are.
+    finer = {
+        "half_band": category(floor_to(F.col("age"), AGE_BAND_YEARS // 2)),
+        "within_band": (F.pmod("age", F.lit(AGE_BAND_YEARS)) + 0.5) / AGE_BAND_YEARS - 0.5,
+    }
+    banded_cells = cells.groupBy(keys).agg(*(F.sum(n).alias(n) for n in ("trials", "successes")))
+    return (
+        fit_rate_model(cells, [*keys, "age"], features | finer),
+        fit_rate_model(banded_cells, keys, features),
+    )

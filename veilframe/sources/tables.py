@@ -203,7 +203,7 @@ class KeyedTable:
 
 def _read(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
     if not folders:
-        return spark.range(0).limit(0).select().to(schema)
+        return spark.range(1).where(F.lit(False)).select().to(schema)
     return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
