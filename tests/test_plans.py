@@ -13,6 +13,7 @@ from veilframe.plans import merges
 from veilframe.plans.queries import latest_person_upsert
 from veilframe.plans.runs import failed_runs, run_batch, run_scheduled
 from veilframe.schemas import PERSONS, RAW_RECORDS, RESPONSES, RUNS
+from veilframe.session import SECRET_SETTING, session_secret, session_settings
 from veilframe.sources.paging import RecordedService
 from veilframe.sources.tables import Table
 
@@ -109,3 +110,9 @@ def test_pseudonyms_depend_on_the_secret_and_the_table_holds_no_address(spark, t
     assert first == pseudonym("b", "one secret", " OSWINA@b.test")
     assert first != pseudonym("c", "another secret", "oswina@b.test")
     assert "oswina" not in stored_text(tmp_path).lower()
+
+
+def test_a_session_keeps_its_secret_and_takes_a_configured_one(spark):
+    assert session_secret(spark) == session_secret(spark) != session_secret(spark.newSession())
+    with session_settings(spark, {SECRET_SETTING: "made up for the test"}):
+        assert session_secret(spark) == "made up for the test"

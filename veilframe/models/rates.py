@@ -4,6 +4,7 @@ Training sees only *cells*: one row per combination of attributes, with its numb
 and ``successes``. So its cost follows the number of combinations, not the number of people.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -57,9 +58,9 @@ def count_cells(rows: DataFrame, keys: Sequence[str], label: Column) -> DataFram
     )
 
 
-def category(*values: Column | str) -> Column:
-    """A feature with one effect per value, or per combination of values. Null is a value."""
-    return F.to_json(F.struct(*values))
+def category(value: Column | str) -> Column:
+    """A feature with one effect per value. Null is a value."""
+    return F.to_json(F.struct(value))
 
 
 def fit_rate_model(
@@ -71,14 +72,13 @@ def fit_rate_model(
     if not cell_count:
         return RateModel(keys, features, None, cells, _PRIOR_STRENGTHS[0])
 
+    # A fixed layout makes the same cells give the same fit, however they were computed.
+    tasks = math.ceil(cell_count / _CELLS_PER_TASK)
+    arranged = cells.repartition(tasks, *keys).sortWithinPartitions(*keys)
     # One more success and one more failure, spread over all cells, keep the fit finite.
-    weights = F.array(F.col("trials") - F.col("successes"), F.col("successes"))
-    examples = (
-        cells.repartition(-(-cell_count // _CELLS_PER_TASK), *keys)
-        .sortWithinPartitions(*keys)
-        .select(*keys, F.posexplode(weights).alias("label", "weight"))
-        .withColumn("weight", F.col("weight") + 1 / cell_count)
-    )
+    outcomes = (F.col("trials") - F.col("successes"), F.col("successes"))
+    weights = F.array(*(count + 1 / cell_count for count in outcomes))
+    examples = arranged.select(*keys, F.posexplode(weights).alias("label", "weight"))
     regression = LogisticRegression(
         featuresCol="_features",
         weightCol="weight",

@@ -1,6 +1,6 @@
 """Geographic user segments by k-means on the sphere.
 
-The starting centres come from the counts on a one-degree grid, which has 64,800 cells at most
+The starting centres come from the counts on a one-degree grid, which has some 65,000 cells at most
 whatever the data's size. Full passes over the points then refine them until they stop improving.
 """
 
@@ -93,7 +93,8 @@ def _improve(
     has_settled = gain <= tolerance * sum(cluster.cost for cluster in clusters)
     if has_settled and not donors and len(clusters) == len(centres):
         return None
-    moved = [_centre(cluster.pull) for cluster in clusters]
+    # A centre that sits on its only point stays put; rounding in the sum could unseat it for ever.
+    moved = [_centre(c.pull) if c in divisible else centres[c.cluster] for c in clusters]
     return sorted({*moved, *(_centre(cluster.worst_point) for cluster in donors)})
 
 

@@ -35,6 +35,7 @@ def attach_summary(
     ``summary`` has one row per key, and its ``weight`` column says how many rows have that key.
     The ``HOT_KEYS`` heaviest are served by broadcast. Their rows are then salted, so that they
     pass through the shuffle join of all other keys spread out and without finding a partner.
+    The summary is read twice, so a costly one should be materialized.
     """
     values = [name for name in summary.columns if name not in keys]
     hot = _heaviest(summary, keys, weight).select(*keys, F.struct(*values).alias("_hot"))

@@ -5,9 +5,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from veilframe.dataset import PRIVACY, job_settings, read_table, recorded_runs, working_copy
-from veilframe.functions.keyed import new_secret
 from veilframe.plans import merges, runs
 from veilframe.reporting.report import flatten_report, load_report
+from veilframe.session import session_secret
 from veilframe.workspace import output_folder
 
 
@@ -38,16 +38,14 @@ def report_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def latest_person_upsert(
-    spark: SparkSession, data_dir: str, secret: str | None = None
-) -> DataFrame:
+def latest_person_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the raw records, in two loads, into a table with one row per person, and return it.
 
-    Without a ``secret``, the pseudonyms come from a new one that is used for this table alone.
+    Set ``spark.veilframe.secret`` to get the same pseudonyms in every session.
     """
     table = merges.latest_persons_table(spark, output_folder(spark, "latest-persons"))
     raw = read_table(spark, data_dir, "raw_persons")
-    secret = secret or new_secret()
+    secret = session_secret(spark)
     for load_no, load in merges.loads_by_landing_time(raw, [_in_may(15)]).items():
         merges.upsert_latest_persons(table, load, load_no, secret, PRIVACY)
     return table.read().drop("fetched_at")

@@ -12,6 +12,7 @@ from veilframe.functions.geo import on_globe
 from veilframe.functions.jitter import KM_PER_DEGREE, RADIUS_KM, step_degrees
 from veilframe.operators.joins import attach_summary, salted_join
 from veilframe.operators.shares import count_users
+from veilframe.workspace import materialize
 
 # Covers the rounding of a blurred coordinate to six places and to 32 bits.
 MATCH_TOLERANCE_DEGREES = 0.00001
@@ -38,7 +39,7 @@ def linkage_risk(directory: DataFrame, persons: DataFrame, as_of: dt.date) -> Da
         )
     )
     # Both sides hold each group once. Groups with a null in them match nothing and drop out here.
-    linked = stored.join(entries.groupBy(keys).count(), keys)
+    linked = materialize(stored.join(entries.groupBy(keys).count(), keys))
     return attach_summary(entries, linked, keys, "count").select(
         "entry_id",
         F.zeroifnull("candidates").alias("candidates"),
@@ -83,7 +84,7 @@ def jitter_reversal_risk(
         .agg(F.count("*").alias("rows"), F.first(F.struct("email", "birthday")).alias("example"))
         .withColumns({f"{axis}_cell": cell(F.col(f"stored_{axis}")) for axis in place})
     )
-    found = (
+    found = materialize(
         salted_join(probes, stored, [f"{axis}_cell" for axis in place])
         .where(is_match)
         .groupBy(*place, "count")

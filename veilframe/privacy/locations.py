@@ -48,6 +48,7 @@ def isolated_locations(
     other cubes look around, and a constant number of them can lie near any point, so the number of
     comparisons grows linearly with the data.
     """
+    places = materialize(places)
     reach = chord_length(radius_km)
     cube_side = 0.999 * reach / math.sqrt(3)
     # A record's surroundings touch at most two blocks per axis.
@@ -91,11 +92,8 @@ def cloak_locations(places: DataFrame, k: int = 10, finest_level: int = 14) -> D
     def index(degrees: Column, limit: int) -> Column:
         return F.least(F.floor((degrees + limit) / (2 * limit) * side).cast("int"), F.lit(side - 1))
 
-    records = places.select(
-        "record_id",
-        index(F.col("longitude"), 180).alias("x"),
-        index(F.col("latitude"), 90).alias("y"),
-    )
+    x, y = index(F.col("longitude"), 180), index(F.col("latitude"), 90)
+    records = materialize(places.select("record_id", x.alias("x"), y.alias("y")))
     unplaced = records.groupBy("x", "y").agg(
         F.count("*").alias("records"),
         F.lit(None).cast("int").alias("cell_level"),

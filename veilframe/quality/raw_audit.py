@@ -10,6 +10,7 @@ from veilframe.functions.dates import MICROS_PER_SECOND, age, micros_between, ut
 from veilframe.functions.geo import on_globe
 from veilframe.functions.text import ascii_lower
 from veilframe.records import each_record_once, with_address
+from veilframe.workspace import materialize
 
 GENDERS = ("female", "male", "other")
 OLDEST_PLAUSIBLE_AGE = 125
@@ -78,7 +79,7 @@ def volume_anomalies(raw: DataFrame, threshold: float = 5.0) -> DataFrame:
     gathered into one array, whose length is bounded by the calendar.
     """
     dated = raw.where(F.col("fetched_at").isNotNull() & F.col("address.country").isNotNull())
-    daily = (
+    daily = materialize(
         each_record_once(dated, "address.country", utc_day(F.col("fetched_at")).alias("fetch_day"))
         .groupBy("country", "fetch_day")
         .agg(F.count("*").alias("record_count"))

@@ -1,11 +1,14 @@
-"""Building a Spark session, and changing its settings for the length of a block."""
+"""Building a Spark session, and reading and changing its settings."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from veilframe.functions.keyed import KEY_PATTERN
+from veilframe.functions.keyed import KEY_PATTERN, new_secret
+
+# Spark hides the value of any setting with "secret" in its name.
+SECRET_SETTING = "spark.veilframe.secret"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -28,6 +31,13 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+def session_secret(spark: SparkSession) -> str:
+    """The secret behind pseudonyms. If none is set, one is drawn that lasts for the session."""
+    if not spark.conf.get(SECRET_SETTING, None):
+        spark.conf.set(SECRET_SETTING, new_secret())
+    return spark.conf.get(SECRET_SETTING)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings inside the block and put the earlier ones back after it."""
