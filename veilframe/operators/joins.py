@@ -59,18 +59,20 @@ def salted_join(heavy: DataFrame, light: DataFrame, keys: Sequence[str]) -> Data
 
     The rows of ``heavy`` must be distinct. Those of a hot key are dealt out by their hash to a
     number of salts that fits the key's size, and its rows in ``light`` are repeated for each.
+    ``heavy`` is read twice, and the keys must have the same types on both sides.
     """
     sizes = heavy.groupBy(*keys).agg(F.count("*").alias("_size"))
     needed = F.least(F.ceil(F.col("_size") / ROWS_PER_SALT), F.lit(MAX_SALTS))
     hot = F.broadcast(_heaviest(sizes, keys, "_size").select(*keys, needed.alias("_salts")))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return join_on_values(side, hot, keys, "left").select(*side.columns, salt.alias("_salt"))
+        rows = join_on_values(side, hot, keys, "left").withColumn("_salt", salt)
+        return rows.select(*side.columns, F.xxhash64(*keys, "_salt").alias("_route"))
 
     salts = F.coalesce("_salts", F.lit(1))
     dealt = salted(heavy, F.pmod(F.xxhash64(*heavy.columns), salts))
     repeated = salted(light, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on_values(dealt, repeated, [*keys, "_salt"]).drop("_salt")
+    return join_on_values(dealt, repeated, ["_route", *keys]).drop("_route")
 
 
 def _heaviest(summary: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:

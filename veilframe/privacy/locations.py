@@ -65,8 +65,7 @@ def isolated_locations(
         )
 
     points = (
-        places.groupBy("latitude", "longitude")
-        .count()
+        materialize(places.groupBy("latitude", "longitude").count())
         .select("count", *(position[axis].alias(f"other_{axis}") for axis in AXES))
         .withColumns({f"block_{a}": F.floor(F.col(f"other_{a}") / block_side) for a in AXES})
     )
