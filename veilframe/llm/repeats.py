@@ -203,22 +203,28 @@ def _search(
 
 
 def _segments(ranges: DataFrame, settings: RepeatSettings, anchor_length: int) -> DataFrame:
-    names = ["offset", "length", "anchor", "digest"]
+    names, length = ["offset", "length", "anchor", "digest", "may_repeat"], settings.min_length
 
-    @F.arrow_udf("array<struct<offset: bigint, length: bigint, anchor: bigint, digest: bigint>>")
+    def describe(segment: bytes) -> tuple[int, bool]:
+        # All windows of a segment cover these bytes, so two equal ones would show them twice.
+        core = segment[len(segment) - length : length][:32]
+        return xxh3_64_intdigest(segment), segment.find(core) != segment.rfind(core)
+
+    @F.arrow_udf(f"array<struct<{', '.join(f'{name}: bigint' for name in names)}>>")
     def segments(texts: pa.Array) -> pa.Array:
-        hasher, tables = RangeHasher(), [np.empty((4, 0), np.int64)]
+        hasher, tables = RangeHasher(), [np.empty((len(names), 0), np.int64)]
         for text in texts:
             data = text.as_py()
-            if len(data) < settings.min_length:
+            if len(data) < length:
                 tables.append(tables[0])
                 continue
-            starts, ends, anchors = cut_segments(data, settings.min_length, anchor_length, hasher)
-            digests = [xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-            digests = np.array(digests, np.uint64).view(np.int64)
-            tables.append(np.array([starts, ends - starts, anchors, digests]))
+            starts, ends, anchors = cut_segments(data, length, anchor_length, hasher)
+            traits = [describe(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+            traits = np.array(traits, np.uint64).view(np.int64).T
+            tables.append(np.array([starts, ends - starts, anchors, *traits]))
         bounds = np.cumsum([table.shape[1] for table in tables], dtype=np.int32)
-        return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(np.hstack(tables), names))
+        values = pa.StructArray.from_arrays(np.hstack(tables), names)
+        return pa.ListArray.from_arrays(bounds, values)
 
     return ranges.select("key", "start", F.inline(segments("data"))).select(
         "key",
@@ -226,14 +232,19 @@ def _segments(ranges: DataFrame, settings: RepeatSettings, anchor_length: int) -
         "length",
         F.xxhash64("anchor", F.lit(anchor_length)).alias("anchor"),
         "digest",
+        F.col("may_repeat").cast("boolean"),
     )
 
 
 def _with_shared_anchor(places: DataFrame) -> DataFrame:
-    shared = materialize(places.groupBy("anchor").count().where("count > 1"))
-    likely = flag_possible(places, shared, "anchor").where("possible")
+    """The segments that can hold a repeat: of another one's window, or of their own."""
+    anchors = places.groupBy("anchor").agg(
+        F.count("*").alias("count"), F.bool_or("may_repeat").alias("is_periodic")
+    )
+    shared = materialize(anchors.where("count > 1 OR is_periodic").select("anchor", "count"))
+    likely = flag_possible(places.drop("may_repeat"), shared, "anchor").where("possible")
     counted = attach_summary(likely, shared, ["anchor"], "count")
-    return materialize(counted.where("count > 1").select(places.columns))
+    return materialize(counted.where("count IS NOT NULL").drop("possible", "count"))
 
 
 def _with_data(ranges: DataFrame, docs: DataFrame) -> DataFrame:
