@@ -18,6 +18,9 @@ OUTSIDE, INSIDE, UNKNOWN = 0, 1, -1
 # Keeps odds finite. A token with this score is inside for all purposes.
 MAX_SCORE = 40.0
 
+# Training hides the features of this share of the outside tokens, to prepare for unseen words.
+DROPOUT = 0.1
+
 
 class Chain(NamedTuple):
     """``features`` has a column of weight numbers per token; ``is_break`` parts the documents."""
@@ -28,7 +31,7 @@ class Chain(NamedTuple):
 
 @dataclass(frozen=True)
 class Crf:
-    """``weights`` ends with the bias and the cohesion."""
+    """``weights`` starts with a zero for hidden features, and ends with the bias and cohesion."""
 
     weights: np.ndarray
 
@@ -69,7 +72,11 @@ def train(
     random = np.random.default_rng(0)
     for _ in range(max(2, math.ceil(min_steps / max(len(batches), 1)))):
         for number in random.permutation(len(batches)):
-            gradient = model.gradient(*batches[number])
+            chain, labels = batches[number]
+            is_hidden = (labels == OUTSIDE) & (random.random(len(labels)) < DROPOUT)
+            shown = chain._replace(features=np.where(is_hidden, 0, chain.features))
+            gradient = model.gradient(shown, labels)
+            gradient[0] = 0
             touched = np.flatnonzero(gradient != 0)
             squares[touched] += gradient[touched] ** 2
             model.weights[touched] -= rate * gradient[touched] / np.sqrt(squares[touched])

@@ -25,16 +25,20 @@ from veilframe.llm.documents import slices
 from veilframe.llm.fitting import Calibration, fit_calibration
 from veilframe.llm.rolling import BASE, RangeHasher
 from veilframe.llm.sampling import balanced_sample
+from veilframe.llm.shingles import shingle_hashes
 from veilframe.workspace import materialize
 
 FEATURE_BITS = 19
-STEM_LENGTHS = (3, 4, 5, 6, 7)
+STEM_LENGTHS = (4, 5, 6, 7)
 PASSAGE_WORDS = 200
 
 # A cue occurs in this many toxic documents, and this share of its uses are there.
 MIN_CUE_DOCS = 2
 MIN_CUE_PRECISION = 0.85
 
+# About what a chance word adds to a document that a few true cues explain.
+GAIN_BY_CHANCE = 0.2
+
 SLICE_BYTES = 512 << 10
 TRAINING_BATCH_BYTES = 48 << 10
 
@@ -105,8 +109,8 @@ def fit_toxicity_model(
 
     ``labels`` has ``doc_id`` and ``toxic``. If it also has ``spans`` of ``start`` and ``end``,
     those that aren't null label the tokens directly. Rows with a null id, label or text teach
-    nothing. A repeated text counts once, as toxic if its labels disagree. Without any toxic
-    example, the model scores everything 0.
+    nothing. Copies and near copies count once per label. Without any toxic example,
+    the model scores everything 0.
     """
     given = F.col("spans") if "spans" in labels.columns else F.lit(None)
     labels = labels.where(F.col("doc_id").isNotNull()).select(
@@ -118,15 +122,11 @@ def fit_toxicity_model(
     chosen = materialize(balanced_sample(labels.distinct(), "toxic", draw, max_docs))
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = rows.where(F.length("text") <= max_doc_chars).orderBy(draw, "text").limit(max_docs)
-    examples = {}
-    for row in rows.collect():
-        if row.toxic or row.text not in examples:
-            examples[row.text] = row
-    return fit_examples(
-        list(examples),
-        [row.toxic for row in examples.values()],
-        [row.spans for row in examples.values()],
-    )
+    # Texts with the same smallest shingle hash are most likely copies of each other.
+    distinct = {
+        (row.toxic, *shingle_hashes(row.text.encode(), 4)[:1]): row for row in rows.collect()
+    }.values()
+    return fit_examples(*([row[name] for row in distinct] for name in ("text", "toxic", "spans")))
 
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
@@ -181,9 +181,9 @@ def fit_examples(
 def infer_word_labels(words: Sequence[Sequence[str]], toxic: Sequence[bool]) -> dict[str, int]:
     """A token label for each word of the toxic documents, from the documents' labels alone.
 
-    Cues are picked greedily by how much unexplained toxicity their documents hold. Each word that
-    a cue covers explains half of what is left, so a word that merely keeps bad company, as in a
-    much copied text, is not picked.
+    Cues are picked greedily by how much they add to explaining the toxic documents. A document's
+    n-th explaining word counts about 1 / n, so a word that merely keeps bad company, as in a much
+    copied text, is not picked.
     """
     clean_uses: Counter[str] = Counter()
     toxic_docs: dict[str, list[int]] = defaultdict(list)
@@ -208,7 +208,7 @@ def infer_word_labels(words: Sequence[Sequence[str]], toxic: Sequence[bool]) ->
 
     # Precision is judged as if there were as much clean text as toxic text.
     balance = sum(map(len, toxic_docs.values())) / max(clean_uses.total(), 1)
-    unexplained = np.ones(len(words))
+    explained = np.ones(len(words))
     labels = {word: crf.OUTSIDE if word in clean_uses else crf.UNKNOWN for word in toxic_docs}
 
     def uses(cue: str) -> list[int]:
@@ -219,11 +219,13 @@ def infer_word_labels(words: Sequence[Sequence[str]], toxic: Sequence[bool]) ->
         if len(hits) < MIN_CUE_PRECISION * (len(hits) + balance * misses[cue]):
             return 0.0
         counts = Counter(hits)
-        explained = sum(unexplained[n] * (1 - 0.5**count) for n, count in counts.items())
-        return explained if len(counts) >= MIN_CUE_DOCS else 0.0
+        added = sum(math.log1p(count / explained[n]) for n, count in counts.items())
+        return added if len(counts) >= MIN_CUE_DOCS else 0.0
 
+    # Among so many cues, chance alone puts one into this many toxic documents and no clean one.
+    by_chance = math.log(len(covers) + 2) / math.log1p(1 / min(max(balance, 0.01), 1))
+    floor = by_chance * GAIN_BY_CHANCE
     # Gains only fall, so a cue that still leads after its gain is renewed is the best one.
-    floor = MIN_CUE_DOCS / 2
     queue = sorted((-value, -len(cue), cue) for cue in covers if (value := gain(cue)) >= floor)
     while queue:
         _, tie, cue = heapq.heappop(queue)
@@ -232,15 +234,16 @@ def infer_word_labels(words: Sequence[Sequence[str]], toxic: Sequence[bool]) ->
         if queue and (-value, tie, cue) > queue[0]:
             heapq.heappush(queue, (-value, tie, cue))
             continue
-        np.multiply.at(unexplained, uses(cue), 0.5)
+        np.add.at(explained, uses(cue), 1)
         labels.update(dict.fromkeys(covers[cue], crf.INSIDE))
     return labels
 
 
 def _evidence(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
-    """Per text, log(1 + x) of the most toxic words x that are expected in any one passage."""
+    """Per text, the most toxic words that any passage is expected to hold, saturating towards 1."""
     breaks = np.flatnonzero(tokens.chain.is_break)
     so_far = np.cumsum(marginals)
     before = np.maximum(np.arange(len(marginals)) - PASSAGE_WORDS, breaks[tokens.text_no])
     # Rounding removes the noise that a text's place in its batch adds to the sums.
-    return np.log1p(np.maximum.reduceat(so_far - so_far[before], breaks).round(6))
+    most = np.maximum.reduceat(so_far - so_far[before], breaks).round(6)
+    return 1 - np.exp(-most / 2)
