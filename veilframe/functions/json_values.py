@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veilframe.functions.json_limits import within_parser_limits
+
 
 @dataclass(frozen=True, eq=False)
 class Json:
@@ -91,17 +93,24 @@ def parse_strict_json(rows: DataFrame, text: Column) -> tuple[DataFrame, Json]:
     """Parse a text once per row. Returns the rows and the place of the parsed value in them.
 
     Nothing is found at that place unless the whole text is one strict JSON value. Where an object
-    repeats a key its last value counts, which takes a setting that this switches on in the session.
+    repeats a key, its last value counts. Only texts that Spark refuses are passed to Python, where
+    ``within_parser_limits`` tells the invalid ones from those that are merely unusual.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser ignores whatever follows the first value. So the text is parsed inside an
     # array, before its own checksum, which ends up second only if the text is exactly one value.
     checksum = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
     parsed = with_column_once(rows, "_json", F.try_parse_json(wrapped))
     is_whole = F.try_variant_get("_json", "$[1]", "bigint") == checksum
-    checked = with_column_once(parsed, "_json", F.when(is_whole, F.col("_json")))
-    return checked, Json(F.col("_json"), "$[0]")
+    # Set apart before the Python step, so that accepted texts needn't wait in its row buffer.
+    refused = with_column_once(
+        parsed.withColumn("_whole", F.when(is_whole, F.col("_json"))),
+        "_refused",
+        F.when(F.isnull("_json"), text),
+    )
+    again = F.concat(F.lit("["), within_parser_limits(F.col("_refused")), F.lit("]"))
+    checked = with_column_once(refused, "_json", F.coalesce("_whole", F.try_parse_json(again)))
+    return checked.drop("_whole", "_refused"), Json(F.col("_json"), "$[0]")
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
