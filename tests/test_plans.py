@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain
 from tests.samples import MAY_FIRST, envelope, frame, json_person, raw_record, response, run
@@ -67,6 +68,21 @@ def test_a_restarted_schedule_skips_stored_runs_and_retries_failed_ones(spark, j
     assert reported_users(job) == Table(spark, job.table_path, PERSONS).read().count() == 8
 
 
+def test_only_the_deciding_responses_of_runs_still_to_store_are_parsed(spark, job, tmp_path):
+    frame(spark, [*LANDED, response(9)], RESPONSES).write.parquet(landed := str(tmp_path / "landed"))
+
+    def stored_records(runs, readable):
+        body = F.when(F.col("response_id").isin(readable), F.col("body"))
+        guarded = body.otherwise(F.raise_error("This body must not be read"))
+        service = RecordedService(spark.read.parquet(landed).withColumn("body", guarded))
+        outcomes = run_scheduled(frame(spark, runs, RUNS), service, job)
+        return rows_of(outcomes.select("run_id", "stored_records"))
+
+    assert stored_records(PLANNED[:1], readable=[10102, 10201]) == [(1, 3)]
+    assert stored_records(PLANNED[:1], readable=[]) == [(1, 3)]
+    assert stored_records([PLANNED[0], run(9, 1)], readable=[90101]) == [(1, 3), (9, 1)]
+
+
 def test_daily_counts_take_late_records_and_each_load_once(spark, tmp_path):
     loads = {1: [raw_record(1), raw_record(2, fetched_at=None)], 2: [raw_record(3)] * 2}
     for load_no in (1, 2, 1, 2):

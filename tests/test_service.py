@@ -3,6 +3,8 @@
 import io
 import json
 from email.message import Message
+from http.client import HTTPSConnection
+from unittest.mock import Mock
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, urlsplit
 from urllib.response import addinfourl
@@ -12,6 +14,7 @@ from pyspark.sql import Observation
 
 from tests.samples import envelope, frame, json_person, response, run
 from tests.support import rows_of
+from veilframe.quality.deliveries import first_bad_pages
 from veilframe.schemas import RESPONSES, RUNS
 from veilframe.sources.envelopes import (
     bad_responses,
@@ -19,7 +22,7 @@ from veilframe.sources.envelopes import (
     decode_persons,
     open_envelopes,
 )
-from veilframe.sources.http_service import HttpService, land_responses
+from veilframe.sources.http_service import HttpService, land_responses, reusing_opener
 from veilframe.sources.paging import FetchSettings, RecordedService, fetch_persons, read_pages
 from veilframe.sources.tables import Table
 
@@ -49,8 +52,8 @@ def scripted_service(log, failures=(), connections=1, retry_after=""):
             note([url, timeout])
             if self.failures:
                 status = self.failures.pop(0)
-                if status is None:
-                    raise URLError(TimeoutError())
+                if not isinstance(status, int):
+                    raise URLError(status or TimeoutError())
                 raise HTTPError(url, status, "", {"Retry-After": retry_after}, io.BytesIO(b"\xff"))
             quantity = int(dict(parse_qsl(urlsplit(url).query))["_quantity"])
             body = json.dumps({"status": "OK", "data": [{"id": n} for n in range(quantity)]})
@@ -76,6 +79,7 @@ def test_each_page_is_requested_once_with_its_quantity_and_filters(spark, log):
         ([500, 502, 504, None], 4, "timeout"),
         ([503] * 4, 4, "http_error"),
         ([404], 1, "http_error"),
+        ([ConnectionRefusedError()] * 4, 4, "network_error"),
     ],
 )
 def test_only_passing_failures_are_retried_with_growing_pauses(
@@ -96,16 +100,50 @@ def test_fetch_settings_are_honoured_and_a_failed_page_fails_the_read(spark, log
     assert (first_timeout, pause) == (7, 3)
 
 
-@pytest.mark.parametrize(("header", "pauses"), [("1", [1, 1, 2]), ("9999", [600] * 3)])
+@pytest.mark.parametrize(("header", "pauses"), [("1", [1, 1, 2]), ("9999", [9999] * 3)])
 def test_the_service_may_ask_for_longer_pauses(spark, log, header, pauses):
     service = scripted_service(log, [429] * 3, retry_after=header)
-    read_pages(frame(spark, [run(1, 2)], RUNS), service).collect()
+    patient = FetchSettings(longest_pause_seconds=9999)
+    read_pages(frame(spark, [run(1, 2)], RUNS), service, patient).collect()
     assert logged(log)[1::2] == pauses
 
 
+def test_a_page_fails_at_once_if_the_service_asks_for_too_long_a_pause(spark, log):
+    service = scripted_service(log, [429], retry_after="601")
+    (page,) = read_pages(frame(spark, [run(1, 2)], RUNS), service).collect()
+    assert (page.attempts, page.outcome, len(logged(log))) == (1, "http_error", 1)
+
+
+def test_a_network_failure_is_told_from_a_timeout_and_names_its_cause(spark, log):
+    service = scripted_service(log, [ConnectionRefusedError(111, "Connection refused"), None])
+    runs = frame(spark, [run(1, 1), run(2, 1)], RUNS)
+    assert rows_of(first_bad_pages(runs, service, FetchSettings(0))[["problem", "message"]]) == [
+        ("network_error", "ConnectionRefusedError: [Errno 111] Connection refused"),
+        ("timeout", None),
+    ]
+
+
+def test_a_connection_is_reused_and_replaced_when_the_service_has_closed_it(monkeypatch):
+    opened = []
+
+    def connect(connection):
+        """In place of a socket: two answers from memory, and then the end of the stream."""
+        opened.append(connection.host)
+        answers = iter([b"HTTP/1.1 200 OK\r\nContent-Length: 2\r\n\r\n{}"] * 2)
+        connection.sock = Mock(makefile=lambda mode: io.BytesIO(next(answers, b"")))
+
+    monkeypatch.setattr(HTTPSConnection, "connect", connect)
+    monkeypatch.setenv("no_proxy", "*")
+    opener = reusing_opener()
+    for connections in (1, 1, 2, 2):
+        with opener.open("https://service.invalid/persons", timeout=1) as answer:
+            assert (answer.read(), len(opened)) == (b"{}", connections)
+
+
 def test_landing_keeps_every_attempt_under_its_own_id(spark, log, tmp_path):
     service, folder = scripted_service(log, [503]), str(tmp_path / "landing")
-    assert land_responses(frame(spark, [run(1, 1001), run(2, 1)], RUNS), service, folder) == 4
+    runs = [run(1_748_736_000_000, 1001), run(2**63 - 1, 1)]
+    assert land_responses(frame(spark, runs, RUNS), service, folder, FetchSettings(200)) == 4
     landed = Table(spark, folder, RESPONSES).read().collect()
     assert len({row.response_id for row in landed}) == 4
     assert sorted(row.http_status for row in landed) == [200, 200, 200, 503]
@@ -116,15 +154,16 @@ def test_only_web_addresses_are_accepted():
         HttpService("file:///etc")
 
 
-def test_recorded_answers_are_followed_attempt_by_attempt(spark):
+@pytest.mark.parametrize("max_broadcast_ids", [100, 0])
+def test_recorded_answers_are_followed_attempt_by_attempt(spark, max_broadcast_ids):
     responses = [
         *(response(1, 1, 1, people=2), response(1, 1, 2, people=9)),
         *(response(1, 2, 1, http_status=503), response(1, 2, 3)),
         *(response(1, 3, 1, http_status=None), response(1, 3, 2, body="<html>")),
         *(response(1, 4, 2), response(1, 5, 1)),
     ]
-    service = RecordedService(frame(spark, responses, RESPONSES))
-    pages = read_pages(frame(spark, [run(1, 3001)], RUNS), service).drop("run_id", "records")
+    service = RecordedService(frame(spark, responses, RESPONSES), max_broadcast_ids)
+    pages = read_pages(frame(spark, [run(1, 3001)], RUNS), service).drop("run_id")
     assert rows_of(pages) == [
         (1, 1000, 1, "ok", 2),
         (2, 1000, 2, "missing", 0),

@@ -1,7 +1,7 @@
 """Fetch runs of people, de-identify them, store each run whole or not at all, and report.
 
-Response bodies are read once and never shuffled or kept: what is set down in between is already
-de-identified. The list of stored runs is committed together with their rows.
+Only the deciding response of each requested page is parsed, once. Bodies are never kept: what is
+set down in between is already de-identified. The list of stored runs is committed with their rows.
 """
 
 import datetime as dt
@@ -18,7 +18,13 @@ from veilframe.reporting.cumulative import refresh_report
 from veilframe.reporting.questions import ReportSettings
 from veilframe.reporting.views import define_views
 from veilframe.schemas import BIGINT, INT, PERSONS, RUNS, STRING, TIMESTAMP, struct_of
-from veilframe.sources.paging import PAGE_KEY, FetchSettings, Service, plan_requests
+from veilframe.sources.paging import (
+    PAGE_KEY,
+    FetchSettings,
+    Service,
+    highest_attempt,
+    plan_requests,
+)
 from veilframe.sources.tables import Table, new_load_name
 from veilframe.workspace import materialized
 
@@ -106,59 +112,42 @@ def failed_runs(outcomes: DataFrame) -> DataFrame:
 
 
 def _store_runs(runs: DataFrame, service: Service, persons: Table, job: JobSettings) -> DataFrame:
-    requests = plan_requests(runs)
-    responses = service.respond(requests, job.fetch)
+    responses = service.answer(plan_requests(runs), job.fetch, highest_attempt)
     load = new_load_name()
     with (
         materialized(screen_responses(responses, job.privacy)) as records,
-        materialized(_decide_pages(requests, records)) as pages,
-        materialized(_discarded_responses(records, pages)) as discarded,
+        materialized(_decide_runs(runs, records)) as outcomes,
     ):
-        # Few responses are discarded as a rule, and Spark then broadcasts them. Otherwise, joining
-        # by response and not by run spreads even a run that holds most of the people.
-        rows = accepted(records).join(discarded, "response_id", "left_anti")
-        stored = persons.append(rows, load, attachments={_OUTCOMES: _decide_runs(runs, pages)})
+        failed = outcomes.where(F.col("outcome") == "failed")
+        discarded = records.where(F.col("record_no") == 0).join(failed, "run_id", "left_semi")
+        # Few pages are discarded as a rule, and Spark then broadcasts them. Otherwise, joining by
+        # page and not by run spreads even a run that holds most of the people.
+        with materialized(discarded.select(PAGE_KEY)) as pages:
+            rows = accepted(records).join(pages, PAGE_KEY, "left_anti")
+            stored = persons.append(rows, load, attachments={_OUTCOMES: outcomes})
     log.info("Appended %d rows to %s", stored, persons.path)
     return persons.read_attachments(_OUTCOMES, RUN_OUTCOMES, load)
 
 
-def _decide_pages(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """Each planned page with the verdict of its highest attempt."""
-    verdict = ["attempt", "response_id", "problem", "message", "record_count"]
-    last_attempts = (
-        records.groupBy(*PAGE_KEY, *verdict)
-        .agg(F.count_if(F.col("reason").isNull()).alias("accepted"))
-        .groupBy(PAGE_KEY)
-        .agg(F.max(F.struct(*verdict, "accepted")).alias("last"))
-    )
-    problem = F.when(F.col("attempt").isNull(), "missing").otherwise(F.col("problem"))
-    pages = requests.join(last_attempts, PAGE_KEY, "left").select(*PAGE_KEY, "last.*")
-    return pages.withColumn("problem", problem)
-
-
-def _decide_runs(runs: DataFrame, pages: DataFrame) -> DataFrame:
+def _decide_runs(runs: DataFrame, records: DataFrame) -> DataFrame:
     failure = F.struct(F.col("page_no").alias("failed_page"), "problem", "message")
-    totals = pages.groupBy("run_id").agg(
-        F.sum("record_count").alias("fetched"),
-        F.sum("accepted").alias("accepted"),
-        F.min(F.when(F.col("problem").isNotNull(), failure)).alias("failure"),
+    bad_pages = records.where(F.col("problem").isNotNull())
+    failures = bad_pages.groupBy("run_id").agg(F.min(failure).alias("failure"))
+    totals = records.groupBy("run_id").agg(
+        F.count("record_no").alias("fetched"), F.count_if(F.isnull("reason")).alias("accepted")
     )
     is_whole = F.col("failure").isNull()
     fetched, kept = (F.zeroifnull(F.when(is_whole, F.col(n))) for n in ("fetched", "accepted"))
-    return runs.join(totals, "run_id", "left").select(
-        "run_id",
-        "scheduled_at",
-        F.when(is_whole, "stored").otherwise("failed").alias("outcome"),
-        fetched.alias("fetched_records"),
-        kept.alias("anonymized_records"),
-        kept.alias("stored_records"),
-        "failure.*",
+    return (
+        runs.join(totals, "run_id", "left")
+        .join(failures, "run_id", "left")
+        .select(
+            "run_id",
+            "scheduled_at",
+            F.when(is_whole, "stored").otherwise("failed").alias("outcome"),
+            fetched.alias("fetched_records"),
+            kept.alias("anonymized_records"),
+            kept.alias("stored_records"),
+            "failure.*",
+        )
     )
-
-
-def _discarded_responses(records: DataFrame, pages: DataFrame) -> DataFrame:
-    """The responses with records that weren't planned, were superseded, or whose run failed."""
-    failed = pages.where(F.col("problem").isNotNull()).select("run_id").distinct()
-    whole = pages.join(failed, "run_id", "left_anti")
-    filled = records.where(F.col("record_no") == 0).select("response_id")
-    return filled.join(whole, "response_id", "left_anti")

@@ -79,6 +79,7 @@ RUNS = struct_of(
     birthday_start=STRING,
 )
 
+# A request without an answer has no status. Unless it timed out, network_error says why.
 RESPONSES = struct_of(
     response_id=BIGINT,
     run_id=BIGINT,
@@ -89,6 +90,7 @@ RESPONSES = struct_of(
     elapsed_ms=INT,
     http_status=INT,
     body=STRING,
+    network_error=STRING,
 )
 
 DIRECTORY = struct_of(

@@ -37,24 +37,27 @@ def open_envelopes(responses: DataFrame, strict: bool = False) -> DataFrame:
     """Add to each response its ``problem`` and ``message``, or its ``records`` and their count.
 
     ``problem`` is null for a good response. With ``strict``, any problem fails the job instead.
+    A row without a ``response_id`` stands for a page that got no response, and is "missing".
     Spark skips the work for whichever of the new columns go unused.
     """
     status = F.col("http_status")
     parsed, body = parse_strict_json(responses, F.when(status < FIRST_ERROR_STATUS, F.col("body")))
     envelope, data = _typed_columns(body, ENVELOPE), body["data"]
     problem = (
-        F.when(status.isNull(), "timeout")
+        F.when(F.isnull("response_id"), "missing")
+        .when(F.isnotnull("network_error"), "network_error")
+        .when(status.isNull(), "timeout")
         .when(status >= FIRST_ERROR_STATUS, "http_error")
         .when(~body.is_object(), "bad_json")
         .when(~envelope["status"].eqNullSafe(STATUS_OK), "api_error")
         .when(data.length().isNull() & data.has_value(), "bad_data")
     )
-    is_good = F.col("problem").isNull()
+    is_good, is_refusal = F.col("problem").isNull(), F.col("problem") == "api_error"
     message = F.coalesce(envelope["message"], F.lit(DEFAULT_ERROR_MESSAGE))
     opened = parsed.withColumn("problem", problem).select(
         *responses.columns,
         "problem",
-        F.when(F.col("problem") == "api_error", message).alias("message"),
+        F.coalesce("network_error", F.when(is_refusal, message)).alias("message"),
         F.coalesce(F.when(is_good, data.length()), F.lit(0)).cast("long").alias("record_count"),
         F.when(is_good, envelope["data"]).alias("records"),
     )

@@ -5,11 +5,11 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from http.client import HTTPException
-from typing import NamedTuple
-from urllib.error import HTTPError
+from http.client import HTTPConnection, HTTPException, HTTPResponse
+from typing import ClassVar, NamedTuple
+from urllib.error import HTTPError, URLError
 from urllib.parse import urlencode, urlsplit
-from urllib.request import OpenerDirector, build_opener
+from urllib.request import HTTPHandler, HTTPSHandler, OpenerDirector, Request, build_opener
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,23 +17,57 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from veilframe.schemas import RESPONSES
-from veilframe.sources.paging import PAGE_KEY, RETRY_STATUSES, FetchSettings, plan_requests
+from veilframe.sources.paging import (
+    PAGE_KEY,
+    RETRY_STATUSES,
+    AttemptRule,
+    FetchSettings,
+    plan_requests,
+)
 from veilframe.sources.tables import Table
 
-# A response's id spells out its run, page and attempt in decimal digits.
-_ATTEMPTS_PER_PAGE = 100
-_PAGES_PER_RUN = 10_000_000
-
-# The service may ask for a longer pause than the backoff's, up to this.
-_LONGEST_PAUSE_SECONDS = 600
-
 
 class _Answer(NamedTuple):
     """What one request brought. Status and body are None if no whole answer arrived."""
 
     status: int | None = None
     body: str | None = None
-    retry_after: int = 0
+    retry_after: float = 0
+    network_error: str | None = None
+
+
+class ReusingHandler(HTTPHandler, HTTPSHandler):
+    """Keeps one connection per host open, where ``urllib`` would make one per request."""
+
+    def __init__(self) -> None:
+        HTTPSHandler.__init__(self)
+        self._connections: dict[tuple[str, str], HTTPConnection] = {}
+
+    def do_open(self, http_class: type, request: Request, **options: object) -> HTTPResponse:
+        if request.host != urlsplit(request.full_url).netloc:
+            # Tunnels through a proxy are left to the standard handler.
+            return HTTPHandler.do_open(self, http_class, request, **options)
+        origin = request.type, request.host
+        if origin not in self._connections:
+            self._connections[origin] = http_class(request.host, timeout=request.timeout, **options)
+        connection = self._connections[origin]
+        was_open = connection.sock is not None
+        try:
+            headers = dict(request.header_items())
+            connection.request(request.get_method(), request.selector, request.data, headers)
+            response = connection.getresponse()
+        except (OSError, HTTPException) as error:
+            connection.close()
+            # The service may have closed an idle connection. That is no failed attempt.
+            if was_open and not isinstance(error, TimeoutError):
+                return self.do_open(http_class, request, **options)
+            raise
+        response.url, response.msg = request.full_url, response.reason
+        return response
+
+
+def reusing_opener() -> OpenerDirector:
+    return build_opener(ReusingHandler)
 
 
 @dataclass(frozen=True)
@@ -49,26 +83,32 @@ class HttpService:
 
     base_url: str
     connections: int = 8
-    opener: Callable[[], OpenerDirector] = build_opener
+    opener: Callable[[], OpenerDirector] = reusing_opener
     sleep: Callable[[float], None] = time.sleep
+    is_live: ClassVar[bool] = True
 
     def __post_init__(self) -> None:
         if urlsplit(self.base_url).scheme not in ("http", "https"):
             raise ValueError("The service's address must start with http:// or https://")
 
+    def answer(self, requests: DataFrame, settings: FetchSettings, rule: AttemptRule) -> DataFrame:
+        """Each page's last attempt, which is the deciding one under any rule."""
+        return self._fetch(requests, settings, kept=slice(-1, None))
+
     def respond(self, requests: DataFrame, settings: FetchSettings) -> DataFrame:
-        if not 0 <= settings.retries < _ATTEMPTS_PER_PAGE - 1:
-            raise ValueError(f"retries must be from 0 to {_ATTEMPTS_PER_PAGE - 2}")
-        page_id = F.col("run_id") * _PAGES_PER_RUN + F.col("page_no")
+        """One row per attempt. Evaluate it only once: the service never answers the same twice."""
+        return self._fetch(requests, settings, kept=slice(None))
+
+    def _fetch(self, requests: DataFrame, settings: FetchSettings, kept: slice) -> DataFrame:
         return (
             requests.select(*PAGE_KEY, "parameters")
             .repartition(self.connections, *PAGE_KEY)
-            .mapInArrow(partial(self._fetch_partition, settings), RESPONSES)
-            .withColumn("response_id", page_id * _ATTEMPTS_PER_PAGE + F.col("attempt"))
+            .mapInArrow(partial(self._fetch_partition, settings, kept), RESPONSES)
+            .withColumn("response_id", F.xxhash64(*PAGE_KEY, "attempt", "fetched_at"))
         )
 
     def _fetch_partition(
-        self, settings: FetchSettings, batches: Iterator[pa.RecordBatch]
+        self, settings: FetchSettings, kept: slice, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         opener = self.opener()
         schema = to_arrow_schema(RESPONSES)
@@ -76,7 +116,7 @@ class HttpService:
             for request in batch.to_pylist():
                 # One page per batch, so that a task never holds more than a few bodies.
                 attempts = list(self._fetch_page(opener, request, settings))
-                yield pa.RecordBatch.from_pylist(attempts, schema)
+                yield pa.RecordBatch.from_pylist(attempts[kept], schema)
 
     def _fetch_page(
         self, opener: OpenerDirector, request: dict, settings: FetchSettings
@@ -95,8 +135,13 @@ class HttpService:
                 "elapsed_ms": round((time.monotonic() - started) * 1000),
                 "http_status": answer.status,
                 "body": answer.body,
+                "network_error": answer.network_error,
             }
-            if attempt > settings.retries or answer.status not in (None, *RETRY_STATUSES):
+            if (
+                attempt > settings.retries
+                or answer.status not in (None, *RETRY_STATUSES)
+                or answer.retry_after > settings.longest_pause_seconds
+            ):
                 return
             self.sleep(max(settings.pause_after(attempt), answer.retry_after))
 
@@ -117,7 +162,10 @@ def _get(opener: OpenerDirector, url: str, timeout: float) -> _Answer:
             response = error_response
         with response:
             asked = response.headers.get("Retry-After", "")
-            pause = min(int(asked), _LONGEST_PAUSE_SECONDS) if asked.isdecimal() else 0
+            pause = float(asked) if asked.isdecimal() else 0
             return _Answer(response.status, response.read().decode(errors="replace"), pause)
-    except (OSError, HTTPException):
-        return _Answer()
+    except (OSError, HTTPException) as error:
+        cause = error.reason if isinstance(error, URLError) else error
+        if isinstance(cause, TimeoutError):
+            return _Answer()
+        return _Answer(network_error=f"{type(cause).__name__}: {cause}")

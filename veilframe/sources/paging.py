@@ -1,12 +1,14 @@
 """Plan each run's pages, have a service answer them, and account for every page."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.sources.envelopes import decode_persons, open_envelopes
+from veilframe.workspace import materialize
 
 # The most people that the service returns at once, and the default earliest birth date.
 PAGE_SIZE = 1000
@@ -20,36 +22,92 @@ PAGE_KEY = ["run_id", "page_no"]
 
 @dataclass(frozen=True)
 class FetchSettings:
-    """How often a request is repeated, how long to pause in between and how long to wait."""
+    """How often a request is repeated, how long to pause in between and how long to wait.
+
+    A page fails at once if the service asks for a pause beyond ``longest_pause_seconds``.
+    """
 
     retries: int = 3
     backoff_factor: float = 0.5
     timeout_seconds: float = 30.0
+    longest_pause_seconds: float = 600.0
+
+    def __post_init__(self) -> None:
+        if self.retries < 0:
+            raise ValueError("retries must not be negative")
 
     def pause_after(self, attempt: int) -> float:
-        """Seconds to wait after a failed attempt; the pause doubles each time."""
-        return self.backoff_factor * 2 ** (attempt - 1)
+        """Seconds to wait after a failed attempt; the pause doubles up to the longest."""
+        return min(self.backoff_factor * 2 ** min(attempt - 1, 64), self.longest_pause_seconds)
+
+
+# Given all attempts without their bodies, names each page's deciding attempt and its response_id.
+AttemptRule = Callable[[DataFrame, FetchSettings], DataFrame]
+
+
+def highest_attempt(attempts: DataFrame, _settings: FetchSettings) -> DataFrame:
+    """Rule: a page's highest attempt decides it. Ties go to the larger response id."""
+    last = F.max(F.struct("attempt", "response_id")).alias("last")
+    return attempts.groupBy(PAGE_KEY).agg(last).select(*PAGE_KEY, "last.*")
+
+
+def end_of_retries(attempts: DataFrame, settings: FetchSettings) -> DataFrame:
+    """Rule: the first attempt that calls for no other decides a page, even if it has no answer."""
+    attempt, status = F.col("attempt"), F.col("http_status")
+    asks_again = (status.isNull() | status.isin(*RETRY_STATUSES)) & (attempt <= settings.retries)
+    allowed = F.sequence(F.lit(1), F.lit(settings.retries + 1))
+    deciding = F.array_min(F.array_except(allowed, F.collect_set(F.when(asks_again, attempt))))
+    answers = F.filter("answers", lambda answer: answer.attempt == attempt)
+    return (
+        attempts.where(attempt.between(1, settings.retries + 1))
+        .groupBy(PAGE_KEY)
+        .agg(
+            deciding.alias("attempt"),
+            F.collect_set(F.struct("attempt", "response_id")).alias("answers"),
+        )
+        .select(*PAGE_KEY, "attempt", F.array_max(answers)["response_id"].alias("response_id"))
+    )
 
 
 class Service(Protocol):
-    """Whatever answers page requests."""
+    """Whatever answers page requests. A live service never gives the same people twice."""
 
-    def respond(self, requests: DataFrame, settings: FetchSettings) -> DataFrame:
-        """One row per attempt, in the responses schema.
+    is_live: ClassVar[bool]
 
-        A live service never gives the same people twice, so callers evaluate the result only once.
-        """
+    def answer(self, requests: DataFrame, settings: FetchSettings, rule: AttemptRule) -> DataFrame:
+        """Each request's deciding response. Where there is none, its ``response_id`` is null."""
 
 
 @dataclass(frozen=True)
 class RecordedService:
-    """Answers from responses that have already landed, without network or waiting."""
+    """Answers from responses that have already landed, without network or waiting.
 
-    responses: DataFrame
+    Pages are decided on the narrow columns, so no other body is ever parsed. The ids of the wanted
+    responses, or else those of the unwanted ones, are broadcast if there are at most
+    ``max_broadcast_ids``. Only if both are more are bodies shuffled.
+    """
 
-    def respond(self, requests: DataFrame, settings: FetchSettings) -> DataFrame:
-        # Callers match answers to requests after unpacking them, so bodies are never shuffled.
-        return self.responses
+    responses: DataFrame
+    max_broadcast_ids: int = 2_000_000
+    is_live: ClassVar[bool] = False
+
+    def answer(self, requests: DataFrame, settings: FetchSettings, rule: AttemptRule) -> DataFrame:
+        decisions = rule(self.responses.drop("body"), settings)
+        pages = materialize(requests.select(PAGE_KEY).join(decisions, PAGE_KEY, "left"))
+        extent = pages.agg(F.count("response_id"), F.min("run_id"), F.max("run_id"))
+        count, first, last = extent.first()
+
+        key = ["response_id", *PAGE_KEY]
+        # The range reaches the scan, which skips the files of earlier runs.
+        landed = self.responses.where(F.col("run_id").between(F.lit(first), F.lit(last)))
+        if count <= self.max_broadcast_ids:
+            chosen = landed.join(F.broadcast(pages), key, "left_semi")
+        else:
+            unwanted = materialize(landed.select(key).join(pages, key, "left_anti"))
+            is_small = unwanted.count() <= self.max_broadcast_ids
+            landed = landed.dropna(subset=key)
+            chosen = landed.join(F.broadcast(unwanted) if is_small else unwanted, key, "left_anti")
+        return chosen.unionByName(pages.where("response_id IS NULL"), allowMissingColumns=True)
 
 
 def page_count(total_persons: Column) -> Column:
@@ -85,42 +143,18 @@ def plan_requests(runs: DataFrame) -> DataFrame:
 def read_pages(
     runs: DataFrame, service: Service, settings: FetchSettings = FetchSettings()
 ) -> DataFrame:
-    """One row per planned page: how many ``attempts`` it took, its ``outcome`` and its ``records``.
+    """One row per planned page: its ``attempts``, its ``outcome`` and its ``record_count``.
 
     A failed page stops no other, and short pages aren't topped up.
     """
     requests = plan_requests(runs)
-    responses = service.respond(requests, settings)
-    answers = open_envelopes(responses.where(F.col("attempt").between(1, settings.retries + 1)))
-
-    status = F.col("http_status")
-    asks_again = (status.isNull() | status.isin(*RETRY_STATUSES)) & (
-        F.col("attempt") <= settings.retries
-    )
-    retried = F.collect_set(F.when(asks_again, F.col("attempt"))).over(Window.partitionBy(PAGE_KEY))
-    allowed = F.lit(list(range(1, settings.retries + 2)))
-    answered = F.col("attempt") == F.col("attempts")
-    deciding_first = Window.partitionBy(PAGE_KEY).orderBy(answered.desc(), F.desc("response_id"))
-    last_answers = (
-        answers.withColumn("attempts", F.array_min(F.array_except(allowed, retried)))
-        .withColumn("_place", F.row_number().over(deciding_first))
-        .where(F.col("_place") == 1)
-    )
-
-    problem = F.col("problem")
-    outcome = (
-        F.when(~answered.eqNullSafe(True), "missing")
-        .when(problem.isNull(), "ok")
-        .when(problem.isin("timeout", "http_error"), problem)
-        .otherwise("bad_body")
-    )
-    return requests.join(last_answers, PAGE_KEY, "left").select(
+    pages = open_envelopes(service.answer(requests, settings, end_of_retries))
+    return requests.join(pages, PAGE_KEY).select(
         *PAGE_KEY,
         "quantity",
-        F.coalesce("attempts", F.lit(1)).alias("attempts"),
-        outcome.alias("outcome"),
-        F.when(answered, F.col("record_count")).otherwise(0).alias("record_count"),
-        F.when(answered, F.col("records")).alias("records"),
+        F.coalesce("attempt", F.lit(1)).alias("attempts"),
+        _outcome().alias("outcome"),
+        "record_count",
     )
 
 
@@ -134,8 +168,16 @@ def fetch_persons(
 
     A page that is still bad after its retries fails the read, unless such pages are to be skipped.
     """
-    pages = read_pages(runs, service, settings)
+    answers = service.answer(plan_requests(runs), settings, end_of_retries)
+    # Otherwise the retries of a task that meets a failed page would fetch all its pages again.
+    pages = open_envelopes(materialize(answers) if service.is_live else answers)
     if not skip_failed_pages:
-        failure = F.format_string("Run %d, page %d failed: %s", *PAGE_KEY, "outcome")
-        pages = pages.where(F.assert_true(F.col("outcome") == "ok", failure).isNull())
+        page = F.format_string("Run %d, page %d failed", *PAGE_KEY)
+        failure = F.concat_ws(": ", page, _outcome(), "message")
+        pages = pages.where(F.assert_true(F.isnull("problem"), failure).isNull())
     return decode_persons(pages, carry=PAGE_KEY)
+
+
+def _outcome() -> Column:
+    is_bad_body = F.col("problem").isin("bad_json", "api_error", "bad_data")
+    return F.when(is_bad_body, "bad_body").otherwise(F.coalesce("problem", F.lit("ok")))
