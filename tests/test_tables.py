@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -112,6 +113,33 @@ def test_keyed_table_upserts_and_replaces(spark, keyed):
     assert rows_of(keyed.read()) == [("c", 3)]
 
 
+def test_without_history_a_keyed_table_clears_away_its_own_old_folders(spark, keyed):
+    keyed.upsert(frame(spark, [("old", 1), ("done", 0)], COUNTS), "earlier-run")
+    running = replace(keyed, keep_history=False, expired="n = 0")
+    for number in range(1, 11):
+        running.upsert(frame(spark, [("new", number)], COUNTS), f"batch-{number}")
+        folders = files.list_names(spark, keyed.path)
+        assert folders[0].endswith("earlier-run") and len(folders) <= 2 * keyed.max_versions
+    assert rows_of(running.read()) == [("new", 10), ("old", 1)]
+
+
+def test_an_export_is_replaced_on_request_unless_it_holds_other_files(spark, tmp_path):
+    folder = tmp_path / "export"
+    export_parquet(spark.range(0, 50, 1, 5).toDF("n"), str(folder))
+    assert export_parquet(spark.range(2).toDF("n"), str(folder), replace=True) == 2
+    with pytest.raises(Exception, match="lost"):
+        export_parquet(failing_rows(spark), str(folder), replace=True)
+    assert rows_of(spark.read.parquet(*map(str, folder.rglob("*.parquet")))) == [(0,), (1,)]
+    (earlier,) = Path(files.superseded_folder(str(folder))).iterdir()
+    assert len(list(earlier.glob("*.parquet"))) == 5
+
+    (folder / "theirs.parquet").write_text("keep me")
+    for target in (folder, tmp_path):
+        with pytest.raises(FileExistsError, match="no export wrote"):
+            export_parquet(spark.range(1), str(target), replace=True)
+    assert (folder / "theirs.parquet").read_text() == "keep me"
+
+
 def test_export_and_import_round_trip(spark, tmp_path):
     people = [stored_person(), stored_person(), stored_person(city="", email=None, gender="é\n")]
     rows, folder = frame(spark, people, PERSONS), str(tmp_path / "missing" / "parents" / "export")
@@ -172,6 +200,13 @@ def test_intermediate_tables_live_in_the_shared_folder_and_go_away(spark):
     assert not files.exists(spark, path)
 
 
+def test_a_generation_is_removed_once_the_next_exists(spark):
+    generations = workspace.Generations()
+    first = generations.advance(spark.range(3))
+    second = generations.advance(first.where("id > 0"))
+    assert second.count() == 2 and not files.exists(spark, first.inputFiles()[0])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,5 +1,7 @@
 """A headline report for every country, published as one JSON document each."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +52,8 @@ def publish_country_reports(reports: DataFrame, folder: str) -> str:
     """Write a new edition, which takes the place of all earlier ones at once. Returns its path.
 
     Each document lies in a subfolder named by a readable form of the country and a hash of its
-    exact name, so no character, length or difference in case can make two of them collide.
+    exact name, so no character, length or difference in case can make two of them collide. Earlier
+    editions move to ``files.superseded_folder``, so that any reader finds one document per country.
     """
     spark = reports.sparkSession
     readable = F.substring(F.regexp_replace("country", "[^A-Za-z0-9]+", "_"), 1, 40)
@@ -62,6 +65,8 @@ def publish_country_reports(reports: DataFrame, folder: str) -> str:
         # The rows are few, but each costs a file, so they are spread over all cores.
         spread = named.repartition(spark.sparkContext.defaultParallelism, "document")
         spread.write.partitionBy("document").json(draft, ignoreNullFields=False)
+    for earlier in editions:
+        files.supersede(spark, f"{folder}/{earlier}", folder)
     return edition
 
 
@@ -75,7 +80,7 @@ def read_country_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _editions(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in files.list_names(spark, folder) if name.startswith("edition-")]
+    return [name for name in files.list_names(spark, folder) if re.fullmatch(r"edition-\d+", name)]
 
 
 def _commonest(dimension: str) -> Column:

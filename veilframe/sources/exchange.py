@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,9 @@ from veilframe.workspace import write_counted
 
 log = logging.getLogger(__name__)
 
+# Lists the files of an export. Parquet readers skip names that start with an underscore.
+_MANIFEST = "_exported_files"
+
 
 @dataclass(frozen=True)
 class SchemaDifferences:
@@ -47,21 +50,28 @@ def compare_schemas(found: StructType, declared: StructType) -> SchemaDifference
     )
 
 
-def export_parquet(rows: DataFrame, folder: str) -> int:
+def export_parquet(rows: DataFrame, folder: str, replace: bool = False) -> int:
     """Write rows to a Parquet folder, which appears only once it is whole. Returns their number.
 
-    Repeating an export is harmless: a folder that already holds exactly these rows is left alone.
-    A folder that holds anything else raises ``FileExistsError``; it is never emptied.
+    With ``replace``, the new export takes an earlier one's place, and that one is kept in
+    ``files.superseded_folder``. Without it, a folder that already holds exactly these rows is left
+    alone. Anything else raises ``FileExistsError``, as do files that no export wrote.
     """
     spark = rows.sparkSession
-    if not files.exists(spark, folder):
+    is_taken = files.exists(spark, folder)
+    if not is_taken or replace and _is_export(spark, folder):
         with files.staged_folder(spark, folder) as draft:
-            return write_counted(rows, draft)
-    if files.any_match(spark, f"{folder}/*.parquet"):
+            count = write_counted(rows, draft)
+            files.write_text(spark, f"{draft}/{_MANIFEST}", "\n".join(files.list_names(spark, draft)))
+            if is_taken:
+                log.info("The earlier export is kept in %s", files.supersede(spark, folder, folder))
+        return count
+    if not replace and files.any_match(spark, f"{folder}/*.parquet"):
         earlier = spark.read.parquet(folder)
         if earlier.dtypes == rows.dtypes and (found := _fingerprint(earlier)) == _fingerprint(rows):
             return found.row_count
-    raise FileExistsError(f"{folder} exists and isn't an export of these rows")
+    reason = "holds files that no export wrote" if replace else "isn't an export of these rows"
+    raise FileExistsError(f"{folder} exists and {reason}")
 
 
 def read_export(table: Table, path: str) -> tuple[DataFrame, SchemaDifferences]:
@@ -83,6 +93,13 @@ def import_parquet(table: Table, path: str) -> ImportCounts:
     return counts
 
 
+def _is_export(spark: SparkSession, folder: str) -> bool:
+    manifest = f"{folder}/{_MANIFEST}"
+    if not files.exists(spark, manifest):
+        return False
+    return set(files.list_names(spark, folder)) <= set(files.read_text(spark, manifest).split("\n"))
+
+
 def _fingerprint(rows: DataFrame) -> Row:
     """The number of rows and a checksum of their content that ignores their order."""
     row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)")

@@ -45,6 +45,30 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     _rename(spark, source, target, "NONE")
 
 
+def superseded_folder(owner: str) -> str:
+    """Where the earlier content of a table, export or report folder is kept: hidden, beside it."""
+    return posixpath.join(_parent(owner), f"_superseded-{posixpath.basename(owner.rstrip('/'))}")
+
+
+def supersede(spark: SparkSession, path: str, owner: str) -> str:
+    """Move ``owner`` or a part of it out of its readers' sight. Returns where it is kept."""
+    folder = superseded_folder(qualified(spark, owner))
+    make_folder(spark, folder)
+    kept = unused_path(folder, posixpath.basename(path.rstrip("/")))
+    move(spark, path, kept)
+    return kept
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Give a small file new content in one step, so that readers never see half of it."""
     file_system, location = _locate(spark, path)
@@ -74,16 +98,26 @@ def temporary_path(spark: SparkSession, parent: str, prefix: str = "_draft") ->
     try:
         yield path
     finally:
-        file_system, location = _locate(spark, path)
-        file_system.delete(location, True)
+        remove_own(spark, path)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Only for one that the caller has made itself, in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def remove_own_at_exit(spark: SparkSession, path: str) -> None:
+    """Like ``remove_own``, but when the application ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
 
 
 def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a new folder in ``parent`` that is removed when the application ends."""
     folder = unused_path(parent, prefix)
     make_folder(spark, folder)
-    file_system, location = _locate(spark, folder)
-    file_system.deleteOnExit(location)
+    remove_own_at_exit(spark, folder)
     return folder
 
 

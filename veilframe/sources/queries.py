@@ -1,6 +1,7 @@
 """Named queries that read pages and responses, and exchange tables as Parquet."""
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,14 @@ from veilframe.sources.envelopes import (
 from veilframe.sources.exchange import export_parquet, import_parquet
 from veilframe.sources.paging import fetch_persons, read_pages
 from veilframe.sources.tables import Table
-from veilframe.workspace import output_folder
+from veilframe.workspace import materialize, output_folder
+
+log = logging.getLogger(__name__)
 
 
 def paged_source_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each planned page when it is asked of the recorded service, with retries."""
-    return read_pages(*recorded_runs(spark, data_dir)).drop("records")
+    return read_pages(*recorded_runs(spark, data_dir))
 
 
 def source_paged_rest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,15 +47,15 @@ def source_filters(
     return people.select("record_id", "gender", born, "address.country")
 
 
-def envelope_decode(
-    spark: SparkSession, data_dir: str, counts: Observation | None = None
-) -> DataFrame:
+def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of every good response as a flat, typed person record.
 
-    The same pass counts the responses that aren't good; pass ``counts`` to read the result.
+    The pass that decodes them also counts the responses that aren't good, and logs that count.
     """
-    envelopes = open_envelopes(read_table(spark, data_dir, "api_responses"))
-    return decode_persons(count_problems(envelopes, counts or Observation()), carry=["response_id"])
+    envelopes, counts = open_envelopes(read_table(spark, data_dir, "api_responses")), Observation()
+    people = materialize(decode_persons(count_problems(envelopes, counts), carry=["response_id"]))
+    log.info("%(bad_responses)d of %(responses)d responses aren't good", counts.get)
+    return people
 
 
 def envelope_errors(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -87,6 +90,16 @@ def parquet_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def export_after_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the persons, append other sites' rows, replace the export, and return its rows."""
+    folder = output_folder(spark, "export")
+    persons, shared = working_copy(spark, data_dir, folder), f"{folder}/shared/persons"
+    export_parquet(persons.read(), shared)
+    import_parquet(persons, table_path(data_dir, "incoming_persons"))
+    export_parquet(persons.read(), shared, replace=True)
+    return spark.read.parquet(shared)
+
+
 def parquet_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append other sites' export to the persons table by column name, and return the table."""
     persons = working_copy(spark, data_dir, output_folder(spark, "import"))

@@ -1,14 +1,14 @@
 """Parquet tables that change by whole, named loads.
 
 Each load is written under a hidden name and then renamed into the table's folder. So readers see
-all of a load or none of it, repeating a load changes nothing, and no stored file is ever removed.
+all of a load or none of it, repeating a load changes nothing, and no earlier run's file is removed.
 This needs one writer at a time and a file system with atomic renames, as Spark's streams do.
 """
 
 import re
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -70,6 +70,31 @@ class Table:
             self.spark.catalog.refreshTable(name)
         return stored
 
+    def rewrite(self, load: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Let changed rows take a load's place. Its old files are kept outside the table.
+
+        The new rows are whole before the old ones move. If the exchange is interrupted after that,
+        ``finish_rewrites`` completes it.
+        """
+        stored = self.spark.read.parquet(self._folder(load))
+        with files.staged_folder(self.spark, f"{self.path}/_rewritten/{load}") as draft:
+            change(stored).to(stored.schema).write.parquet(draft)
+        self.finish_rewrites()
+
+    def finish_rewrites(self) -> None:
+        for load in files.list_names(self.spark, f"{self.path}/_rewritten"):
+            old, new = self._folder(load), f"{self.path}/_rewritten/{load}"
+            if files.exists(self.spark, f"{old}/_attached"):
+                files.move(self.spark, f"{old}/_attached", f"{new}/_attached")
+            if self.has_load(load):
+                files.supersede(self.spark, old, self.path)
+            files.move(self.spark, new, old)
+
+    def load_of_row(self) -> Column:
+        """For the rows of ``read``, the name of the load that holds each."""
+        depth = files.qualified(self.spark, self.path).count("/") + 1
+        return F.url_decode(F.split("_metadata.file_path", "/")[depth]).alias("load")
+
     def read(self) -> DataFrame:
         """The rows of all loads so far; none if the table is absent."""
         found = [self.path] if files.exists(self.spark, self.path) else []
@@ -127,6 +152,10 @@ class KeyedTable:
 
     A load writes only the rows it changes and reading picks each key's newest row. Once that takes
     ``max_versions`` folders, they are compacted into a new one, so reading never gets slower.
+    Compaction leaves out the rows for which the SQL condition ``expired`` holds.
+
+    Without ``keep_history``, this object removes the folders that it wrote itself once they are two
+    compactions old. The table then forgets those loads, which suits a stream's running state.
     """
 
     spark: SparkSession
@@ -134,6 +163,9 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     max_versions: int = 16
+    expired: str = "false"
+    keep_history: bool = True
+    _written: set[_Version] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def loads(self) -> list[str]:
         """The names of the loads applied so far, in order."""
@@ -142,9 +174,9 @@ class KeyedTable:
     def has_load(self, load: str) -> bool:
         return load in self.loads()
 
-    def read(self) -> DataFrame:
-        """Each key's current row."""
-        return self._current_rows(self._live_versions())
+    def read(self, of: DataFrame | None = None) -> DataFrame:
+        """Each key's current row, or only those of the keys in ``of``."""
+        return self._current_rows(self._live_versions(), of)
 
     def replace(self, rows: DataFrame, load: str) -> None:
         """Make ``rows`` the whole table."""
@@ -156,7 +188,7 @@ class KeyedTable:
         if not self.has_load(load):
             self._write(rows, "changes", load)
         if len(self._live_versions()) >= self.max_versions:
-            self._write(self.read(), "compaction", load)
+            self._write(self.read().where(f"({self.expired}) IS NOT TRUE"), "compaction", load)
 
     def merge(self, rows: DataFrame, load: str, combine: Sequence[Column]) -> None:
         """Upsert the result of aggregating each row together with the current row of its key.
@@ -174,9 +206,20 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, load: str) -> None:
         number = max((int(version.number) for version in self._versions()), default=0) + 1
-        folder = self._folder(_Version(f"{number:010d}", kind, _checked(load)))
-        with files.staged_folder(self.spark, folder) as draft:
+        version = _Version(f"{number:010d}", kind, _checked(load))
+        with files.staged_folder(self.spark, self._folder(version)) as draft:
             rows.to(self.schema).withColumn("_version", F.lit(number)).write.parquet(draft)
+        if not self.keep_history:
+            self._written.add(version)
+            self._remove_outdated()
+
+    def _remove_outdated(self) -> None:
+        """The generation before the current one stays, for readers that are still at it."""
+        wholes = [version for version in self._versions() if version.kind != "changes"]
+        for version in sorted(self._written):
+            if len(wholes) > 1 and version < wholes[-2]:
+                files.remove_own(self.spark, self._folder(version))
+                self._written.remove(version)
 
     def _folder(self, version: _Version) -> str:
         return f"{self.path}/{'-'.join(version)}"

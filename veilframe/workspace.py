@@ -20,7 +20,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="veilframe-"))
+    spark.sparkContext.setCheckpointDir(folder := tempfile.mkdtemp(prefix="veilframe-"))
+    files.remove_own_at_exit(spark, folder)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -42,10 +43,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     Later steps read only the columns they need, and Spark plans joins from the table's real size.
     The table is removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = files.session_folder(spark, shared_folder(spark), "intermediate")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Generations().advance(rows)
+
+
+class Generations:
+    """The state of a loop. Each generation is materialized, and then the one before is removed."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        spark, outdated = rows.sparkSession, self._folder
+        self._folder = files.session_folder(spark, shared_folder(spark), "intermediate")
+        rows.write.mode("append").parquet(self._folder)
+        if outdated:
+            files.remove_own(spark, outdated)
+        return spark.read.schema(rows.schema).parquet(self._folder)
 
 
 @contextmanager
