@@ -9,7 +9,7 @@ from tests.samples import frame, stored_person
 from tests.support import rows_of
 from veilframe.dataset import read_table
 from veilframe.reporting import per_country, questions, views
-from veilframe.reporting.cumulative import cumulative_tally
+from veilframe.reporting.cumulative import CumulativeReport
 from veilframe.reporting.questions import ReportSettings
 from veilframe.reporting.report import build_report, load_report, save_report, tally
 from veilframe.schemas import PERSONS
@@ -114,6 +114,18 @@ def test_sql_parameters_are_only_ever_values_and_errors_are_raised(spark, person
     assert spark.catalog.currentDatabase() == "default"
 
 
+def cumulative_tally(persons, settings):
+    return CumulativeReport(persons, settings).tally()
+
+
+def test_a_refresh_writes_only_the_counts_that_change(spark, persons):
+    cumulative_tally(persons, DEFAULTS)
+    persons.append(people(spark, ("Germany", "new.test", "[30-40]")))
+    newest = max(Path(name).parent for name in cumulative_tally(persons, DEFAULTS).inputFiles())
+    written = spark.read.parquet(str(newest)).select("label")
+    assert rows_of(written) == [("Germany",), ("[30-40]",), ("false",), ("new.test",)]
+
+
 def test_the_cumulative_tally_reads_only_new_loads(persons, few):
     cumulative_tally(persons, DEFAULTS)
     for counted in Path(persons.path).glob("load-*/*.parquet"):
@@ -144,3 +156,4 @@ def test_every_country_gets_its_own_document_and_a_new_edition_replaces_them(spa
     assert rows_of(per_country.read_country_reports(spark, str(tmp_path))) == [
         ("Germany", 3, 1, 33.33, 1, ["b.test", "gmail.com"], "Tarnby", "[100-110]")
     ]
+    assert len(list(tmp_path.rglob("*.json"))) == 1

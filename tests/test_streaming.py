@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import re
 import uuid
 from contextlib import contextmanager
 from dataclasses import replace
@@ -28,7 +29,7 @@ def out(tmp_path):
 
 @pytest.fixture
 def progress(out):
-    return Progress(str(out / "progress"))
+    return Progress(str(out / "progress"), state_partitions=3)
 
 
 @pytest.fixture
@@ -170,7 +171,7 @@ def test_the_running_report_counts_a_replayed_batch_once(land, out, progress):
         return json.loads(path.read_text())["germany_gmail_percentage"]
 
     assert process(raw_record(1), raw_record(2, address=None)) == 100.0
-    with crash_after(KeyedTable, "replace"):
+    with crash_after(KeyedTable, "upsert"):
         process(raw_record(3, email="oswina@b.test"))
     assert process() == 50.0
     assert not any(raw in stored_text(out) for raw in ("oswina", "1990-03-15"))
@@ -192,7 +193,27 @@ def test_a_run_is_announced_once_whichever_side_comes_first(land, stored, out, p
         return stored("n", "run_id", "pages")
 
     assert process([run(1, 2001)], [response(1, 1), response(1, 4), response(2)]) == []
-    with crash_after(KeyedTable, "replace"):
+    with crash_after(KeyedTable, "upsert"):
         process([run(2, 5)], [response(1, 1, 2), response(1, 2), response(1, 3, http_status=500)])
     assert process([], [response(2, 1, 2)]) == [(2, 1)]
     assert process([], [response(1, 3, 2)]) == [(1, 3), (2, 1)]
+
+
+def test_a_clock_that_is_set_back_announces_no_run_twice_or_early(land, stored, out, progress):
+    def process(runs, responses):
+        streams = land(runs, RUNS), land(responses, RESPONSES)
+        completion.announce_completed_runs(*streams, str(out / "n"), progress).awaitTermination()
+        return stored("n", "run_id")
+
+    with crash_after(Table, "append"):
+        process([run(1, 1), run(2, 2000)], [response(1), response(2)])
+    # The first batch is replayed with the time of a clock that was a day ahead.
+    offsets = Path(progress.path, "offsets", "0")
+    ahead = re.sub(r'(?<="batchTimestampMs":)\d+', lambda ms: str(int(ms[0]) + 86_400_000), offsets.read_text())
+    offsets.write_text(ahead)
+    offsets.with_name(".0.crc").unlink()
+    assert process([], []) == [(1,)]
+    assert process([], [response(1, 1, 2), response(2, 1, 2)]) == [(1,)]
+    assert process([], [response(2, 2)]) == [(1,), (2,)]
+    partitions = Path(progress.path, "state", "0").glob("[0-9]*")
+    assert len(list(partitions)) == progress.state_partitions

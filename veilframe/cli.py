@@ -61,7 +61,7 @@ def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """De-identify landed responses as a stream and keep the report current."""
     responses = read_landed(spark, options.landing, RESPONSES, options.max_batch_bytes)
-    progress = Progress(options.progress, options.every)
+    progress = Progress(options.progress, options.every, options.state_partitions)
     ingest_responses(responses, _job(options), options.set_aside, progress).awaitTermination()
 
 
@@ -77,8 +77,9 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Export a table to a new Parquet folder."""
-    print(f"Exported {export_parquet(_existing(spark, options.table).read(), options.target)} rows")
+    """Export a table to a Parquet folder."""
+    rows = _existing(spark, options.table).read()
+    print(f"Exported {export_parquet(rows, options.target, options.replace)} rows")
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,7 +102,7 @@ def _request(
     return (
         single_run(spark, options.run_id, options.persons, options.gender, options.birthday_start),
         HttpService(options.service, options.connections),
-        FetchSettings(options.retries, options.backoff_factor, options.timeout),
+        FetchSettings(options.retries, options.backoff_factor, options.timeout, options.max_pause),
     )
 
 
@@ -148,7 +149,10 @@ def _parser() -> argparse.ArgumentParser:
     add(_fetch, _service_options, _landing_option)
     add(_ingest, _landing_option, _table_option, _report_options, _privacy_options, _stream_options)
     add(_report, _table_option, _report_options)
-    add(_export, _table_option).add_argument("target", help="the new folder")
+
+    exporting = add(_export, _table_option)
+    exporting.add_argument("target", help="the export's folder")
+    exporting.add_argument("--replace", action="store_true", help="take an earlier export's place")
 
     importing = add(_import, _table_option)
     importing.add_argument("source", help="a Parquet file or folder")
@@ -185,6 +189,8 @@ def _service_options(option: Callable) -> None:
     option("--retries", type=int, default=FetchSettings.retries, help="further attempts per page")
     option("--backoff-factor", type=float, default=FetchSettings.backoff_factor, help="first pause")
     option("--timeout", type=float, default=FetchSettings.timeout_seconds, help="in seconds")
+    longest = FetchSettings.longest_pause_seconds
+    option("--max-pause", type=float, default=longest, help="fail a page rather than wait longer")
 
 
 def _report_options(option: Callable) -> None:
@@ -203,6 +209,7 @@ def _stream_options(option: Callable) -> None:
     option("--set-aside", required=True, help="folder that lists the bad responses")
     option("--every", help='keep running at an interval such as "30 minutes"')
     option("--max-batch-bytes", type=int, help="cut a backlog into batches of this size")
+    option("--state-partitions", type=int, default=Progress.state_partitions, help="fixed for good")
 
 
 def _result_options(option: Callable) -> None:

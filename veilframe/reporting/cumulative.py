@@ -1,48 +1,61 @@
 """The report over a table that keeps growing, at the cost of its new loads alone.
 
-Each refresh leaves its tally in a hidden folder of the table, named after the loads that it covers.
-These folders are only a cache: without a fitting one, the whole table is counted again.
+The tally lies in a hidden folder of the table, and a refresh rewrites only the counts that change.
+It is only a cache: if it doesn't fit the table's loads, the whole table is counted again.
 """
 
 import hashlib
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from veilframe.reporting import report
 from veilframe.reporting.questions import ReportSettings
-from veilframe.reporting.report import TALLY, add_tallies, report_from_tally, save_report, tally
-from veilframe.sources import files
-from veilframe.sources.tables import Table
+from veilframe.sources.tables import KeyedTable, Table
+
+TALLY_FOLDER = "_tallies"
+
+
+class CumulativeReport:
+    """A job that refreshes often keeps one of these, which clears away its outdated tallies."""
+
+    def __init__(self, persons: Table, settings: ReportSettings) -> None:
+        self._persons, self._settings = persons, settings
+        counted_for = _digest([settings.provider, settings.senior_age, settings.senior_bands])
+        folder = f"{persons.path}/{TALLY_FOLDER}/{counted_for}"
+        self._saved = KeyedTable(
+            persons.spark, folder, report.TALLY, report.TALLY_KEY, keep_history=False
+        )
+
+    def write(self, path: str) -> None:
+        """Write the report over all of the table's loads."""
+        report.save_report(report.report_from_tally(self.tally(), self._settings), path)
+
+    def tally(self) -> DataFrame:
+        """The tally of all loads, from the saved tally and the loads that came after it."""
+        loads = self._persons.loads()
+        counted = self._counted(loads)
+        if not counted or counted < len(loads):
+            counts = report.tally(self._persons.read_loads(loads[counted:]), self._settings)
+            version = f"{len(loads)}-{_digest(loads)}-{uuid.uuid4().hex[:8]}"
+            if counted:
+                self._saved.merge(counts, version, report.tally_sums())
+            else:
+                self._saved.replace(counts, version)
+        return self._saved.read()
+
+    def _counted(self, loads: Sequence[str]) -> int:
+        """How many of the first loads the saved tally covers; 0 if it is about other loads."""
+        if not (versions := self._saved.loads()):
+            return 0
+        count, digest, _ = versions[-1].split("-")
+        return int(count) if digest == _digest(loads[: int(count)]) else 0
 
 
 def refresh_report(persons: Table, path: str, settings: ReportSettings) -> None:
     """Write the report over all of a table's loads."""
-    save_report(report_from_tally(cumulative_tally(persons, settings), settings), path)
-
-
-def cumulative_tally(persons: Table, settings: ReportSettings) -> DataFrame:
-    """The tally of all loads, from the fullest saved tally and the loads that came after it."""
-    spark = persons.spark
-    counted_for = _digest([settings.provider, settings.senior_age, settings.senior_bands])
-    folder = f"{persons.path}/_tallies/{counted_for}"
-    loads = persons.loads()
-
-    def saved(count: int) -> DataFrame:
-        return spark.read.schema(TALLY).parquet(f"{folder}/{_coverage(loads[:count])}")
-
-    sizes = {name: int(name.split("-")[0]) for name in files.list_names(spark, folder)}
-    fitting = [size for name, size in sizes.items() if name == _coverage(loads[:size])]
-    if len(loads) not in fitting:
-        counts = tally(persons.read_loads(loads[max(fitting, default=0) :]), settings)
-        if fitting:
-            counts = add_tallies(counts, saved(max(fitting)))
-        with files.staged_folder(spark, f"{folder}/{_coverage(loads)}") as draft:
-            counts.write.parquet(draft)
-    return saved(len(loads))
-
-
-def _coverage(loads: Sequence[str]) -> str:
-    return f"{len(loads)}-{_digest(loads)}"
+    CumulativeReport(persons, settings).write(path)
 
 
 def _digest(values: Sequence[object]) -> str:

@@ -66,13 +66,9 @@ def tally(
     )
 
 
-def add_tallies(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The tally of two sets of persons taken together."""
-    return (
-        first.unionByName(second)
-        .groupBy(*TALLY_KEY)
-        .agg(*(F.sum(name).alias(name) for name in ("user_count", "provider_users")))
-    )
+def tally_sums() -> list[Column]:
+    """The aggregates that turn the rows of several tallies into one."""
+    return [F.sum(name).alias(name) for name in ("user_count", "provider_users")]
 
 
 def build_report(persons: DataFrame, settings: ReportSettings = ReportSettings()) -> DataFrame:

@@ -1,6 +1,6 @@
 """Announce each run once all of its planned pages have a good response."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -14,7 +14,8 @@ from veilframe.workspace import materialized
 
 NOTICES = struct_of(run_id=BIGINT, scheduled_at=TIMESTAMP, pages=INT)
 
-_UNFINISHED_RUNS = StructType([*NOTICES, *struct_of(answered=BIGINT)])
+_ANSWERED_PAGES = StructType([*NOTICES, *struct_of(answered=BIGINT)])
+_IS_COMPLETE = "answered = pages"
 
 
 def announce_completed_runs(
@@ -23,41 +24,51 @@ def announce_completed_runs(
     """Append one notice per completed run. Either stream may be ahead by any margin."""
     spark = runs.sparkSession
     notices = Table(spark, notices_path, NOTICES)
-    unfinished = KeyedTable(spark, f"{progress.path}/unfinished", _UNFINISHED_RUNS, ["run_id"])
+    counts = KeyedTable(
+        spark,
+        f"{progress.path}/unfinished",
+        _ANSWERED_PAGES,
+        ["run_id"],
+        expired=_IS_COMPLETE,
+        keep_history=False,
+    )
+
+    def per_run(pages: DataFrame) -> DataFrame:
+        return pages.groupBy(NOTICES.names).agg(F.sum("answered").alias("answered"))
 
     def handle(pages: DataFrame, load: str) -> None:
-        counted = (
-            pages.select(*NOTICES.names, F.lit(1).alias("answered"))
-            .unionByName(unfinished.read())
-            .groupBy(NOTICES.names)
-            .agg(F.sum("answered").alias("answered"))
-        )
-        is_complete = F.col("answered") == F.col("pages")
-        with materialized(counted) as standing:
-            # Unfinished runs go last, so that a batch replayed in between finds them as they were.
-            notices.append(standing.where(is_complete), load)
-            unfinished.replace(standing.where(~is_complete), load)
+        with materialized(per_run(pages.withColumn("answered", F.lit(1)))) as arrivals:
+            standing = per_run(arrivals.unionByName(counts.read(of=arrivals)))
+            # The counts go last, so that a batch replayed in between finds them as they were.
+            notices.append(standing.where(_IS_COMPLETE), load)
+            counts.upsert(standing, load)
 
-    return start_job(_answered_pages(runs, responses), handle, progress, [notices, unfinished])
+    return start_job(_answered_pages(runs, responses), handle, progress, [notices, counts])
 
 
 def _answered_pages(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Each planned page once, in the batch in which both its run and a good response are known.
 
     The streams meet in one aggregation by page. Unlike a join, it keeps one state entry per page,
-    merges repeated answers before the shuffle, and spreads a huge run over all tasks.
+    merges repeated answers before the shuffle, and spreads a huge run over all tasks. A batch's
+    timestamp serves only as its name, so a clock that was set back does no harm.
     """
     batch_time = F.current_timestamp()
     plans = plan_pages(runs).select(*NOTICES.names, "page_no", batch_time.alias("planned"))
     good = open_envelopes(responses).where(F.col("problem").isNull())
     answers = good.select(*PAGE_KEY, batch_time.alias("answered"))
-    pages = (
+
+    def is_new(side: str) -> Column:
+        """Whether this side of the page has arrived in this batch and in no other."""
+        return (F.min(side) == batch_time) & (F.max(side) == batch_time)
+
+    has_both = F.min("planned").isNotNull() & F.min("answered").isNotNull()
+    return (
         plans.unionByName(answers, allowMissingColumns=True)
         .groupBy(PAGE_KEY)
         .agg(
-            *(F.min(name).alias(name) for name in ("scheduled_at", "pages", "planned", "answered")),
-            F.max(F.greatest("planned", "answered")).alias("this_batch"),
+            *(F.min(name).alias(name) for name in ("scheduled_at", "pages")),
+            (has_both & (is_new("planned") | is_new("answered"))).alias("is_due"),
         )
+        .where("is_due")
     )
-    has_both = F.col("planned").isNotNull() & F.col("answered").isNotNull()
-    return pages.where(has_both & (F.greatest("planned", "answered") == F.col("this_batch")))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from veilframe.anonymize.policy import PrivacySettings, generalized_records, person_policy
 from veilframe.anonymize.screening import accepted, rejected, screen_json_text, screen_responses
 from veilframe.plans.runs import JobSettings
-from veilframe.reporting.cumulative import refresh_report
+from veilframe.reporting.cumulative import CumulativeReport
 from veilframe.reporting.views import define_views
 from veilframe.schemas import BIGINT, INT, STRING, TIMESTAMP, struct_of, traced_persons
 from veilframe.sources.envelopes import BAD_RESPONSES, bad_responses
@@ -38,6 +38,7 @@ def ingest_responses(
     spark = responses.sparkSession
     persons = Table(spark, job.table_path, PERSONS_BY_RESPONSE)
     set_aside = Table(spark, set_aside_path, BAD_RESPONSES)
+    report = CumulativeReport(persons, job.report)
     # From here on, every append refreshes the table under the views.
     define_views(persons, job.database)
 
@@ -45,7 +46,7 @@ def ingest_responses(
         with cached(batch):
             persons.append(accepted(batch), load)
             set_aside.append(bad_responses(batch), load)
-        refresh_report(persons, job.report_path, job.report)
+        report.write(job.report_path)
 
     screened = screen_responses(responses, job.privacy)
     return start_job(screened, handle, progress, [persons, set_aside])

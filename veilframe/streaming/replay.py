@@ -25,6 +25,8 @@ def replay(
     """
     spark = tables[0].sparkSession
     batches = sum(batches_per_start)
+    # A rehearsal's state ends with it, so it need only fit the cluster as it is now.
+    progress = Progress(checkpoint_path, "0 seconds", spark.sparkContext.defaultParallelism)
     with files.temporary_path(spark, shared_folder(spark), "replay") as folder:
         streams = []
         for table_no, rows in enumerate(tables):
@@ -35,7 +37,7 @@ def replay(
 
         batch_numbers = iter(range(batches))
         for batch_count in batches_per_start:
-            query = start(*streams, progress=Progress(checkpoint_path, every="0 seconds"))
+            query = start(*streams, progress=progress)
             try:
                 for batch in islice(batch_numbers, batch_count):
                     for table_no in range(len(tables)):

@@ -21,15 +21,17 @@ def report_continuously(
     """After each batch, replace the report by one over all records so far.
 
     All that is saved with the stream's progress is the report's tally, which holds counts only.
+    A batch rewrites just the counts that it changes.
     """
     spark = raw.sparkSession
-    so_far = KeyedTable(spark, f"{progress.path}/tally", report.TALLY, report.TALLY_KEY)
+    folder = f"{progress.path}/tally"
+    so_far = KeyedTable(spark, folder, report.TALLY, report.TALLY_KEY, keep_history=False)
 
     def publish() -> None:
         report.save_report(report.report_from_tally(so_far.read(), settings), report_path)
 
     def handle(persons: DataFrame, load: str) -> None:
-        so_far.replace(report.add_tallies(report.tally(persons, settings), so_far.read()), load)
+        so_far.merge(report.tally(persons, settings), load, report.tally_sums())
         publish()
 
     if not files.exists(spark, report_path):

@@ -35,10 +35,13 @@ class Progress:
     Attributes:
         path: The checkpoint folder, on a file system that all executors share.
         every: An interval such as "30 minutes", or None to process what has landed and stop.
+        state_partitions: Over how many partitions the stream's state is spread. The first start
+            fixes it for good, so choose it for the size that the state will reach.
     """
 
     path: str
     every: str | None = None
+    state_partitions: int = 200
 
 
 def read_landed(
@@ -95,12 +98,9 @@ def start_job(
 
     trigger = {"processingTime": progress.every} if progress.every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(run).outputMode("update").trigger(**trigger)
-    defaults = {
-        **_STATE_SETTINGS,
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    with session_settings(spark, unset):
+    unset = {key: value for key, value in _STATE_SETTINGS.items() if not spark.conf.get(key, None)}
+    partitions = {"spark.sql.shuffle.partitions": str(progress.state_partitions)}
+    with session_settings(spark, unset | partitions):
         return writer.start(checkpointLocation=progress.path)
 
 

@@ -36,13 +36,14 @@ def release_in_groups(
     """
     spark = raw.sparkSession
     released = Table(spark, table_path, RELEASED_RECORDS)
-    states = KeyedTable(spark, f"{progress.path}/groups", _GROUP_STATES, QUASI_IDENTIFIERS)
+    folder = f"{progress.path}/groups"
+    states = KeyedTable(spark, folder, _GROUP_STATES, QUASI_IDENTIFIERS, keep_history=False)
 
     def handle(batch: DataFrame, load: str) -> None:
         is_open = F.col("is_open")
         with (
             materialized(batch) as arrivals,
-            materialized(_closed_groups_after(arrivals, states.read(), k)) as groups,
+            materialized(_closed_groups_after(arrivals, states.read(of=arrivals), k)) as groups,
         ):
             still_waiting = groups.where(~is_open).select(F.inline("newcomers"))
             # Joining by record, not by group, keeps a crowded group spread over all tasks.
