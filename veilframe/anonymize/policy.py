@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from veilframe.anonymize.sensitivity import MASK, masked_columns
-from veilframe.functions.bands import AGE_BAND_YEARS
-from veilframe.functions.contacts import email_provider
+from veilframe.functions.bands import AGE_BAND_YEARS, is_age_band
+from veilframe.functions.contacts import MALFORMED_EMAIL, email_provider
 from veilframe.functions.dates import age_band
 from veilframe.functions.jitter import RADIUS_KM, jitter_by_steps
 from veilframe.functions.keyed import new_secret
@@ -84,6 +84,40 @@ def person_policy(settings: PrivacySettings, row_key: Sequence[str]) -> Policy:
     }
 
 
+def repair_rules(privacy: PrivacySettings) -> Policy:
+    """A rule for each column that can give a person away. Proper values and nulls stay."""
+
+    def provider(email: Column) -> Column:
+        is_address = email.contains("@") & (email != MALFORMED_EMAIL)
+        return F.when(is_address, email_provider(email)).otherwise(email)
+
+    def band(birthday: Column) -> Column:
+        text = birthday.cast("string")
+        return F.when(~is_age_band(text), privacy.age_band(text)).otherwise(text)
+
+    def masked(value: Column) -> Column:
+        return F.when(value.isNotNull(), MASK)
+
+    return {"email": provider, "birthday": band, **dict.fromkeys(masked_columns(PERSONS), masked)}
+
+
+def mask_identifiers(
+    rows: DataFrame, privacy: PrivacySettings, also_keep: Sequence[str] = ()
+) -> DataFrame:
+    """Make rows that only claim to be de-identified safe, in the persons table's columns.
+
+    Columns are matched whatever their case. Flagged ones are masked, whole emails are reduced to
+    their provider and birth dates to their band. Undeclared columns go, but for ``also_keep``.
+    """
+    rules = {
+        **dict.fromkeys([*PERSONS.names, *map(str.lower, also_keep)], keep),
+        **repair_rules(privacy),
+        **dict.fromkeys(masked_columns(PERSONS), mask),
+    }
+    present = {name: rule for name, rule in rules.items() if locate_field(rows.schema, name)}
+    return apply_policy(rows, present)
+
+
 def locate_field(schema: StructType, name: str) -> tuple[str, ...]:
     """The path to a field: at top level, else in the nested struct, else empty.
 

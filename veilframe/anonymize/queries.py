@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe.anonymize import sensitivity
-from veilframe.anonymize.policy import KEPT_FIELDS, apply_policy, keep, mask, person_policy
+from veilframe.anonymize.policy import (
+    KEPT_FIELDS,
+    apply_policy,
+    keep,
+    mask,
+    mask_identifiers,
+    person_policy,
+)
 from veilframe.anonymize.screening import (
     COORDINATES,
     accepted,
@@ -77,8 +84,7 @@ def retain_allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_pii(spark: SparkSession, data_dir: str) -> DataFrame:
     """Another site's export with every direct identifier masked, whatever it held."""
     incoming = read_table(spark, data_dir, "incoming_persons")
-    policy = {name: mask if name in IDENTIFIERS else keep for name in incoming.columns}
-    return apply_policy(incoming, policy)
+    return mask_identifiers(incoming, PRIVACY, also_keep=["source_site"])
 
 
 def anonymize_and_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veilframe.dataset import AS_OF, PUBLIC_SEED, read_table
+from veilframe.dataset import AS_OF, read_table
 from veilframe.estimates import identities, sketches
+from veilframe.session import session_secret
 from veilframe.sources.tables import Table
 from veilframe.workspace import output_folder
 
@@ -13,11 +14,13 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.identity_clusters(read_table(spark, data_dir, "raw_persons"))
 
 
-def approx_distinct_people(
-    spark: SparkSession, data_dir: str, secret: str = PUBLIC_SEED
-) -> DataFrame:
-    """Store a sketch per country and day, and estimate daily and weekly people from those alone."""
-    daily = sketches.daily_people_sketches(read_table(spark, data_dir, "raw_persons"), secret)
+def approx_distinct_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sketch per country and day, and estimate daily and weekly people from those alone.
+
+    Set ``spark.veilframe.secret`` to get sketches that merge with those of other sessions.
+    """
+    raw = read_table(spark, data_dir, "raw_persons")
+    daily = sketches.daily_people_sketches(raw, session_secret(spark))
     stored = Table(spark, output_folder(spark, "people-sketches"), daily.schema)
     stored.append(daily)
     return sketches.rolling_distinct_people(stored.read())

@@ -13,6 +13,7 @@ from veilframe.operators.joins import attach_summary, join_on_values
 from veilframe.operators.shares import count_users, group_totals
 from veilframe.privacy.anonymity import MIN_GROUP, QUASI_IDENTIFIERS
 from veilframe.schemas import DOUBLE, STRING, struct_of
+from veilframe.session import keys_redacted
 from veilframe.sources.tables import Table
 from veilframe.workspace import materialize
 
@@ -110,7 +111,8 @@ def release_noisy_counts(
     that is then forgotten.
     """
     release = Table(persons.sparkSession, path, NOISY_COUNTS)
-    release.append(noisy_counts(persons, countries, provider, new_secret(), epsilon), "release")
+    with keys_redacted(persons.sparkSession):
+        release.append(noisy_counts(persons, countries, provider, new_secret(), epsilon), "release")
     return release.read()
 
 

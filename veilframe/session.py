@@ -1,7 +1,7 @@
 """Building a Spark session, and reading and changing its settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +10,8 @@ from veilframe.functions.keyed import KEY_PATTERN, new_secret
 # Spark hides the value of any setting with "secret" in its name.
 SECRET_SETTING = "spark.veilframe.secret"
 
+REDACTION_SETTING = "spark.sql.redaction.string.regex"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -17,7 +19,7 @@ RECOMMENDED_SETTINGS = {
     # Split a skewed join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keys derived from seeds and secrets stay out of printed plans and event logs.
-    "spark.sql.redaction.string.regex": KEY_PATTERN,
+    REDACTION_SETTING: KEY_PATTERN,
     # Recording the call site of every column expression slows down wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -52,3 +54,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def keys_redacted(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep derived keys out of the plans that are logged inside the block, in any session."""
+    patterns = filter(None, [spark.conf.get(REDACTION_SETTING, None), KEY_PATTERN])
+    return session_settings(spark, {REDACTION_SETTING: "|".join(patterns)})
