@@ -8,7 +8,7 @@ from tests.support import executed_plan
 from veilframe.anonymize.policy import person_policy
 from veilframe.anonymize.screening import accepted, screen_responses, screen_typed
 from veilframe.catalog import named_queries
-from veilframe.dataset import PRIVACY, read_table, table_path
+from veilframe.dataset import PRIVACY, read_table
 
 # The JVM leaves longer methods to its interpreter.
 LARGEST_COMPILED_METHOD = 8000
@@ -32,13 +32,17 @@ def test_typed_records_need_no_shuffle_and_masked_columns_are_not_read(spark, sa
 
 
 def test_bodies_are_parsed_once_in_compiled_code_without_a_shuffle(spark, sample_dir, capsys):
-    responses = spark.read.parquet(table_path(sample_dir, "api_responses"))
+    responses = read_table(spark, sample_dir, "api_responses")
     people = accepted(screen_responses(responses, PRIVACY))
     plan = formatted(people, capsys)
-    assert not re.search("Exchange|Python", plan)
-    assert plan.count("parseJson") == 1
-    (size,) = re.findall(r"maxMethodCodeSize:(-?\d+)", formatted(people, capsys, "codegen"))
-    assert 0 < int(size) < LARGEST_COMPILED_METHOD
+    assert "Exchange" not in plan
+    # Python and the second parse get only the texts that the first has refused.
+    assert re.findall(r"rewrite_json\((\w+)#", plan) == ["_refused"]
+    assert len(re.findall(r"\) \w*EvalPython", plan)) == 1
+    first, second = re.findall("parseJson.*", plan)
+    assert "body" in first and "body" not in second
+    sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", formatted(people, capsys, "codegen"))
+    assert sizes and all(0 < int(size) < LARGEST_COMPILED_METHOD for size in sizes)
 
 
 @pytest.mark.parametrize(
@@ -58,7 +62,6 @@ def test_filters_reach_the_scan(plan_of, name, pushed):
     "name",
     [
         "demographic_cube",
-        "email_by_country",
         "full_report",
         "k_anonymity_profile",
         "report_history",
@@ -80,3 +83,18 @@ def test_rankings_are_cut_before_their_shuffle(plan_of, name):
 
 def test_page_accounting_never_unpacks_the_records(plan_of):
     assert "ArrayType(VariantType" not in plan_of("paged_source_read")
+
+
+def test_delivered_records_are_never_shuffled(plan_of):
+    assert not re.search(r"\bExchange|Sort|Window", plan_of("source_paged_rest"))
+
+
+def test_a_country_filter_reaches_every_scan_below_the_shares(spark, sample_dir, plan_of):
+    shares = named_queries()["email_by_country"](spark, sample_dir)
+    assert sorted(re.findall("ReadSchema: (.*)", executed_plan(shares))) == [
+        "struct<country:string,email:string>",
+        "struct<country:string>",
+    ]
+    for plan in (executed_plan(shares.where("country = 'Germany'")), plan_of("parameterized_sql")):
+        scans = re.findall("FileScan.*", plan)
+        assert scans and all("EqualTo(country,Germany)" in scan for scan in scans)

@@ -1,4 +1,4 @@
-"""Counts per group and their shares. Totals come from the counts, so rows are scanned once."""
+"""Counts per group and their shares."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.functions.counts import percentage
-from veilframe.operators.joins import join_on_values
 
 
 def count_users(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -33,10 +32,11 @@ def share_of_total(rows: DataFrame, *keys: Column | str) -> DataFrame:
 def share_within_group(rows: DataFrame, parent: str, *keys: Column | str) -> DataFrame:
     """Each subgroup's ``user_count`` and its share of the parent, as ``<parent>_percentage``.
 
-    Rows with a null parent are counted, but belong to nothing they could have a share of.
+    Rows with a null parent are counted, but belong to nothing they could have a share of. The
+    totals take a second scan, of the parent column alone. In return, a filter on the result's
+    parent reaches both scans.
     """
     counts = count_users(rows, parent, *keys)
-    share = F.when(F.col(parent).isNotNull(), percentage(F.col("user_count"), F.col("_total")))
-    return join_on_values(counts, group_totals(counts, [parent], "_total"), [parent]).select(
-        *counts.columns, share.alias(f"{parent}_percentage")
-    )
+    totals = rows.groupBy(parent).agg(F.count("*").alias("_total"))
+    share = percentage(F.col("user_count"), F.col("_total")).alias(f"{parent}_percentage")
+    return counts.join(totals, parent, "left").select(*counts.columns, share)

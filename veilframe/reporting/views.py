@@ -24,11 +24,9 @@ _SHARE_WITHIN_COUNTRY = """
     WITH counts AS (
         SELECT country, email AS email_provider, count(*) AS user_count FROM {table} GROUP BY 1, 2
     ),
-    totals AS (SELECT country AS parent, sum(user_count) AS total FROM counts GROUP BY 1)
-    SELECT counts.*,
-           if(country IS NULL, NULL, round(user_count * 100D / total * 100) / 100)
-               AS country_percentage
-    FROM counts JOIN totals ON country <=> parent
+    totals AS (SELECT country AS parent, count(*) AS total FROM {table} GROUP BY 1)
+    SELECT counts.*, round(user_count * 100D / total * 100) / 100 AS country_percentage
+    FROM counts LEFT JOIN totals ON country = parent
 """
 
 
