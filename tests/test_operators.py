@@ -1,14 +1,17 @@
 import itertools
 import statistics
+import time
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import frame
 from tests.support import executed_plan, ordered, rows_of
 from veilframe.operators import components
+from veilframe.operators.boxes import sums_near
 from veilframe.operators.groups import rows_in_small_groups, top_ranks
 from veilframe.operators.joins import attach_summary, join_on_values, salted_join
 from veilframe.operators.medians import lower_medians
@@ -102,6 +105,8 @@ def test_lower_medians_are_exact_however_coarse_the_sketch(spark, accuracy):
         median = statistics.median_low(values)
         expected.append((key, len(values), median, sum(value <= median for value in values)))
     assert rows_of(lower_medians(rows, ["key"], "value", accuracy)) == ordered(expected)
+    narrowed = lower_medians(rows, ["key"], "value", accuracy, max_sorted_values=2)
+    assert rows_of(narrowed) == ordered(expected)
 
 
 @pytest.mark.parametrize("max_task_edges", [40, components.MAX_TASK_EDGES])
@@ -118,3 +123,19 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark, max_task_edges):
     found = components.connected_components(graph, max_task_edges)
     parts = (chain, star, ring, pair)
     assert rows_of(found) == sorted((v, min(part), len(part)) for part in parts for v in part)
+
+
+@pytest.mark.parametrize("n_points", [1, 2, 64, 333])
+def test_sums_near_spots_equal_a_comparison_of_all_pairs(n_points):
+    dice = np.random.default_rng(n_points)
+    points, weights = dice.integers(0, 30, (2, n_points)) / 10, dice.integers(1, 9, (n_points, 2))
+    spots = np.sort(dice.integers(-5, 35, (2, 2, 200)) / 10, axis=1)
+    is_near = (np.abs(points[:, None, None] - spots[..., None]) <= 0.3).any(axis=1).all(axis=0)
+    assert (sums_near(points, weights, spots, 0.3) == is_near @ weights).all()
+
+
+def test_a_crowd_is_counted_in_far_less_time_than_its_pairs_would_take():
+    points = np.random.default_rng(0).random((2, 200_000))
+    started = time.process_time()
+    totals = sums_near(points, np.ones((200_000, 1), int), points[:, None], 1.0)
+    assert (totals == 200_000).all() and time.process_time() - started < 10

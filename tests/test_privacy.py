@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, ordered, rows_of
 from veilframe.anonymize.screening import COORDINATES
 from veilframe.dataset import PROVIDER, read_table
 from veilframe.privacy import releases
-from veilframe.privacy.attacks import jitter_reversal_risk
+from veilframe.privacy.attacks import TILE_ROWS, jitter_reversal_risk
 from veilframe.privacy.locations import cloak_locations, isolated_locations
 from veilframe.privacy.median_split import MAX_TASK_RECORDS, median_split_groups
 from veilframe.schemas import DIRECTORY, PERSONS
@@ -62,7 +62,8 @@ def test_cloaking_counts_only_the_records_that_are_still_unplaced(spark):
     assert cells == {(14, 16383, 16383, 10): 10, (1, 1, 1, 10): 10, (None,) * 4: 1}
 
 
-def test_jitter_reversal_equals_a_comparison_of_all_pairs_in_a_crowd(spark):
+@pytest.mark.parametrize("tile_rows", [50, TILE_ROWS])
+def test_jitter_reversal_equals_a_comparison_of_all_pairs_in_a_crowd(spark, tile_rows):
     random = Random(0)
 
     def crowd(size):
@@ -74,14 +75,14 @@ def test_jitter_reversal_equals_a_comparison_of_all_pairs_in_a_crowd(spark):
 
     entries = [point for point in crowd(20_000) if hash(point["latitude"]) % 10 == 0]
     directory = frame(spark, [{"entry_id": n, **e} for n, e in enumerate(entries)], DIRECTORY)
-    persons = frame(spark, [stored_person(**point) for point in crowd(400)] * 2, PERSONS)
-    stored = persons.select("latitude", "longitude").collect()
-    expected = [
-        (number, sum(all(map(could_become, entry.values(), row)) for row in stored))
-        for number, entry in enumerate(entries)
-    ]
-    assert sum(count > 0 for _, count in expected) > 100
-    found = jitter_reversal_risk(directory, persons).select("entry_id", "candidates")
+    people = [stored_person(**point, email=f"{n}.test") for n, point in enumerate(crowd(400))]
+    persons = frame(spark, people + people[:200], PERSONS)
+    stored, expected = persons.select("latitude", "longitude", "email").collect(), []
+    for number, entry in enumerate(entries):
+        emails = [row.email for row in stored if all(map(could_become, entry.values(), row))]
+        expected.append((number, len(emails), emails[0] if len(emails) == 1 else None))
+    assert sum(count > 0 for _, count, _ in expected) > 100
+    found = jitter_reversal_risk(directory, persons, tile_rows=tile_rows).drop("age_group")
     assert rows_of(found) == expected
 
 

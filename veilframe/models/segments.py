@@ -1,17 +1,19 @@
 """Geographic user segments by k-means on the sphere.
 
 The starting centres come from the counts on a one-degree grid, which has some 65,000 cells at most
-whatever the data's size. Full passes over the points then refine them until they stop improving.
+whatever the data's size. Passes over the distinct points, each weighted by its users, then refine
+them until they stop improving. The persons themselves are read once.
 """
 
 import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from veilframe.functions.geo import AXES, on_globe, squared_distance, unit_vector
+from veilframe.workspace import materialize
 
 Centre = tuple[float, float]
 
@@ -31,8 +33,14 @@ def location_clusters(
     squared distances by at most the share ``tolerance``.
     """
     latitude, longitude = F.col("latitude").cast("double"), F.col("longitude").cast("double")
-    points = persons.where(on_globe(latitude, longitude)).withColumns(
-        unit_vector(latitude, longitude)
+    points = materialize(
+        persons.where(on_globe(latitude, longitude))
+        .groupBy("latitude", "longitude")
+        .agg(
+            F.count("*").alias("user_count"),
+            F.count_if(F.col("email") == provider).alias("provider_users"),
+        )
+        .withColumns(unit_vector(latitude, longitude))
     )
     centres = _seed_centres(points, k)
     while centres:
@@ -46,10 +54,7 @@ def location_clusters(
     return (
         _assign(points, centres)
         .groupBy("cluster")
-        .agg(
-            F.count("*").alias("user_count"),
-            F.count_if(F.col("email") == provider).alias("provider_users"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in ("user_count", "provider_users")))
         .select(
             (F.col("cluster") + 1).alias("cluster_no"),
             place[0].alias("latitude"),
@@ -79,8 +84,8 @@ def _improve(
         _assign(points, centres)
         .groupBy("cluster")
         .agg(
-            F.array(*map(F.sum, AXES)).alias("pull"),
-            F.sum("cost").alias("cost"),
+            F.array(*map(_sum_over_users, AXES)).alias("pull"),
+            _sum_over_users("cost").alias("cost"),
             F.max("cost").alias("worst_cost"),
             F.array(*(F.max_by(axis, "cost") for axis in AXES)).alias("worst_point"),
         )
@@ -98,6 +103,10 @@ def _improve(
     return sorted({*moved, *(_centre(cluster.worst_point) for cluster in donors)})
 
 
+def _sum_over_users(column: str) -> Column:
+    return F.sum(F.col(column) * F.col("user_count"))
+
+
 def _gain(cluster: Row, centre: Centre) -> float:
     """By how much a cluster's cost falls if its centre moves to the direction of its mean."""
     step = _vector(_centre(cluster.pull)) - _vector(centre)
@@ -107,7 +116,7 @@ def _gain(cluster: Row, centre: Centre) -> float:
 def _seed_centres(points: DataFrame, k: int) -> list[Centre]:
     cells = (
         points.groupBy(F.floor("latitude"), F.floor("longitude"))
-        .agg(F.array(*map(F.sum, AXES)).alias("pull"))
+        .agg(F.array(*map(_sum_over_users, AXES)).alias("pull"))
         .collect()
     )
     if not cells:

@@ -8,15 +8,23 @@ from pyspark.sql import functions as F
 from veilframe.operators.joins import attach_summary
 from veilframe.workspace import materialize
 
+# A further pass takes this many quantiles of a bracket and keeps at most four steps of them.
+_STEPS = 1000
+
 
 def lower_medians(
-    rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    accuracy: int = 10_000,
+    max_sorted_values: int = 1_000_000,
 ) -> DataFrame:
     """Per group: its ``size``, its lower ``median`` and the number of rows ``at_or_below`` that.
 
-    A quantile sketch first finds two values that are sure to enclose the median. A second pass
-    counts each value between them and lumps together all smaller ones. What remains to be sorted
-    is at most ``6 / accuracy`` of the group. Values must be neither null nor NaN.
+    A quantile sketch first finds two values that are sure to enclose the median, with at most
+    ``6 / accuracy`` of the group between them. Further sketches narrow that bracket until it holds
+    at most ``max_sorted_values``. A last pass counts each value in it and lumps together all
+    smaller ones. Values must be neither null nor NaN.
     """
     margin = 2 / accuracy
     bounds = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
@@ -25,6 +33,11 @@ def lower_medians(
             F.count("*").alias("size"), bounds[0].alias("_low"), bounds[1].alias("_high")
         )
     )
+    enclosed = (brackets.agg(F.max("size")).first()[0] or 0) * 6 / accuracy
+    while enclosed > max_sorted_values:
+        brackets = materialize(_narrowed(rows, brackets, keys, value))
+        enclosed *= 4 / _STEPS
+
     candidate = F.when(F.col(value) >= F.col("_low"), F.col(value))
     counts = (
         attach_summary(rows, brackets, keys, "size")
@@ -39,3 +52,19 @@ def lower_medians(
         .groupBy(*keys, "size")
         .agg(F.min("median").alias("median"), F.min("at_or_below").alias("at_or_below"))
     )
+
+
+def _narrowed(rows: DataFrame, brackets: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    inside = F.when(F.col(value).between(F.col("_low"), F.col("_high")), F.col(value))
+    shares = F.expr(f"array({', '.join(f'{step / _STEPS}D' for step in range(_STEPS + 1))})")
+    quantiles = F.percentile_approx(inside, shares, 10 * _STEPS)
+    rank = F.ceil(F.col("size") / 2) - F.count_if(F.col(value) < F.col("_low"))
+    step = rank / F.count(inside) * _STEPS
+    return (
+        attach_summary(rows, brackets, keys, "size")
+        .groupBy(*keys, "size")
+        .agg(
+            quantiles[F.greatest(F.floor(step) - 1, F.lit(0))].alias("_low"),
+            quantiles[F.least(F.ceil(step) + 1, F.lit(_STEPS))].alias("_high"),
+        )
+    )

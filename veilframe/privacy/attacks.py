@@ -2,7 +2,9 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from veilframe.anonymize.screening import COORDINATES
@@ -10,6 +12,7 @@ from veilframe.functions.contacts import MALFORMED_EMAIL
 from veilframe.functions.dates import band_of_age, completed_years
 from veilframe.functions.geo import on_globe
 from veilframe.functions.jitter import KM_PER_DEGREE, RADIUS_KM, step_degrees
+from veilframe.operators.boxes import sums_near
 from veilframe.operators.joins import attach_summary, salted_join
 from veilframe.operators.shares import count_users
 from veilframe.workspace import materialize
@@ -20,6 +23,13 @@ MATCH_TOLERANCE_DEGREES = 0.00001
 # Wider cells are probed less often, but hold more points that turn out not to match.
 _TOLERANCES_PER_CELL = 5
 
+# A probe is compared with at most this many points. A fuller cell is searched by sorting, in tiles
+# of this many probes and points, which take about 100 MB.
+MAX_COMPARED_POINTS = 64
+TILE_ROWS = 250_000
+
+_CELL = [f"{axis}_cell" for axis in COORDINATES]
+
 
 def linkage_risk(directory: DataFrame, persons: DataFrame, as_of: dt.date) -> DataFrame:
     """Per entry: the stored rows with its place, gender and age band, and what they disclose."""
@@ -54,11 +64,13 @@ def jitter_reversal_risk(
     persons: DataFrame,
     radius_km: int = RADIUS_KM,
     tolerance: float = MATCH_TOLERANCE_DEGREES,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Per entry: the stored rows at a spot where the step jitter could have put its true place.
 
     A place has at most four such spots. They meet the stored rows in an equi-join on a grid of a
-    few metres, after each side has been reduced to its distinct points.
+    few metres, after each side has been reduced to its distinct points. Where unrounded points
+    crowd into one cell, as around (0, 0), they are counted by ranges instead of being compared.
     """
     place = list(COORDINATES)
     entries = directory.where(on_globe(*map(F.col, place))).select("entry_id", *place)
@@ -78,17 +90,23 @@ def jitter_reversal_risk(
         is_match &= F.least(*(F.abs(F.col(f"stored_{axis}") - s) for s in spots)) <= tolerance
 
     furthest = 180 + radius_km**2 / KM_PER_DEGREE
-    stored = (
+    stored = materialize(
         persons.where((F.abs("latitude") <= furthest) & (F.abs("longitude") <= furthest))
         .groupBy(*(F.col(axis).cast("double").alias(f"stored_{axis}") for axis in place))
         .agg(F.count("*").alias("rows"), F.first(F.struct("email", "birthday")).alias("example"))
         .withColumns({f"{axis}_cell": cell(F.col(f"stored_{axis}")) for axis in place})
     )
+    sizes = stored.groupBy(_CELL).agg(F.count("*").alias("points"))
+    crowded = materialize(sizes.where(F.col("points") > MAX_COMPARED_POINTS))
+    sparse = attach_summary(stored, crowded, _CELL, "points").where("points IS NULL")
+    matches = salted_join(probes, sparse, _CELL).where(is_match)
+    matches = matches.select(*place, "count", "rows", "example")
+    if not crowded.isEmpty():
+        matches = matches.union(_match_crowds(probes, stored, crowded, tolerance, tile_rows))
     found = materialize(
-        salted_join(probes, stored, [f"{axis}_cell" for axis in place])
-        .where(is_match)
-        .groupBy(*place, "count")
-        .agg(F.sum("rows").alias("candidates"), F.first("example").alias("example"))
+        matches.groupBy(*place, "count").agg(
+            F.sum("rows").alias("candidates"), F.first("example").alias("example")
+        )
     )
     singled_out = F.when(F.col("candidates") == 1, F.col("example"))
     return attach_summary(entries, found, place, "count").select(
@@ -97,3 +115,40 @@ def jitter_reversal_risk(
         singled_out["email"].alias("email_provider"),
         singled_out["birthday"].alias("age_group"),
     )
+
+
+def _match_crowds(
+    probes: DataFrame, stored: DataFrame, crowded: DataFrame, tolerance: float, tile_rows: int
+) -> DataFrame:
+    """Per probe and tile of a crowded cell: the matching ``rows``, and an ``example`` if only one."""
+    plans = materialize(probes.groupBy(_CELL).agg(F.count("*").alias("probes")).join(crowded, _CELL))
+
+    def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
+        n_own, n_other = (F.ceil(F.col(count) / tile_rows) for count in (own, other))
+        return (
+            attach_summary(side, plans, _CELL, own)
+            .where(F.isnotnull(own))
+            .withColumn(f"{own}_part", F.pmod(F.xxhash64(*side.columns[:2]), n_own))
+            .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), n_other - 1)))
+            .groupBy(*_CELL, "probes_part", "points_part")
+        )
+
+    def match(asked: pa.Table, points: pa.Table) -> pa.Table:
+        spots = [
+            [asked[axis].to_numpy() + sign * asked[f"{axis}_step"].to_numpy() for sign in (-1, 1)]
+            for axis in COORDINATES
+        ]
+        # Where a single point matches, the sum of the matching points' numbers is its own.
+        weights = np.stack([points["rows"].to_numpy(), np.arange(len(points))], axis=1)
+        places = [points[f"stored_{axis}"].to_numpy() for axis in COORDINATES]
+        rows, numbers = sums_near(places, weights, spots, tolerance).T
+        example = points["example"].take(pa.array(numbers, mask=rows != 1))
+        matches = asked.select([*COORDINATES, "count"]).append_column("rows", pa.array(rows))
+        return matches.append_column("example", example).filter(rows > 0)
+
+    schema = (
+        "latitude double, longitude double, count bigint, rows bigint, "
+        "example struct<email: string, birthday: string>"
+    )
+    paired = tiles(probes, "probes", "points").cogroup(tiles(stored, "points", "probes"))
+    return paired.applyInArrow(match, schema)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from veilframe.operators.joins import attach_summary
 from veilframe.operators.medians import lower_medians
-from veilframe.workspace import materialize
+from veilframe.workspace import Generations, materialize
 
 AXES = ("age", "latitude", "longitude")
 GROUP = ["country", "path"]
@@ -39,19 +39,21 @@ def median_split_groups(
     or below the median and 1 for above. Countries with fewer than ``k`` records give no group.
     """
     pending = records.select("country", F.lit("").alias("path"), *AXES)
-    small, uncuttable = [], []
+    levels, small, uncuttable = Generations(), [], []
     for depth in itertools.count():
-        pending = materialize(pending)
+        pending = levels.advance(pending)
         sizes = pending.groupBy(GROUP).agg(F.count("*").alias("size"))
-        too_large = sizes.where(F.col("size") > max_task_records)
+        too_large = materialize(sizes.where(F.col("size") > max_task_records))
         if too_large.isEmpty():
             small.append(pending)
             break
         large = attach_summary(pending, too_large, GROUP, "size").where(F.isnotnull("size"))
         cuts = materialize(_choose_cuts(large.drop("size"), depth, k))
         marked = attach_summary(pending, cuts, GROUP, "size")
-        small.append(marked.where(F.isnull("size")).select(pending.columns))
-        uncuttable.append(marked.where(F.isnotnull("size") & F.isnull("cut")))
+        # What is done with is set down now, because the next level takes this one's place.
+        small.append(materialize(marked.where(F.isnull("size")).select(pending.columns)))
+        stuck = marked.where(F.isnotnull("size") & F.isnull("cut"))
+        uncuttable.append(materialize(_describe(stuck)))
         is_above = F.array(*AXES)[F.col("cut.axis")] > F.col("cut.median")
         pending = (
             marked.where(F.isnotnull("cut"))
@@ -63,7 +65,7 @@ def median_split_groups(
         return _cut_to_the_end(group, k)
 
     finished = reduce(DataFrame.union, small).groupBy(GROUP).applyInArrow(finish, _GROUPS_SCHEMA)
-    groups = reduce(DataFrame.unionByName, map(_describe, uncuttable), finished)
+    groups = reduce(DataFrame.unionByName, uncuttable, finished)
     return groups.where(F.col("record_count") >= k)
 
 
