@@ -1,12 +1,19 @@
 import datetime as dt
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from tests.samples import MAY_FIRST, frame, raw_record, stored_person
-from tests.support import rows_of
+from tests.support import rows_of, stored_text
+from veilframe.anonymize.policy import mask_identifiers
+from veilframe.dataset import PRIVACY, job_settings
 from veilframe.quality.raw_audit import residual_identifiers, volume_anomalies
+from veilframe.quality.repair import repair_table
 from veilframe.quality.validation import import_with_quarantine, validate_persons
+from veilframe.reporting.cumulative import refresh_report
 from veilframe.schemas import COUNTRIES, PERSONS, RAW_RECORDS
+from veilframe.sources import files
 from veilframe.sources.tables import Table
 
 
@@ -54,9 +61,60 @@ def test_an_import_sends_each_row_to_the_table_or_the_quarantine_once(spark, tmp
     frame(spark, people, PERSONS).drop("website").write.parquet(export)
     persons = Table(spark, str(tmp_path / "persons"), PERSONS)
     with caplog.at_level("INFO", "veilframe"):
-        for _ in range(2):
-            import_with_quarantine(persons, export, str(quarantine), load="may")
+        first, again = (import_with_quarantine(persons, export, str(quarantine), "may") for _ in "12")
+    assert rows_of(first) == [("birthday_not_band", 1), ("imported", 1), ("unmasked_identifier", 1)]
+    assert rows_of(again) == []
     assert "missing=('website',)" in caplog.text
     assert rows_of(persons.read()) == [tuple(stored_person(website=None).values())]
     refused = spark.read.parquet(str(quarantine / "may")).select("phone", "reason")
     assert rows_of(refused) == [("****", "birthday_not_band"), ("555", "unmasked_identifier")]
+
+
+def test_masking_an_export_lets_no_identifier_through_under_any_name(spark):
+    # The person is made up for the test.
+    leaky = {
+        "streetName": "Elm Street",
+        "buildingNumber": "12",
+        "Phone": "555",
+        "nickname": "Ossi",
+        "EMAIL": "oswina@b.test",
+        "birthday": "1990-03-15",
+        "city": "Tarnby",
+        "Source_Site": "north",
+    }
+    export = frame(spark, [leaky], ", ".join(f"{name} string" for name in leaky))
+    assert mask_identifiers(export, PRIVACY, also_keep=["source_site", "phone"]).first().asDict() == {
+        **{"city": "Tarnby", "email": "b.test", "birthday": "[30-40]", "source_site": "north"},
+        **dict.fromkeys(["phone", "streetname", "buildingnumber"], "****"),
+    }
+
+
+def test_a_repair_leaves_no_identifier_in_the_table_even_if_interrupted(spark, tmp_path, monkeypatch):
+    job = replace(job_settings(str(tmp_path / "with space")), database="repaired")
+    persons = Table(spark, job.table_path, PERSONS)
+    leaky = stored_person(email="oswina@b.test", birthday="1990-03-15", phone="", image=None)
+    notes = frame(spark, [("kept",)], "note string")
+    persons.append(frame(spark, [stored_person(email="****@****")], PERSONS), "clean")
+    for load in ("first", "second"):
+        persons.append(frame(spark, [leaky] * 2, PERSONS), load, {"notes": notes})
+    refresh_report(persons, job.report_path, job.report)
+    untouched, move = set(persons.read_loads(["clean"]).inputFiles()), files.move
+
+    def fail_halfway(session, source, target):
+        if source.endswith("_rewritten/first"):
+            raise OSError("crash made up for the test")
+        move(session, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(files, "move", fail_halfway)
+        repair_table(persons, job)
+    counts = repair_table(persons, job)
+    assert {name: n for name, n in counts.items() if n} == {"email": 2, "birthday": 2, "phone": 2}
+
+    repaired = tuple(stored_person(email="b.test", image=None).values())
+    assert rows_of(persons.read())[1:] == [repaired] * 4
+    assert untouched <= set(persons.read().inputFiles())
+    assert persons.read_attachments("notes", notes.schema).count() == 2
+    assert "oswina" not in stored_text(Path(persons.path)) + Path(job.report_path).read_text()
+    assert rows_of(spark.table("repaired.email_provider_stats"))[1] == ("b.test", 4, 80.0)
+    assert not any(repair_table(persons, job).values())

@@ -4,8 +4,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from veilframe.anonymize.policy import person_policy
+from veilframe.anonymize.screening import accepted, screen_typed
 from veilframe.dataset import PRIVACY, job_settings, read_table, recorded_runs, working_copy
 from veilframe.plans import merges, runs
+from veilframe.reporting.cumulative import refresh_report
 from veilframe.reporting.report import flatten_report, load_report
 from veilframe.session import session_secret
 from veilframe.workspace import output_folder
@@ -29,6 +32,17 @@ def scheduled_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def incremental_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's entries after a second load, which is counted without rereading the first."""
+    folder = output_folder(spark, "incremental")
+    persons, job = working_copy(spark, data_dir, folder), job_settings(folder)
+    refresh_report(persons, job.report_path, job.report)
+    raw = read_table(spark, data_dir, "raw_persons")
+    persons.append(accepted(screen_typed(raw, person_policy(PRIVACY, ["record_id"]))), load="raw")
+    refresh_report(persons, job.report_path, job.report)
+    return flatten_report(load_report(spark, job.report_path))
+
+
 def report_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw records, in three loads, into a table of daily counts, and return it."""
     table = merges.daily_counts_table(spark, output_folder(spark, "daily-counts"))

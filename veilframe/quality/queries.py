@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilframe.dataset import AS_OF, read_table, table_path
-from veilframe.quality import json_audit, raw_audit, replays, validation
+from veilframe.dataset import AS_OF, job_settings, read_table, recorded_runs, table_path, working_copy
+from veilframe.quality import deliveries, json_audit, raw_audit, repair, replays, validation
 from veilframe.schemas import PERSONS
 from veilframe.sources.tables import Table
 from veilframe.workspace import output_folder
@@ -49,9 +49,27 @@ def stored_table_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import other sites' export into a new table, and count each site's rows by outcome."""
     folder = output_folder(spark, "import")
-    outcomes = validation.import_with_quarantine(
+    return validation.import_with_quarantine(
         Table(spark, f"{folder}/persons", PERSONS),
         table_path(data_dir, "incoming_persons"),
         f"{folder}/quarantine",
+        count_by=["source_site"],
     )
-    return outcomes.groupBy("source_site", "outcome").agg(F.count("*").alias("row_count"))
+
+
+def stored_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The persons table after the identifiers that unchecked imports left in it were removed."""
+    folder = output_folder(spark, "repair")
+    persons = working_copy(spark, data_dir, folder)
+    repair.repair_table(persons, job_settings(folder))
+    return persons.read()
+
+
+def failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run that can't be stored, with its first bad page and that page's error."""
+    return deliveries.first_bad_pages(*recorded_runs(spark, data_dir))
+
+
+def run_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each whole run: its short pages, and its people of the wrong gender or born too early."""
+    return deliveries.audit_deliveries(*recorded_runs(spark, data_dir))

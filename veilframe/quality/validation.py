@@ -1,6 +1,7 @@
 """Check that rows which claim to be de-identified really are, in the table and on their way in."""
 
 import logging
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -14,6 +15,7 @@ from veilframe.functions.counts import total_of
 from veilframe.schemas import PERSONS
 from veilframe.sources.exchange import compare_schemas, read_export
 from veilframe.sources.tables import Table, new_load_name
+from veilframe.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -64,12 +66,17 @@ def validate_persons(persons: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def import_with_quarantine(
-    persons: Table, path: str, quarantine_path: str, load: str | None = None
+    persons: Table,
+    path: str,
+    quarantine_path: str,
+    load: str | None = None,
+    count_by: Sequence[str] = (),
 ) -> DataFrame:
     """Append an export's properly de-identified rows, and set the others aside with their reason.
 
-    Returns every row of the export with its ``outcome``. Refused rows keep their content, so the
-    quarantine needs the protection of raw data. With a ``load`` name, the import is safe to repeat.
+    Returns the number of rows that this call has written, per value of ``count_by`` and ``outcome``.
+    Refused rows keep their content, so the quarantine needs the protection of raw data. With a
+    ``load`` name, the import is safe to repeat, and a repeat counts nothing.
     """
     rows, differences = read_export(persons, path)
     absent = {name: F.lit(None).cast(PERSONS[name].dataType) for name in differences.missing}
@@ -78,7 +85,15 @@ def import_with_quarantine(
 
     load = load or new_load_name()
     quarantine = Table(persons.spark, quarantine_path, judged.schema)
-    refused = quarantine.append(judged.where(F.col("reason").isNotNull()), load)
-    imported = persons.append(judged.where(F.col("reason").isNull()), load)
-    log.info("Imported %d rows of %s and refused %d", imported, path, refused)
-    return judged.select(*rows.columns, F.coalesce("reason", F.lit("imported")).alias("outcome"))
+    outcome = F.coalesce("reason", F.lit("imported")).alias("outcome")
+
+    def store(table: Table, part: DataFrame) -> DataFrame:
+        """The counts are committed with the rows and read back from there."""
+        counts = part.groupBy(*count_by, outcome).agg(F.count("*").alias("row_count"))
+        written = table.append(part, load, attachments={"counts": counts})
+        log.info("Wrote %d rows of %s to %s", written, path, table.path)
+        return table.read_attachments("counts", counts.schema, load) if written else counts.limit(0)
+
+    with cached(judged):
+        refused = store(quarantine, judged.where(F.col("reason").isNotNull()))
+        return refused.union(store(persons, judged.where(F.col("reason").isNull())))
