@@ -34,6 +34,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data folder with some thousand realistic rows per table."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR isn't set")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
