@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents
 from tests.support import rows_of
-from veilframe.llm.documents import drop_rows, flag_possible, keep_rows, keyed_texts, slices
+from veilframe.llm.documents import drop_rows, flag_possible, keep_once, keyed_texts, slices
 from veilframe.llm.sampling import balanced_sample, in_fold
 
 
@@ -24,8 +24,8 @@ def test_the_bitmap_never_misses_a_wanted_row_even_when_it_is_full(spark, filter
 
 def test_rows_are_told_apart_by_id_and_text(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (1, "b"), (None, "a"), (None, None), (2, "c")])
-    keys = keyed_texts(docs).where("text = 'a'")
-    kept, left = keep_rows(docs, keys), drop_rows(docs, keys)
+    verdicts = keyed_texts(docs).withColumn("kept", F.col("text") == "a")
+    kept, left = keep_once(docs, verdicts), drop_rows(docs, verdicts.where("kept"))
     assert kept.dtypes == left.dtypes == docs.dtypes
     assert rows_of(kept.select("doc_id", "text")) == [(None, "a"), (1, "a")]
     assert rows_of(left.select("doc_id", "text")) == [(None, None), (1, "b"), (2, "c")]
@@ -40,15 +40,14 @@ def test_slices_keep_texts_whole_and_in_order():
 def test_a_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
     label = F.when(F.col("id") < 30, "rare").when(F.col("id") < 9000, "common")
     rows = spark.range(10_000).withColumn("label", label)
-    samples = [
-        rows_of(balanced_sample(rows.repartition(n), "label", F.xxhash64("id"), 200)) for n in (1, 5)
-    ]
+    draw = F.xxhash64("id")
+    samples = [rows_of(balanced_sample(rows.repartition(n), "label", draw, 200)) for n in (1, 5)]
     assert samples[0] == samples[1]
     counts = Counter(label for _, label in samples[0])
     assert counts.keys() == {"rare", "common"}
     assert counts["rare"] == 30 and 70 <= counts["common"] <= 130
     with pytest.raises(ValueError, match="more values"):
-        balanced_sample(rows, "id", F.xxhash64("id"), 200)
+        balanced_sample(rows, "id", draw, 200)
 
 
 def test_folds_follow_the_checksum_of_the_id(spark):

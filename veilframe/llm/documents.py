@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from veilframe.workspace import materialize
+
 # A membership filter is broadcast as at most this many 64-bit words, whatever it holds.
 FILTER_WORDS = 1 << 20
 
@@ -50,22 +52,24 @@ def with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.join(_once_per_key(wanted, F.lit(0)), "key")
 
 
-def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``key`` in ``keys``."""
-    rows = docs.select(row_key(), F.struct("*").alias("row"))
-    others = F.col("row").dropFields("text").cast("string")
-    return _once_per_key(rows, others).join(keys.select("key"), "key", "left_semi").select("row.*")
+def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The kept rows with all their columns, and a repeated one only once.
 
+    ``verdicts`` has a ``key`` and ``kept`` for every row of ``docs``.
+    """
+    per_key = verdicts.groupBy("key", "kept").count()
+    contested = materialize(per_key.where("count > 1 OR NOT kept"))
+    clear, suspects = _screen(docs, contested)
+    other_columns = F.col("row").dropFields("text").cast("string")
+    kept = _once_per_key(suspects, other_columns).join(contested.where("NOT kept"), "key", "anti")
+    return clear.union(kept).select("row.*")
 
-def drop_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``key`` isn't in ``keys``, a table that is read three times.
 
-    Rows that the bitmap clears bypass the join, so dropping a few rows shuffles only a few.
-    """
-    rows = docs.select(_doc_id(), row_key(), F.struct("*").alias("row"))
-    rows = flag_possible(rows, keys.select("key.doc_id"), "doc_id")
-    acquitted = rows.where("possible").join(keys.select("key"), "key", "left_anti")
-    return rows.where(~F.col("possible")).select("row.*").union(acquitted.select("row.*"))
+def drop_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``key`` isn't in ``keys``."""
+    keys = materialize(keys.select("key"))
+    clear, suspects = _screen(docs, keys)
+    return clear.union(suspects.join(keys, "key", "anti")).select("row.*")
 
 
 def slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
@@ -84,6 +88,14 @@ def _text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def _screen(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely have none of the keys and so need no shuffle, and the other rows."""
+    rows = docs.select(_doc_id(), F.struct("*").alias("row"))
+    rows = flag_possible(rows, keys.select("key.doc_id"), "doc_id")
+    rows = rows.select("*", "row.text").select(row_key(), "row", "possible")
+    return rows.where("NOT possible").drop("possible"), rows.where("possible").drop("possible")
+
+
 def _once_per_key(rows: DataFrame, order: Column) -> DataFrame:
     """Spark cuts this ranking before the shuffle, so a much repeated row burdens no task."""
     copy_no = F.row_number().over(Window.partitionBy("key").orderBy(order))

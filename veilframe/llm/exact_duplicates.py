@@ -1,8 +1,9 @@
 """Exact duplicates by progressive refinement: length, then prefix hash, then full hash.
 
 Each step keeps only the rows that still share their group with another. The first scan takes two
-numbers from every text; the second hashes the survivors in full. No text is shuffled, and groups
-are counted before their rows move, so one text may fill any share of the corpus.
+numbers from every text. The second hashes the survivors in full, which a bitmap points out to it,
+so no text is shuffled. Groups are counted before their rows move, so one text may fill any share
+of the corpus.
 """
 
 from collections.abc import Callable, Mapping
@@ -10,7 +11,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.llm.documents import flag_possible, keep_rows, keyed_texts
+from veilframe.llm.documents import flag_possible, keep_once, keyed_texts
 from veilframe.operators.joins import attach_summary
 from veilframe.workspace import materialize
 
@@ -72,7 +73,7 @@ def find_exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame, normalise: Normaliser = without_whitespace) -> DataFrame:
     """Exactly one row, with all its columns, of each group that ``find_exact_duplicates`` finds."""
-    return keep_rows(docs, find_exact_duplicates(docs, normalise).where("kept"))
+    return keep_once(docs, find_exact_duplicates(docs, normalise))
 
 
 def surviving_ids(texts: DataFrame, content: Column, prefix_length: int) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from veilframe.llm import hyperminhash
-from veilframe.llm.documents import flag_possible, keep_rows, keyed_texts, with_texts
+from veilframe.llm.documents import flag_possible, keep_once, keyed_texts, with_texts
 from veilframe.llm.shingles import ShingleSets, shingle_hashes
 from veilframe.operators.components import connected_components
 from veilframe.operators.joins import attach_summary
@@ -93,7 +93,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, each once and with all its columns."""
-    return keep_rows(docs, find_near_duplicates(docs, similarity).where("kept"))
+    return keep_once(docs, find_near_duplicates(docs, similarity))
 
 
 def _sketch(similarity: Similarity) -> Column:
