@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, edited, prose
 from tests.support import ordered
 from veilframe.llm import repeats
-from veilframe.llm.repeats import RepeatSettings, cut_segments, remove_repeats, repeat_groups
+from veilframe.llm.repeat_groups import repeat_groups
+from veilframe.llm.repeats import RepeatSettings, cut_segments, remove_repeats
 from veilframe.llm.rolling import RangeHasher
 from veilframe.llm.suffix_array import maximal_repeats
 
@@ -96,10 +97,28 @@ def test_crowded_anchors_are_refined_without_losing_a_byte(spark, max_anchor_seg
 def test_groups_list_whole_passages_with_every_occurrence(spark):
     long, short = prose(1, 900)[:5000], prose(2, 100)[:450]
     rows = [(1, f"1{long}2{short}3"), (2, f"44{long}"), (3, f"{long}5"), (4, f"6{short}7{short}")]
+    rows += [(5, f"8{long[1000:3000]}9"), (6, None)]
     groups = defaultdict(list)
     for row in repeat_groups(documents(spark, rows)).collect():
         groups[row.length, row.n_occurrences, row.group_id].append((row.doc_id, row.start))
     assert sorted((*group[:2], sorted(places)) for group, places in groups.items()) == [
         (450, 3, [(1, 5002), (4, 1), (4, 452)]),
+        (2000, 4, [(1, 1001), (2, 1002), (3, 1000), (5, 1)]),
         (5000, 3, [(1, 1), (2, 2), (3, 0)]),
     ]
+
+
+def test_groups_among_near_copies_are_maximal_complete_and_cover_all_repeats(spark):
+    base = prose(1, 80, "abcdéß")
+    texts = [edited(base, seed, seed % 5).encode() for seed in range(12)]
+    rows = [(doc_id, data.decode()) for doc_id, data in enumerate(texts)]
+    groups, covered = defaultdict(list), set()
+    found = repeat_groups(documents(spark, rows), RepeatSettings(36))
+    for _, length, _, n, start in found.collect():
+        groups[texts[n][start : start + length]].append((n, start))
+        covered.update((n, place) for place in range(start, start + length))
+    whole = maximal_repeats(texts, [1] * len(texts), 36, RangeHasher())
+    true = {repeat.content: sorted(repeat.places) for repeat in whole}
+    assert all(true[content] == sorted(places) for content, places in groups.items())
+    runs = ((n, run) for n, _, removed, _ in brute_force(rows, 36) for run in removed)
+    assert covered == {(n, place) for n, run in runs for place in range(*run)}

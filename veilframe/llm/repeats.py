@@ -18,7 +18,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -32,7 +32,8 @@ from veilframe.workspace import materialize
 BLOCK_WINDOWS = 1 << 17
 BATCH_SEGMENTS = 256
 
-_SEGMENT = ["anchor", "digest"]
+# The columns that tell distinct segments apart.
+SEGMENT = ["anchor", "digest"]
 
 
 @dataclass(frozen=True)
@@ -64,14 +65,14 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     Repeats may overlap and may lie in one document, but never span two. Null texts are empty.
     Every row counts, so a repeated row is a repeat; ids may be null. Other columns are ignored.
     """
-    places, found = _search(docs, settings, all_places=False)
+    places, found = search_segments(docs, settings, all_places=False)
     end = F.col("offset") + F.col("length")
-    covered = found.groupBy(*_SEGMENT, "copies").agg(
+    covered = found.groupBy(*SEGMENT, "copies").agg(
         _union(F.collect_list(_span(F.col("offset"), end))).alias("runs")
     )
     moved = F.transform("runs", lambda run: _span(places.start + run.start, places.start + run.end))
     removals = materialize(
-        attach_summary(places, materialize(covered), _SEGMENT, "copies")
+        attach_summary(places, materialize(covered), SEGMENT, "copies")
         .select("key", F.explode(moved).alias("run"))
         .groupBy("key")
         .agg(_union(F.collect_set("run")).alias("removed"))
@@ -88,51 +89,6 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     return rows.select("doc_id", "n_bytes", "removed", _outside_runs().alias("kept"))
 
 
-def repeat_groups(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
-    """The repeated passages with all their occurrences, one per row.
-
-    Returns ``group_id``, ``length``, ``n_occurrences``, ``doc_id`` and the byte offset ``start``.
-    A suffix array sees a long repeat in overlapping parts, which are joined here as far as exactly
-    the same places share them. So a passage is reported in two groups if a long stretch in its
-    middle has further occurrences, and thus a group of its own. In text that repeats itself at
-    short distances, a group may list only some of its overlapping occurrences. Repeated rows are
-    counted, but listed once. Odd rows are treated as by ``remove_repeats``.
-    """
-    places, found = _search(docs, settings, all_places=True)
-    part = F.struct("group_id", "length", "n_occurrences", "offset")
-    parts = materialize(found.groupBy(*_SEGMENT, "copies").agg(F.collect_list(part).alias("parts")))
-    occurrences = materialize(
-        attach_summary(places.drop("length").distinct(), parts, _SEGMENT, "copies")
-        .select("key", "start", F.inline("parts"))
-        .withColumn("start", F.col("start") + F.col("offset"))
-    )
-    origins = occurrences.groupBy("group_id").agg(
-        F.min("start").alias("origin"), F.count("*").alias("n_places")
-    )
-    # Two parts have the same shape if their occurrences differ by one common shift.
-    shapes = (
-        attach_summary(occurrences, materialize(origins), ["group_id"], "n_places")
-        .groupBy("group_id", "n_places", "origin", F.expr("origin + length AS end"))
-        .agg(F.bit_xor(F.xxhash64("key", F.col("start") - F.col("origin"))).alias("shape"))
-    )
-    in_order = Window.partitionBy("shape").orderBy("origin", "group_id")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    joined = materialize(
-        shapes.withColumn("is_apart", F.col("origin") > reached)
-        .withColumn("passage", F.count_if("is_apart").over(in_order))
-        .groupBy("shape", "passage", "n_places")
-        .agg(
-            F.min_by("group_id", F.struct("origin", "group_id")).alias("group_id"),
-            (F.max("end") - F.min("origin")).alias("length"),
-        )
-    )
-    return (
-        attach_summary(occurrences.drop("length"), joined, ["group_id"], "n_places")
-        .where(F.col("length").isNotNull())
-        .select(F.hex("group_id").alias("group_id"), "length", "n_occurrences", "key.doc_id", "start")
-    )
-
-
 def cut_segments(
     data: bytes, min_length: int, anchor_length: int, hasher: RangeHasher
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -159,7 +115,7 @@ def cut_segments(
     return starts, ends, anchors.repeat(n_parts)
 
 
-def _search(
+def search_segments(
     docs: DataFrame, settings: RepeatSettings, all_places: bool
 ) -> tuple[DataFrame, DataFrame]:
     """The places of the segments with a shared anchor, and the repeats in each distinct one."""
@@ -167,12 +123,13 @@ def _search(
         "key", F.lit(0).alias("start"), F.col("text").cast("binary").alias("data")
     )
     shared_places, shards = [], []
+    first_place = F.min(F.struct("key", "start", "length"))
     for anchor_length in settings.anchor_lengths:
         places = _with_shared_anchor(materialize(_segments(ranges, settings, anchor_length)))
         distinct = materialize(
-            places.groupBy(*_SEGMENT)
-            .agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "length")).alias("at"))
-            .select(*_SEGMENT, "copies", "at.*")
+            places.groupBy(*SEGMENT)
+            .agg(F.count("*").alias("copies"), first_place.alias("at"))
+            .select(*SEGMENT, "copies", "at.*")
         )
         shared_places.append(places)
         sizes = distinct.groupBy("anchor").agg(
@@ -186,11 +143,11 @@ def _search(
         sized = attach_summary(distinct, sizes, ["anchor"], "n_segments")
         shards.append(sized.where(~is_crowded).select(distinct.columns))
         crowded = attach_summary(places, sizes, ["anchor"], "n_places").where(is_crowded)
-        ranges = _with_data(materialize(crowded.select("key", "start", "length")), docs)
+        ranges = with_data(materialize(crowded.select("key", "start", "length")), docs)
 
     found = (
-        _with_data(materialize(reduce(DataFrame.union, shards)), docs)
-        .select(*_SEGMENT, "copies", "data")
+        with_data(materialize(reduce(DataFrame.union, shards)), docs)
+        .select(*SEGMENT, "copies", "data")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(
@@ -247,7 +204,7 @@ def _with_shared_anchor(places: DataFrame) -> DataFrame:
     return materialize(counted.where("count IS NOT NULL").drop("possible", "count"))
 
 
-def _with_data(ranges: DataFrame, docs: DataFrame) -> DataFrame:
+def with_data(ranges: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the bytes that ``key``, ``start`` and ``length`` point to, joining each text once."""
 
     def with_bytes(part: Column) -> Column:
