@@ -71,11 +71,12 @@ def test_trees_learn_an_interaction_and_calibration_recovers_probabilities():
 def test_precision_and_recall_on_unseen_examples(model):
     wanted = found = added = wrongly_added = 0
     for text, spans in made_up_examples(1500, seed=1):
-        findings = model.find(text)
-        wanted += len(spans)
-        found += sum(finding[:3] in spans for finding in findings)
-        added += sum(not finding[4] for finding in findings)
-        wrongly_added += sum(not finding[4] and finding[:3] not in spans for finding in findings)
+        personal = {place for _, start, end in spans for place in range(start, end)}
+        findings = [(set(range(*bounds)), strict) for _, *bounds, _, strict in model.find(text)]
+        wanted += bool(personal)
+        found += bool(personal) and personal == set().union(*(places for places, _ in findings))
+        added += sum(not strict for _, strict in findings)
+        wrongly_added += sum(not strict and not places <= personal for places, strict in findings)
     assert found / wanted > 0.95 and wrongly_added / added < 0.03
 
 
@@ -96,7 +97,8 @@ def test_precision_and_recall_on_unseen_examples(model):
     ],
 )
 def test_format_and_context_decide_what_the_model_adds(model, text, expected):
-    assert [text[start:end] for _, start, end, *_ in model.find(text)] == [expected] * bool(expected)
+    found = [text[start:end] for _, start, end, *_ in model.find(text)]
+    assert found == ([expected] if expected else [])
 
 
 @pytest.mark.parametrize("unit", ["a", "0", "a@", "a.", "+1", "::"])
@@ -108,13 +110,13 @@ def test_hostile_texts_take_no_quadratic_time(model, unit):
 
 def test_redaction_covers_whole_texts_and_odd_rows(spark, model):
     long = prose(1, 200_000)
-    rows = [(1, f"😀 {long} a@b.example"), (2, "x +4222222222222 y"), (3, None), (4, ""), (None, "1")]
-    docs = documents(spark, [*rows, rows[1]])
+    rows = [(1, f"😀 {long} jürgen@mailbay.example"), (2, "x +4222222222222 y")]
+    docs = documents(spark, [*rows, rows[1], (3, None), (4, ""), (None, "1")])
     text = F.col("text")
     found = docs.select("doc_id", redacted(text, model), personal_data_in(text, model)["start"])
     assert rows_of(found) == [
         (None, "1", []),
-        (1, f"😀 {long} [EMAIL]", [len(long) + 3]),
+        (1, f"😀 {long} [EMAIL]", [len(long) + 3, len(long) + 5]),
         *[(2, "x [PHONE] y", [3, 2])] * 2,
         *((3, None, []), (4, "", [])),
     ]

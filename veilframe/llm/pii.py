@@ -57,15 +57,16 @@ class PiiModel:
     def find(self, text: str) -> list[tuple[str, int, int, float, bool]]:
         """Each span with its probability and whether it is strict, ordered by kind and start."""
         found = [(*span, 1.0, True) for span in strict_spans(text)]
-        is_taken = np.zeros(len(text), bool)
+        is_strict, is_taken = np.zeros((2, len(text)), bool)
         for _, start, end, *_ in found:
-            is_taken[start:end] = True
-        # Of about equally likely spans the longest wins, so that no part of a value is left.
-        ranked = sorted(self._accepted(text), key=lambda a: (-round(a[1], 1), a[0].start - a[0].end))
-        for span, probability in ranked:
-            if not is_taken[span.start : span.end].any():
-                is_taken[span.start : span.end] = True
-                found.append((*span, probability, False))
+            is_strict[start:end] = True
+        for (kind, start, end), probability in sorted(self._accepted(text), key=_precedence):
+            if not is_taken[start:end].any():
+                is_taken[start:end] = True
+                # A strict rule may have caught only part of the value. The rest is added.
+                edges = np.flatnonzero(np.diff(is_strict[start:end], prepend=True, append=True))
+                rests = (start + edges).reshape(-1, 2).tolist()
+                found += [(kind, *rest, probability, False) for rest in rests]
         return sorted(found, key=lambda finding: (KINDS.index(finding[0]), finding[1]))
 
     def _accepted(self, text: str) -> Iterator[tuple[Span, float]]:
@@ -130,12 +131,15 @@ def personal_data_in(text: Column, model: PiiModel) -> Column:
 
 
 def redacted(text: Column, model: PiiModel) -> Column:
-    """The text with each span replaced by its kind, as in ``[EMAIL]``. Null stays null."""
+    """The text with each span replaced by its kind, as in ``[EMAIL]``. Null stays null.
+
+    Spans that touch or overlap become one mark, of the kind that comes first.
+    """
 
     def redact(text: str) -> str:
         parts, done = [], 0
         for kind, start, end, *_ in sorted(model.find(text), key=lambda finding: finding[1]):
-            if start >= done:
+            if start > done or not parts:
                 parts += [text[done:start], f"[{kind.upper()}]"]
             done = max(done, end)
         return "".join(parts) + text[done:]
@@ -149,6 +153,12 @@ def redacted(text: Column, model: PiiModel) -> Column:
     return redact_all(text.cast("string"))
 
 
+def _precedence(accepted: tuple[Span, float]) -> tuple[float, int]:
+    """Of about equally likely spans the longest goes first, so that no part of a value is left."""
+    span, probability = accepted
+    return -round(probability, 1), span.start - span.end
+
+
 def _labelled_candidates(examples: Iterable[Example]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Kinds, features and labels. A candidate is right only with the exact bounds and kind."""
     found = [

@@ -39,7 +39,7 @@ _HARMLESS_FORMATS = [
     *("20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "20##-0#-2# 1#:3#:0#", "1#:2#:4#", "19##-20##"),
     *("^ ### ###", "^#.###.###", "^## ### ### ###", "#.########", "-^#.######", "^####.##"),
     *("978-#-##-######-#", "^####-####", "^#.#.####.###", "^# ^# ^# ^# ^# ^#", "^### ^### ^###"),
-    *("#. #.#. ^#", "%%:%%:%%:%%:%%:%%", "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "AB##&&&&&&&&&&&&"),
+    *("#. #.#. ^#", "%%:%%:%%:%%:%%:%%", "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "AB##&&&&&&&&"),
     *("%" * 32, "%" * 40, "&" * 40, "~@#.#.#", "^ @ ^#.##", "~ @~.~", "~~", "~_~", "~::add"),
     *("^" + "#" * length for length in (6, 7, 8, 9, 10, 11, 12, 14, 15, 17)),
 ]
@@ -59,7 +59,8 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span
             links += [" ", " ", " ", " ", " is ", " no. ", ", ", ".\n"]
         link = dice.choice(links)
         before = _fill("~ ~ ~ ", dice) + lead + link
-        after = '"' * link.endswith('"') + _fill(dice.choice([" ~ ~", ". ~", ", ~", "\n~", ""]), dice)
+        closing = '"' if link.endswith('"') else ""
+        after = closing + _fill(dice.choice([" ~ ~", ". ~", ", ~", "\n~", ""]), dice)
         spans = [] if kind == "harmless" else [Span(kind, len(before), len(before) + len(value))]
         yield before + value + after, spans
 
