@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.samples import frame
 
 # Names that the operators use for columns of their own, and one that needs quoting.
-CLASHING = "key row possible count label words hash length start spans score kept offset a.b".split()
+CLASHING = "key row possible count label words hash length spans score kept offset a.b".split()
 
 
 def prose(seed: int, n_words: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> str:

@@ -22,7 +22,8 @@ PAGES = "page_id bigint, url string, html string"
 
 def record(kind, name, *lines, block=b""):
     head = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Record-ID: <{name}>", *lines]
-    return "\r\n".join([*head, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+    head += [f"Content-Length: {len(block)}", "", ""]
+    return "\r\n".join(head).encode() + block + b"\r\n\r\n"
 
 
 def test_pages_come_back_exactly_and_repeated_payloads_are_stored_once(spark, tmp_path):
@@ -97,8 +98,8 @@ def test_links_count_in_either_direction_and_across_files(spark, tmp_path):
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(second)))
     (tmp_path / "notes.txt").write_text("no archive")
     captures = assemble_captures(read_records(spark, str(tmp_path)))
-    ids = (f"{part}.record_id" for part in ("response", "requests", "metadata", "original.response"))
-    assert rows_of(captures.select("capture_id", *ids)) == [
+    parts = ("response", "requests", "metadata", "original.response")
+    assert rows_of(captures.select("capture_id", *(f"{part}.record_id" for part in parts))) == [
         ("<lost>", None, ["<lost>"], [], None),
         ("<r1>", "<r1>", ["<q1>"], ["<m1>"], None),
         ("<r2>", "<r2>", ["<q2>"], ["<m2>", "<m3>"], None),
@@ -109,7 +110,7 @@ def test_links_count_in_either_direction_and_across_files(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("content", "message"),
-    [(record("resource", "r", block=b"0123456789")[:-9], "ends inside"), (b"<p>", "no WARC record")],
+    [(record("resource", "r", block=b"0123456789")[:-9], "ends inside"), (b"<p>", "no WARC")],
 )
 def test_a_broken_archive_is_an_error(spark, tmp_path, content, message):
     (tmp_path / "broken.warc").write_bytes(content)

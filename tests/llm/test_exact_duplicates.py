@@ -16,7 +16,7 @@ LONG = prose(1, 150_000)
 
 def test_the_longest_text_then_the_smallest_id_stays(spark):
     rows = [
-        *((1, "ab"), (2, "a b"), (3, "a\tb"), (None, "ab\r"), (4, "a b"), (5, "Ab")),
+        *((1, "ab"), (2, "a b"), (3, "a\tb"), (None, "ab\r"), (4, "a\xa0b"), (5, "Ab")),
         *((6, None), (7, ""), (8, " \n\x0b\x0c")),
         *((9, LONG + "x"), (10, LONG + "y"), (11, LONG + " y")),
         *((12, "twice"), (12, "twice"), (None, "nameless")),

@@ -20,7 +20,7 @@ def test_phrases_are_found_at_every_place_where_their_words_stand_together(spark
     dice = random.Random(0)
     words = "MIT mit MİT license LICENSE licensé apache general public public_license 2".split()
     texts = [
-        "".join(dice.choice(words) + dice.choice([*"  \n-_", ", ", " "]) for _ in range(60))
+        "".join(dice.choice(words) + dice.choice([*"  \n-_", ", ", "\xa0"]) for _ in range(60))
         for _ in range(40)
     ]
     texts.append(prose(1, 100_000) + " mit license" * 2000)

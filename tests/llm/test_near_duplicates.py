@@ -31,7 +31,7 @@ def brute_force(rows, similarity):
 
 
 def varied_texts():
-    texts = [None, "", " \t", "one", "ONE", "one two", "É", "é", "a b", "a b", "x " * 500, "x"]
+    texts = [None, "", " \t", "one", "ONE", "one two", "É", "é", "a\xa0b", "a b", "x " * 500, "x"]
     for seed, n_words in enumerate([12, 30, 60, 150, 400]):
         base = prose(seed, n_words)
         texts += [edited(base, 100 * seed + n, n * n_words // 200) for n in range(10)]

@@ -49,13 +49,15 @@ def sequences_of(placements, capacity):
 def test_looking_up_words_gives_the_tokenizers_own_ids(name, monkeypatch):
     monkeypatch.setattr(tokens, "MAX_KNOWN_WORDS", 3000)
     dice = random.Random(0)
-    parts = [*"    \n\n\t\r\0\x1c\x85\xa0  　'.,-12éß語😀", "the", "s", "ll", "'re", "I"]
+    parts = [*"    \n\n\t\r\0\x1c\x85\xa0\u1680\u2003\u3000'.,-12éß語😀", *"àíÿ×жЀ"]
+    parts += ["the", "s", "ll", "'re", "I"]
     texts = ["".join(dice.choices(parts, k=dice.randrange(30))) for _ in range(4000)]
     texts += ["a <|endoftext|> b", "x" * 500, "", ""]
     encoder, tokenizer = WordEncoder(definition(name)), Tokenizer.from_str(definition(name))
     for start, end in [(0, 2000), (1000, len(texts)), (len(texts) - 2, len(texts))]:
-        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts)[start:end])]
-        assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts[start:end]]
+        found = encoder.encode(pa.array(texts)[start:end])
+        expected = tokenizer.encode_batch(texts[start:end], add_special_tokens=False)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [e.ids for e in expected]
 
 
 def test_documents_come_back_whole_from_their_sequences(spark):
@@ -128,7 +130,8 @@ def test_partitions_with_a_gap_exchange_pieces_and_need_fewer_sequences(spark):
 def test_certified_partitions_are_not_packed_again(spark):
     packing = pack_pieces(frame(spark, [(60, -1)] * 90, "length int, offset int"), 100, 10)
     assert len(sequences_of(packing.placements, 100)) == 90
-    assert {(r.round, r.n_sequences - r.lower_bound) for r in packing.certificates.collect()} == {(0, 0)}
+    gaps = packing.certificates.selectExpr("round", "n_sequences - lower_bound").distinct()
+    assert rows_of(gaps) == [(0, 0)]
 
 
 @pytest.mark.parametrize("length", [None, 0, 101])

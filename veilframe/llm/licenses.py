@@ -98,10 +98,11 @@ def _vote(docs: DataFrame, known: DataFrame) -> DataFrame:
 def _merge_diagonals(votes: DataFrame, known: DataFrame) -> DataFrame:
     """Per document, the ``spans`` of the bands of diagonals with enough votes for a match."""
     needed = F.floor(F.col("min_score") * F.size("grams")).alias("needed")
+    rules = known.select("template_no", "width", "drift", needed)
     in_order = Window.partitionBy("key", "template_no").orderBy("diagonal")
     step = F.col("diagonal") - F.lag("diagonal").over(in_order)
     return (
-        votes.join(F.broadcast(known.select("template_no", "width", "drift", needed)), "template_no")
+        votes.join(F.broadcast(rules), "template_no")
         .withColumn("is_apart", step > F.col("drift"))
         .withColumn("band", F.count_if("is_apart").over(in_order))
         .groupBy("key", "template_no", "band", "needed")

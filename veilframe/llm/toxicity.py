@@ -53,6 +53,11 @@ class Tokens(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
 
+    def by_text(self) -> list[np.ndarray]:
+        """For each text, a row with the start and the end of each of its words."""
+        offsets = np.stack([self.starts, self.ends], axis=1).astype(np.int32)
+        return [rows[1:] for rows in np.split(offsets, np.flatnonzero(self.chain.is_break)[1:])]
+
 
 class Featuriser:
     """Splits texts into words and hashes each word, its stems and its pair with the one before."""
@@ -153,11 +158,7 @@ def fit_examples(
         return ToxicityModel(crf.train([], 1 << FEATURE_BITS), Calibration(0, -math.inf))
     featuriser, array = Featuriser(), pa.array(texts, pa.string())
     batches = [featuriser.tokens(some) for some in slices(array, TRAINING_BATCH_BYTES)]
-    places = [
-        np.stack([tokens.starts[rows], tokens.ends[rows]], axis=1)[1:].astype(np.int32)
-        for tokens in batches
-        for rows in np.split(np.arange(len(tokens.starts)), np.flatnonzero(tokens.chain.is_break))[1:]
-    ]
+    places = [offsets for tokens in batches for offsets in tokens.by_text()]
     known: dict[str, str] = {}
     words = [
         [known.setdefault(word := text[start:end], word) for start, end in offsets.tolist()]

@@ -27,6 +27,7 @@ CHUNK_BYTES = 1 << 20
 # A longer header line means that the file is no archive.
 MAX_LINE_BYTES = 16 << 20
 
+_LAYOUT = b"WARC/1.1\r\n%b\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n"
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 
 _RECORDS = pa.schema(
@@ -106,8 +107,8 @@ def _write_file(
         for batch in chain([first], batches):
             for head, block in zip(batch["head"], batch["block"]):
                 data = block.as_py()
-                record = b"WARC/1.1\r\n%b\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n"
-                stream.write(gzip.compress(record % (head.as_py(), len(data), data), level, mtime=0))
+                record = _LAYOUT % (head.as_py(), len(data), data)
+                stream.write(gzip.compress(record, level, mtime=0))
             count += len(batch)
     store.move(draft, posixpath.join(folder, name))
     yield pa.record_batch({"name": [name], "n_records": [count]})
@@ -118,9 +119,10 @@ def _read_file(path: str, with_payloads: bool) -> Iterator[tuple[tuple, int]]:
     store, location = _locate(path)
     with io.BufferedReader(store.open_input_stream(location), CHUNK_BYTES) as stream:
         lines = iter(lambda: stream.readline(MAX_LINE_BYTES), b"")
-        for version in filter(bytes.strip, lines):
+        for number, version in enumerate(filter(bytes.strip, lines)):
             head = _fields(b"\n".join(iter(lambda: next(lines, b"").rstrip(b"\r\n"), b"")))
-            named = dict(head)
+            # A record that lacks its id gets one, so that it can't be confused with another.
+            named = {"warc-record-id": f"<{path}#{number}>", **dict(head)}
             if not version.startswith(b"WARC/") or not named.get("content-length", "").isdecimal():
                 raise ValueError(f"{path} holds something that is no WARC record")
             length = int(named["content-length"])
