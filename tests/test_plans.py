@@ -69,7 +69,8 @@ def test_a_restarted_schedule_skips_stored_runs_and_retries_failed_ones(spark, j
 
 
 def test_only_the_deciding_responses_of_runs_still_to_store_are_parsed(spark, job, tmp_path):
-    frame(spark, [*LANDED, response(9)], RESPONSES).write.parquet(landed := str(tmp_path / "landed"))
+    landed = str(tmp_path / "landed")
+    frame(spark, [*LANDED, response(9)], RESPONSES).write.parquet(landed)
 
     def stored_records(runs, readable):
         body = F.when(F.col("response_id").isin(readable), F.col("body"))

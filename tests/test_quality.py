@@ -61,7 +61,8 @@ def test_an_import_sends_each_row_to_the_table_or_the_quarantine_once(spark, tmp
     frame(spark, people, PERSONS).drop("website").write.parquet(export)
     persons = Table(spark, str(tmp_path / "persons"), PERSONS)
     with caplog.at_level("INFO", "veilframe"):
-        first, again = (import_with_quarantine(persons, export, str(quarantine), "may") for _ in "12")
+        first = import_with_quarantine(persons, export, str(quarantine), load="may")
+        again = import_with_quarantine(persons, export, str(quarantine), load="may")
     assert rows_of(first) == [("birthday_not_band", 1), ("imported", 1), ("unmasked_identifier", 1)]
     assert rows_of(again) == []
     assert "missing=('website',)" in caplog.text
@@ -83,13 +84,14 @@ def test_masking_an_export_lets_no_identifier_through_under_any_name(spark):
         "Source_Site": "north",
     }
     export = frame(spark, [leaky], ", ".join(f"{name} string" for name in leaky))
-    assert mask_identifiers(export, PRIVACY, also_keep=["source_site", "phone"]).first().asDict() == {
+    masked = mask_identifiers(export, PRIVACY, also_keep=["source_site", "phone"])
+    assert masked.first().asDict() == {
         **{"city": "Tarnby", "email": "b.test", "birthday": "[30-40]", "source_site": "north"},
         **dict.fromkeys(["phone", "streetname", "buildingnumber"], "****"),
     }
 
 
-def test_a_repair_leaves_no_identifier_in_the_table_even_if_interrupted(spark, tmp_path, monkeypatch):
+def test_a_repair_leaves_no_identifier_even_if_interrupted(spark, tmp_path, monkeypatch):
     job = replace(job_settings(str(tmp_path / "with space")), database="repaired")
     persons = Table(spark, job.table_path, PERSONS)
     leaky = stored_person(email="oswina@b.test", birthday="1990-03-15", phone="", image=None)

@@ -209,8 +209,8 @@ def test_a_clock_that_is_set_back_announces_no_run_twice_or_early(land, stored,
         process([run(1, 1), run(2, 2000)], [response(1), response(2)])
     # The first batch is replayed with the time of a clock that was a day ahead.
     offsets = Path(progress.path, "offsets", "0")
-    ahead = re.sub(r'(?<="batchTimestampMs":)\d+', lambda ms: str(int(ms[0]) + 86_400_000), offsets.read_text())
-    offsets.write_text(ahead)
+    millis = re.search(r'"batchTimestampMs":(\d+)', offsets.read_text())[1]
+    offsets.write_text(offsets.read_text().replace(millis, str(int(millis) + 86_400_000)))
     offsets.with_name(".0.crc").unlink()
     assert process([], []) == [(1,)]
     assert process([], [response(1, 1, 2), response(2, 1, 2)]) == [(1,)]

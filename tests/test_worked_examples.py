@@ -168,7 +168,8 @@ def test_whole_degrees_move_by_their_last_digit_in_steps_of_ten_km(ask):
 
 def test_the_search_finds_the_least_generalization_that_hides_five(ask):
     raw = [raw_record(n, city=f"City {n}", birthday=f"{1986 + 2 * n}-01-01") for n in range(5)]
-    assert ask("generalization_search", raw_persons=raw, countries=COUNTRIES) == [(1, 2, 0, 0, 1, 0)]
+    settings = ask("generalization_search", raw_persons=raw, countries=COUNTRIES)
+    assert settings == [(1, 2, 0, 0, 1, 0)]
 
 
 def test_the_field_audit_tells_absent_from_bad_and_skips_rejects(ask):

@@ -28,7 +28,7 @@ from veilframe.functions import dates, jitter
 from veilframe.functions.bands import band
 from veilframe.functions.contacts import email_provider
 from veilframe.records import each_record_once
-from veilframe.schemas import BIGINT, IDENTIFIERS, PERSONS, traced_persons
+from veilframe.schemas import BIGINT, PERSONS, traced_persons
 from veilframe.sources.tables import Table
 from veilframe.workspace import output_folder
 

@@ -120,8 +120,9 @@ def jitter_reversal_risk(
 def _match_crowds(
     probes: DataFrame, stored: DataFrame, crowded: DataFrame, tolerance: float, tile_rows: int
 ) -> DataFrame:
-    """Per probe and tile of a crowded cell: the matching ``rows``, and an ``example`` if only one."""
-    plans = materialize(probes.groupBy(_CELL).agg(F.count("*").alias("probes")).join(crowded, _CELL))
+    """Per probe and tile of a crowded cell: the matching ``rows``, and a lone one's ``example``."""
+    probed = probes.groupBy(_CELL).agg(F.count("*").alias("probes"))
+    plans = materialize(probed.join(crowded, _CELL))
 
     def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
         n_own, n_other = (F.ceil(F.col(count) / tile_rows) for count in (own, other))

@@ -1,9 +1,15 @@
 """Named queries that check the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from veilframe.dataset import AS_OF, job_settings, read_table, recorded_runs, table_path, working_copy
+from veilframe.dataset import (
+    AS_OF,
+    job_settings,
+    read_table,
+    recorded_runs,
+    table_path,
+    working_copy,
+)
 from veilframe.quality import deliveries, json_audit, raw_audit, repair, replays, validation
 from veilframe.schemas import PERSONS
 from veilframe.sources.tables import Table

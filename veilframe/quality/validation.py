@@ -74,7 +74,7 @@ def import_with_quarantine(
 ) -> DataFrame:
     """Append an export's properly de-identified rows, and set the others aside with their reason.
 
-    Returns the number of rows that this call has written, per value of ``count_by`` and ``outcome``.
+    Returns how many rows this call has written, per value of ``count_by`` and ``outcome``.
     Refused rows keep their content, so the quarantine needs the protection of raw data. With a
     ``load`` name, the import is safe to repeat, and a repeat counts nothing.
     """

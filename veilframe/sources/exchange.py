@@ -62,7 +62,8 @@ def export_parquet(rows: DataFrame, folder: str, replace: bool = False) -> int:
     if not is_taken or replace and _is_export(spark, folder):
         with files.staged_folder(spark, folder) as draft:
             count = write_counted(rows, draft)
-            files.write_text(spark, f"{draft}/{_MANIFEST}", "\n".join(files.list_names(spark, draft)))
+            names = files.list_names(spark, draft)
+            files.write_text(spark, f"{draft}/{_MANIFEST}", "\n".join(names))
             if is_taken:
                 log.info("The earlier export is kept in %s", files.supersede(spark, folder, folder))
         return count
