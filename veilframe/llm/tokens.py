@@ -2,7 +2,9 @@
 
 import json
 import os
+import re
 import string
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -23,8 +25,8 @@ SLICE_BYTES = 2 << 20
 MAX_KNOWN_WORDS = 600_000
 MAX_KNOWN_WORD_BYTES = 32
 
-# The tokenizer's results are far larger than their ids, so it gets little text at a time.
-ENCODE_BYTES = 64 << 10
+# Latin and Cyrillic letters, perhaps after a space.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+")
 
 _PIECES = pa.schema(
     {
@@ -86,9 +88,10 @@ def tokenize_pieces(docs: DataFrame, form: SequenceFormat = SequenceFormat()) ->
 class WordEncoder:
     """Gives a tokenizer's ids, but asks it only once for each distinct word.
 
-    A byte-level BPE tokenizer never merges across the start of a space that precedes a word, nor
-    from an ASCII letter into any other ASCII character. Texts are cut there and the parts looked
-    up. Other kinds of tokenizers, and texts that spell out an added token, are not cut.
+    A byte-level BPE tokenizer never merges across the start of a space that precedes a word,
+    across either end of such a line break, or from an ASCII letter into any other ASCII character.
+    Texts are cut there and the parts looked up. Other kinds of tokenizers, and texts that spell
+    out an added token, are not cut.
     """
 
     def __init__(self, definition: str) -> None:
@@ -105,6 +108,10 @@ class WordEncoder:
         )
         self._added_tokens = [token["content"] for token in settings["added_tokens"]]
         self._known: dict[bytes, bytes] = {}
+        self._model = self._tokenizer.model
+        # A byte-level vocabulary spells the unprintable bytes with the characters from U+0100 on.
+        moved = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+        self._spellings = [256 + moved.index(b) if b in moved else b for b in range(256)]
         byte = np.arange(256)
         self._is_letter = np.isin(byte, list(string.ascii_letters.encode()))
         # White space beyond ASCII starts with one of these four bytes.
@@ -123,9 +130,13 @@ class WordEncoder:
     def _cuts(self, texts: pa.Array, bounds: np.ndarray, data: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
         if self._can_cut and len(data):
-            is_letter = self._is_letter[data]
+            is_cut[bounds] = True
+            starts_word = self._starts_word.take(data[1:]) & ~is_cut[1:-1]
+            is_letter = self._is_letter.take(data)
             is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
-            is_cut[:-2] |= (data[:-1] == 0x20) & self._starts_word[data[1:]]
+            ends_line = (data[:-1] == 0x0A) & starts_word
+            is_cut[:-2] |= (data[:-1] == 0x20) & starts_word | ends_line
+            is_cut[1:-1] |= ends_line
             for token in self._added_tokens:
                 for row in np.flatnonzero(pc.match_substring(texts, token)):
                     is_cut[bounds[row] : bounds[row + 1]] = False
@@ -133,22 +144,26 @@ class WordEncoder:
         return np.flatnonzero(is_cut)
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False)
-        ids = list(map(self._known.get, words))
-        missing = [place for place, found in enumerate(ids) if found is None]
-        if len(self._known) + len(missing) > MAX_KNOWN_WORDS:
-            self._known.clear()
-        unknown = distinct.take(pa.array(missing, pa.int64())).cast(pa.large_string())
-        for place, found in zip(missing, self._ask_tokenizer(unknown)):
-            ids[place] = found
-            if len(words[place]) <= MAX_KNOWN_WORD_BYTES:
-                self._known[words[place]] = found
-        return pa.array(ids, pa.large_binary())
-
-    def _ask_tokenizer(self, texts: pa.Array) -> Iterator[bytes]:
-        for some in slices(texts, ENCODE_BYTES):
-            encoded = self._tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)
-            yield from (np.array(one.ids, TOKEN_ID).tobytes() for one in encoded)
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
+        if len(self._known) > MAX_KNOWN_WORDS:
+            # Common words are met early, so the latest ones make room.
+            for _ in range(len(self._known) - MAX_KNOWN_WORDS * 3 // 4):
+                self._known.popitem()
+        known = self._known.get
+        return pa.array([known(word) or self._learn(word) for word in words], pa.large_binary())
+
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self._can_cut and _PLAIN_WORD.fullmatch(text):
+            # The tokenizer would hand this to its model in one piece. Doing so here is far faster.
+            spelled = word.decode("latin-1").translate(self._spellings)
+            numbers = [token.id for token in self._model.tokenize(spelled)]
+        else:
+            numbers = self._tokenizer.encode(text, add_special_tokens=False).ids
+        ids = struct.pack(f"<{len(numbers)}I", *numbers)
+        if len(word) <= MAX_KNOWN_WORD_BYTES:
+            self._known[word] = ids
+        return ids
 
 
 def _layout(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
