@@ -122,3 +122,9 @@ def test_groups_among_near_copies_are_maximal_complete_and_cover_all_repeats(spa
     assert all(true[content] == sorted(places) for content, places in groups.items())
     runs = ((n, run) for n, _, removed, _ in brute_force(rows, 36) for run in removed)
     assert covered == {(n, place) for n, run in runs for place in range(*run)}
+
+
+def test_two_copies_of_a_very_long_text_are_removed_whole(spark):
+    long = random.Random(0).randbytes(3_000_000).hex()
+    found = remove_repeats(documents(spark, [(1, f"<{long}>"), (2, long)])).collect()
+    assert sorted((row.doc_id, bytes(row.kept)) for row in found) == [(1, b"<>"), (2, b"")]

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from veilframe.llm.documents import flag_possible, keyed_texts, with_texts
+from veilframe.llm.documents import flag_possible, keyed_texts, slices, with_texts
 from veilframe.llm.rolling import RangeHasher
 from veilframe.llm.suffix_array import maximal_repeats
 from veilframe.operators.joins import attach_summary
@@ -32,6 +32,8 @@ from veilframe.workspace import materialize
 BLOCK_WINDOWS = 1 << 17
 BATCH_SEGMENTS = 256
 
+SLICE_BYTES = 1 << 20
+
 # The columns that tell distinct segments apart.
 SEGMENT = ["anchor", "digest"]
 
@@ -79,14 +81,15 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     )
 
     texts = flag_possible(keyed_texts(docs), removals.select("key.doc_id"), "doc_id")
-    touched = texts.where("possible").join(removals, "key", "left")
-    rows = touched.unionByName(texts.where(~F.col("possible")), allowMissingColumns=True).select(
+    rows = texts.select("key", "doc_id", "possible", F.col("text").cast("binary").alias("data"))
+    touched = rows.where("possible").join(removals, "key", "left")
+    touched = touched.withColumn("kept", _without_runs(F.col("data"), F.col("removed")))
+    return touched.unionByName(rows.where("NOT possible"), allowMissingColumns=True).select(
         "doc_id",
-        F.col("text").cast("binary").alias("data"),
-        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.length("data").cast("long").alias("n_bytes"),
         F.coalesce("removed", F.array()).alias("removed"),
+        F.coalesce("kept", "data").alias("kept"),
     )
-    return rows.select("doc_id", "n_bytes", "removed", _outside_runs().alias("kept"))
 
 
 def cut_segments(
@@ -207,17 +210,21 @@ def _with_shared_anchor(places: DataFrame) -> DataFrame:
 def with_data(ranges: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the bytes that ``key``, ``start`` and ``length`` point to, joining each text once."""
 
-    def with_bytes(part: Column) -> Column:
-        return part.withField("data", F.substring("bytes", part.start + 1, part.length))
+    # Spark's own substring would copy the whole text once per range.
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pending = batch["ranges"]
+            for texts in slices(batch["text"].cast(pa.large_binary()), SLICE_BYTES):
+                own, pending = pending[: len(texts)], pending[len(texts) :]
+                rows = pa.RecordBatch.from_struct_array(own.flatten())
+                sources = texts.to_numpy(zero_copy_only=False).repeat(own.value_lengths())
+                bounds = zip(sources, rows["start"].to_pylist(), rows["length"].to_pylist())
+                data = [source[start : start + length] for source, start, length in bounds]
+                yield rows.append_column("data", pa.array(data, pa.binary()))
 
-    fields = [name for name in ranges.columns if name != "key"]
-    lists = ranges.groupBy("key").agg(F.collect_list(F.struct(*fields)).alias("ranges"))
-    return (
-        with_texts(lists, docs)
-        # A generator keeps the conversion from being repeated inside the lambda, once per range.
-        .select("key", "ranges", F.explode(F.array(F.col("text").cast("binary"))).alias("bytes"))
-        .select("key", F.inline(F.transform("ranges", with_bytes)))
-    )
+    lists = ranges.groupBy("key").agg(F.collect_list(F.struct(*ranges.columns)).alias("ranges"))
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in [*ranges.dtypes, ("data", "binary")])
+    return with_texts(lists, docs).mapInArrow(cut, schema)
 
 
 def _scan_shard(
@@ -268,11 +275,14 @@ def _union(spans: Column) -> Column:
     return F.zip_with(F.array_compact(gaps["end"]), F.array_compact(gaps["start"]), _span)
 
 
-def _outside_runs() -> Column:
-    """The bytes of ``data`` around the ``removed`` runs. Casts keep even broken UTF-8 as it is."""
-    parts = F.zip_with(
-        F.array_prepend("removed.end", F.lit(0).cast("long")),
-        F.array_append("removed.start", F.length("data").cast("long")),
-        lambda start, end: F.substring("data", start + 1, end - start).cast("string"),
-    )
-    return F.array_join(parts, "").cast("binary")
+def _without_runs(data: Column, runs: Column) -> Column:
+    def rest(text: bytes, removed: list[dict]) -> bytes:
+        edges = [0, *(run[edge] for run in removed for edge in ("start", "end")), len(text)]
+        return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+
+    @F.arrow_udf("binary")
+    def cut_out(texts: pa.Array, removals: pa.Array) -> pa.Array:
+        pairs = zip(texts, removals.to_pylist())
+        return pa.array((rest(text.as_py(), removed or []) for text, removed in pairs), pa.binary())
+
+    return cut_out(data, runs)
