@@ -120,7 +120,7 @@ def _components(sets: DataFrame, docs: DataFrame, similarity: Similarity) -> Dat
     )
     members = attach_summary(members, sizes, ["leader"], "n_members")
     # The leader joins every block, which ties the blocks of a group of copies together.
-    blocks = F.when(F.col("doc_id") == F.col("leader"), _all_of("n_blocks"))
+    blocks = F.when(F.xxhash64("key") == F.col("leader"), _all_of("n_blocks"))
     tiles = members.withColumns(
         {"label": F.col("doc_id"), "is_probe": F.lit(True), "probe_block": F.lit(0)}
     ).withColumn("block", F.explode(blocks.otherwise(F.array(_one_of("n_blocks")))))
@@ -143,21 +143,23 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
         F.xxhash64(F.lit(band), F.substring("registers", band * band_bytes + 1, band_bytes))
         for band in range(n_bands)
     )
-    bands = sets.select("doc_id", F.explode(F.array(*band_hashes)).alias("bucket"))
+    # A number stands in for the key. Should two collide, they merely share their neighbourhoods.
+    sets = sets.withColumn("member", F.xxhash64("key"))
+    bands = sets.select("member", F.explode(F.array(*band_hashes)).alias("bucket"))
     shared = materialize(
         bands.groupBy("bucket")
-        .agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
+        .agg(F.min("member").alias("leader"), F.count("*").alias("size"))
         .where("size > 1")
     )
     bands = flag_possible(bands, shared, "bucket").where("possible")
     leaders = (
         attach_summary(bands, shared, ["bucket"], "size")
         .where("size > 1")
-        .groupBy("doc_id")
+        .groupBy("member")
         .agg(F.collect_set("leader").alias("leaders"))
     )
     load = F.greatest(F.col("n_bytes") / similarity.block_bytes, F.lit(1 / similarity.block_docs))
-    return sets.join(leaders, "doc_id").select(
+    return sets.join(leaders, "member").select(
         "doc_id",
         "key",
         "n_shingles",
