@@ -108,16 +108,20 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_docs: int = 2400, max_doc_chars: int = 12_000
+    docs: DataFrame,
+    labels: DataFrame,
+    spans: str | None = None,
+    max_docs: int = 2400,
+    max_doc_chars: int = 12_000,
 ) -> ToxicityModel:
     """Train on at most ``max_docs`` labelled documents of at most ``max_doc_chars`` characters.
 
-    ``labels`` has ``doc_id`` and ``toxic``. If it also has ``spans`` of ``start`` and ``end``,
-    those that aren't null label the tokens directly. Rows with a null id, label or text teach
+    ``labels`` has ``doc_id`` and ``toxic``. ``spans`` may name its array of ``start`` and ``end``,
+    which labels the tokens wherever it isn't null. Rows with a null id, label or text teach
     nothing. Copies and near copies count once per label. Without any toxic example,
     the model scores everything 0.
     """
-    given = F.col("spans") if "spans" in labels.columns else F.lit(None)
+    given = F.col(spans) if spans else F.lit(None)
     labels = labels.where(F.col("doc_id").isNotNull()).select(
         "doc_id",
         F.col("toxic").cast("boolean"),
