@@ -7,6 +7,7 @@ from tests.samples import frame, response
 from veilframe import cli
 from veilframe.schemas import PERSONS, RESPONSES
 from veilframe.sources.http_service import HttpService
+from veilframe.sources.paging import RecordedService
 
 
 @pytest.fixture(autouse=True)
@@ -14,6 +15,7 @@ def offline_service(spark, monkeypatch):
     """Whatever is asked, the service answers with three made-up people for run 1."""
     answers = frame(spark, [response(1, people=3)], RESPONSES)
     monkeypatch.setattr(HttpService, "respond", lambda *_: answers)
+    monkeypatch.setattr(HttpService, "answer", RecordedService(answers).answer)
 
 
 @pytest.fixture
