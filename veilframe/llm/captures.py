@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veilframe.llm.documents import flag_possible
 from veilframe.llm.warc import write_records
 from veilframe.operators.joins import attach_summary
 from veilframe.workspace import materialize
@@ -50,16 +51,20 @@ def archive_pages(
     )
     moment = (captured_at or dt.datetime.now()).astimezone(dt.timezone.utc)
     records = _transaction(moment.strftime("%Y-%m-%dT%H:%M:%SZ"))
-    decided = attach_summary(pages, repeated, ["digest"], "copies")
+    # Only pages that may have a copy are shuffled.
+    pages = flag_possible(pages, repeated, "digest")
+    decided = attach_summary(pages.where("possible"), repeated, ["digest"], "copies").unionByName(
+        pages.where(~F.col("possible")), allowMissingColumns=True
+    )
     return write_records(decided.select(F.inline(records)), folder)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per capture in the result of ``read_records``.
 
-    A row has the ``capture_id``, the ``response`` (or revisit, or resource), the arrays ``requests``
-    and ``metadata``, and for a revisit the ``original`` capture's response and metadata. A link
-    counts whichever record states it, and metadata may also reach the response through its request.
+    A row has the ``capture_id``, the ``response`` (or revisit, or resource), the arrays
+    ``requests`` and ``metadata``, and for a revisit the ``original`` response and its metadata. A
+    link counts whichever record states it, and metadata may reach the response through its request.
     A record that is linked to several responses joins the one with the smallest id. One that
     reaches none is a capture without a response, so nothing is lost. A repeated response gives a
     repeated row; other repeated records are listed once. Other record types are left out.
@@ -101,9 +106,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     # A capture that cites nothing is routed by its own id, not by a null that most of them share.
     is_revisit = F.expr("response.record_type = 'revisit' AND response.refers_to IS NOT NULL")
     route = F.when(is_revisit, F.col("response.refers_to")).otherwise(F.col("capture_id"))
-    return attach_summary(captures.withColumn("cited", route), originals, ["cited"], "count").select(
-        *captures.columns, F.when(is_revisit, F.col("original")).alias("original")
-    )
+    resolved = attach_summary(captures.withColumn("cited", route), originals, ["cited"], "count")
+    original = F.when(is_revisit, F.col("original"))
+    return resolved.select(*captures.columns, original.alias("original"))
 
 
 def metadata_field(metadata: Column, name: str) -> Column:
