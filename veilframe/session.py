@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keys derived from seeds and secrets stay out of printed plans and event logs.
     REDACTION_SETTING: KEY_PATTERN,
+    # Jobs of many small steps would otherwise compile the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression slows down wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
