@@ -5,13 +5,15 @@ present: a null text counts as empty, and rows are told apart by their id and te
 """
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from veilframe.session import session_settings
 from veilframe.workspace import materialize
 
 # A membership filter is broadcast as at most this many 64-bit words, whatever it holds.
@@ -72,6 +74,11 @@ def drop_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return clear.union(suspects.join(keys, "key", "anti")).select("row.*")
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, texts reach Python a few megabytes at a time, whatever their length."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+
+
 def slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     """Cut a batch into runs of whole texts: at most ``max_bytes``, and the text that crosses it."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()

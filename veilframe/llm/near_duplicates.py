@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from veilframe.llm import hyperminhash
-from veilframe.llm.documents import flag_possible, keep_once, keyed_texts, with_texts
+from veilframe.llm.documents import flag_possible, keep_once, keyed_texts, small_batches, with_texts
 from veilframe.llm.shingles import ShingleSets, shingle_hashes
 from veilframe.operators.components import connected_components
 from veilframe.operators.joins import attach_summary
@@ -67,11 +67,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     joins documents with exactly its set; else its component is null and it is kept. Other columns
     are ignored.
     """
-    rows = materialize(
-        keyed_texts(docs)
-        .select("key", F.octet_length("text").alias("n_bytes"), _sketch(similarity).alias("sketch"))
-        .select("key", "key.doc_id", "n_bytes", "sketch.*")
+    sketched = keyed_texts(docs).select(
+        "key", F.octet_length("text").alias("n_bytes"), _sketch(similarity).alias("sketch")
     )
+    with small_batches(docs.sparkSession):
+        rows = materialize(sketched.select("key", "key.doc_id", "n_bytes", "sketch.*"))
     member = F.struct("doc_id", "key", "n_bytes", "n_shingles", "registers")
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     sets = materialize(

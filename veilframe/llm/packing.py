@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veilframe.llm.documents import small_batches
 from veilframe.llm.tokens import SequenceFormat, tokenize_pieces
 from veilframe.workspace import materialize
 
@@ -36,7 +37,8 @@ class Packing(NamedTuple):
 
 def pack_documents(docs: DataFrame, form: SequenceFormat = SequenceFormat()) -> Packing:
     """Pack the pieces that ``tokenize_pieces`` cuts, each with a checksum in place of its ids."""
-    return pack_pieces(with_checksum(tokenize_pieces(docs, form)).drop("ids"), form.capacity)
+    with small_batches(docs.sparkSession):
+        return pack_pieces(with_checksum(tokenize_pieces(docs, form)).drop("ids"), form.capacity)
 
 
 def pack_pieces(

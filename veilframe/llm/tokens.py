@@ -21,8 +21,8 @@ TOKEN_ID = np.dtype("<u4")
 
 SLICE_BYTES = 2 << 20
 
-# A worker remembers the ids of this many words of up to this length, in about 100 MB.
-MAX_KNOWN_WORDS = 600_000
+# A worker remembers the ids of this many words of up to this length, in about 40 MB.
+MAX_KNOWN_WORDS = 250_000
 MAX_KNOWN_WORD_BYTES = 32
 
 # Latin and Cyrillic letters, perhaps after a space.
