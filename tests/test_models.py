@@ -179,3 +179,17 @@ def test_the_date_line_and_the_pole_do_not_split_a_point(spark):
     spots = [(0.0, 180.0), (0.0, -180.0), (90.0, 0.0), (90.0, 77.0), (5.0, 5.0)]
     people = [stored_person(latitude=north, longitude=east) for north, east in spots] * 3
     assert_settled_clusters(location_clusters(frame(spark, people, PERSONS), PROVIDER), people, 3)
+
+
+def test_segments_read_the_persons_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    places = [stored_person(latitude=n % 7 / 10, longitude=n % 11 / 20) for n in range(200)]
+    persons = frame(spark, places, PERSONS).mapInArrow(counted, PERSONS)
+    assert sum(row.user_count for row in location_clusters(persons, "b.test", 5).collect()) == 200
+    assert rows_read.value == 200

@@ -10,11 +10,18 @@ from tests import plain
 from tests.samples import MAY_FIRST, envelope, frame, json_person, raw_record, response, run
 from tests.support import rows_of, stored_text
 from veilframe.dataset import AS_OF, PRIVACY, job_settings, table_path
+from veilframe.functions.keyed import keyed_hash
 from veilframe.plans import merges
 from veilframe.plans.queries import latest_person_upsert
 from veilframe.plans.runs import failed_runs, run_batch, run_scheduled
 from veilframe.schemas import PERSONS, RAW_RECORDS, RESPONSES, RUNS
-from veilframe.session import SECRET_SETTING, session_secret, session_settings
+from veilframe.session import (
+    REDACTION_SETTING,
+    SECRET_SETTING,
+    keys_redacted,
+    session_secret,
+    session_settings,
+)
 from veilframe.sources.paging import RecordedService
 from veilframe.sources.tables import Table
 
@@ -133,3 +140,10 @@ def test_a_session_keeps_its_secret_and_takes_a_configured_one(spark):
     assert session_secret(spark) == session_secret(spark) != session_secret(spark.newSession())
     with session_settings(spark, {SECRET_SETTING: "made up for the test"}):
         assert session_secret(spark) == "made up for the test"
+
+
+def test_keys_stay_out_of_plans_in_a_session_with_its_own_redaction(spark, capsys):
+    with session_settings(spark, {REDACTION_SETTING: "theirs"}), keys_redacted(spark):
+        spark.range(1).select(keyed_hash("made up", F.lit("theirs"), F.col("id"))).explain()
+    plan = capsys.readouterr().out
+    assert "sha2" in plan and "key:" not in plan and "theirs" not in plan
