@@ -1,5 +1,6 @@
 """HyperMinHash sketches, and near duplicates against a comparison of all pairs."""
 
+import random
 import re
 from itertools import combinations
 
@@ -56,6 +57,19 @@ def test_groups_are_those_of_comparing_all_pairs(spark, similarity):
     assert rows_of(found) == brute_force(rows, similarity)
 
 
+def test_a_loose_group_far_larger_than_a_block_loses_no_link(spark):
+    dice, similarity, rows = random.Random(0), Similarity(4, block_docs=2), []
+    for doc_id in range(150):
+        words = prose(0, 90).split()
+        for _ in range(dice.randint(2, 4)):
+            place = 9 * dice.randrange(9)
+            words[place : place + dice.randrange(3)] = dice.choices("ab", k=dice.randrange(3))
+        rows.append((doc_id, " ".join(words)))
+    expected = brute_force(rows, similarity)
+    assert 20 < sum(kept for *_, kept in expected) < 130
+    assert rows_of(find_near_duplicates(documents(spark, rows), similarity).drop("key")) == expected
+
+
 def test_one_row_of_each_group_stays_whatever_its_id_and_length(spark):
     long, short = prose(1, 100_000), prose(2, 50)
     rows = [

@@ -6,16 +6,16 @@
 3. A task takes a block of a neighbourhood. It estimates similarities from the sketches, verifies
    the plausible ones exactly, skips pairs that are already connected and emits a spanning forest.
 4. A neighbourhood of several blocks gets a second pass for the pairs that the blocks kept apart.
-   It leaves out documents with too much text of their own to link with anything, and pairs within
-   the neighbourhood's main component. So neither boilerplate nor a huge group of copies leads to
-   quadratic work, and no candidate is dropped.
+   Its documents are bucketed anew by their rarest shingles, which keeps all similar pairs together
+   but parts those that only share boilerplate. There, only documents outside the main component
+   are compared. So a huge group of copies is never compared pair by pair, and no link is dropped.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -112,7 +112,18 @@ def _sketch(similarity: Similarity) -> Column:
 
 
 def _components(sets: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    members = materialize(_neighbourhoods(sets, similarity))
+    load = F.greatest(F.col("n_bytes") / similarity.block_bytes, F.lit(1 / similarity.block_docs))
+    sets = sets.select(
+        "doc_id",
+        "key",
+        "n_shingles",
+        "registers",
+        # A number stands in for the key. Should two collide, they merely share their neighbours.
+        F.xxhash64("key").alias("member"),
+        # Two documents always fit into a block, however long they are.
+        F.least(load, F.lit(0.5)).alias("load"),
+    )
+    members = _neighbourhoods(sets, _band_leaders(sets, similarity))
     sizes = materialize(
         members.groupBy("leader").agg(
             F.count("*").alias("n_members"), F.ceil(F.sum("load")).alias("n_blocks")
@@ -120,7 +131,7 @@ def _components(sets: DataFrame, docs: DataFrame, similarity: Similarity) -> Dat
     )
     members = attach_summary(members, sizes, ["leader"], "n_members")
     # The leader joins every block, which ties the blocks of a group of copies together.
-    blocks = F.when(F.xxhash64("key") == F.col("leader"), _all_of("n_blocks"))
+    blocks = F.when(F.col("member") == F.col("leader"), _all_of("n_blocks"))
     tiles = members.withColumns(
         {"label": F.col("doc_id"), "is_probe": F.lit(True), "probe_block": F.lit(0)}
     ).withColumn("block", F.explode(blocks.otherwise(F.array(_one_of("n_blocks")))))
@@ -129,22 +140,27 @@ def _components(sets: DataFrame, docs: DataFrame, similarity: Similarity) -> Dat
     if sizes.where("n_blocks > 1").isEmpty():
         return components
 
-    crowded = materialize(members.where("n_blocks > 1").drop("n_members", "n_blocks"))
-    viable = crowded.join(_loners(crowded, docs, similarity), "key", "left_anti")
-    tiles = materialize(_stray_tiles(materialize(_labelled(viable, components))))
-    return connected_components(links.union(_link_tiles(tiles, docs, similarity)))
+    crowded = sets.join(members.where("n_blocks > 1"), "member", "left_semi")
+    crowded = materialize(_labelled(crowded, components))
+    members = _neighbourhoods(crowded, _rare_shingle_leaders(crowded, docs, similarity))
+    more = materialize(_link_tiles(materialize(_stray_tiles(members)), docs, similarity))
+    return components if more.isEmpty() else connected_components(links.union(more))
+
+
+def _neighbourhoods(sets: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Each set once for every distinct ``leader`` among its buckets."""
+    lists = leaders.groupBy("member").agg(F.collect_set("leader").alias("leader"))
+    return materialize(sets.join(lists, "member").withColumn("leader", F.explode("leader")))
 
 
-def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row per set and ``leader`` of a bucket that it shares, with its ``load`` on a block."""
+def _band_leaders(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row per ``member`` and band that it shares, with that bucket's ``leader``."""
     band_bytes = similarity.band_registers * hyperminhash.REGISTER.itemsize
     n_bands = hyperminhash.BUCKETS // similarity.band_registers
     band_hashes = (
         F.xxhash64(F.lit(band), F.substring("registers", band * band_bytes + 1, band_bytes))
         for band in range(n_bands)
     )
-    # A number stands in for the key. Should two collide, they merely share their neighbourhoods.
-    sets = sets.withColumn("member", F.xxhash64("key"))
     bands = sets.select("member", F.explode(F.array(*band_hashes)).alias("bucket"))
     shared = materialize(
         bands.groupBy("bucket")
@@ -152,47 +168,48 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .where("size > 1")
     )
     bands = flag_possible(bands, shared, "bucket").where("possible")
-    leaders = (
-        attach_summary(bands, shared, ["bucket"], "size")
-        .where("size > 1")
-        .groupBy("member")
-        .agg(F.collect_set("leader").alias("leaders"))
-    )
-    load = F.greatest(F.col("n_bytes") / similarity.block_bytes, F.lit(1 / similarity.block_docs))
-    return sets.join(leaders, "member").select(
-        "doc_id",
-        "key",
-        "n_shingles",
-        "registers",
-        # Two documents always fit into a block, however long they are.
-        F.least(load, F.lit(0.5)).alias("load"),
-        F.explode("leaders").alias("leader"),
-    )
+    return attach_summary(bands, shared, ["bucket"], "size").where("size > 1")
 
 
-def _loners(members: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that share too few shingles with all others together to be linked with one."""
+def _rare_shingle_leaders(sets: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Like ``_band_leaders``, for buckets in which every linked pair of two components meets.
+
+    With shingles ordered from rare to common, all that two documents share lie at or after the
+    first that they share. So a document needs only the buckets of those shingles after which
+    enough remain (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008).
+    """
 
     @F.arrow_udf("array<bigint>")
     def hashes(texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.large_binary())
-        sets = [shingle_hashes(text.as_py(), similarity.shingle_words) for text in texts]
-        return pa.array([values.view(np.int64) for values in sets], pa.list_(pa.int64()))
-
-    sized = members.select("key", "n_shingles").distinct()
-    # Plain numbers let Spark merge the counts by hashing, before it shuffles them.
-    owner = [F.min(F.col("key")[part]).alias(part) for part in ("doc_id", "text_hash")]
-    unshared = (
-        with_texts(sized, docs)
-        .select("key", F.explode_outer(hashes("text")).alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("n_docs"), F.struct(*owner).alias("key"))
-        .where("n_docs = 1")
-        .groupBy("key")
-        .agg(F.count("*").alias("n_own"))
+        found = [shingle_hashes(text.as_py(), similarity.shingle_words) for text in texts]
+        return pa.array([values.view(np.int64) for values in found], pa.list_(pa.int64()))
+
+    about = ["member", "label", "n_shingles"]
+    texts = with_texts(sets.select("key", *about), docs)
+    with small_batches(docs.sparkSession):
+        shingles = materialize(texts.select(*about, F.explode(hashes("text")).alias("bucket")))
+    counts = materialize(shingles.groupBy("bucket").count().where("count > 1"))
+
+    percent, size, remaining = similarity.min_percent, F.col("n_shingles"), F.col("remaining")
+    rank = F.row_number().over(Window.partitionBy(about).orderBy("count", "bucket"))
+    prefixes = materialize(
+        attach_summary(shingles, counts, ["bucket"], "count")
+        .withColumn("remaining", size - rank + 1)
+        .where(F.isnotnull("count") & (100 * remaining >= percent * size))
+    )
+    mixed = materialize(
+        prefixes.groupBy("bucket")
+        .agg(
+            F.count("*").alias("n_members"),
+            F.min("member").alias("leader"),
+            F.min(size).alias("smallest"),
+            (F.min("label") < F.max("label")).alias("is_mixed"),
+        )
+        .where("is_mixed")
     )
-    may_lack = (100 - similarity.min_percent) * F.col("n_shingles")
-    return sized.join(unshared, "key").where(100 * F.col("n_own") > may_lack).select("key")
+    can_link = (100 + percent) * remaining >= percent * (size + F.col("smallest"))
+    return attach_summary(prefixes, mixed, ["bucket"], "n_members").where(can_link)
 
 
 def _stray_tiles(members: DataFrame) -> DataFrame:
