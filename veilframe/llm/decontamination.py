@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from veilframe.llm.documents import drop_rows, keyed_texts, with_texts
+from veilframe.llm.documents import drop_rows, flag_possible, keyed_texts, with_texts
 from veilframe.llm.words import run_hashes, run_hashes_by_width, shingle_set
 from veilframe.operators.joins import attach_summary
 from veilframe.workspace import materialize
@@ -76,7 +76,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds no item."""
-    return drop_rows(docs, materialize(find_contamination(docs, benchmark, settings).select("key")))
+    return drop_rows(docs, find_contamination(docs, benchmark, settings))
 
 
 def sketch_items(items: DataFrame, settings: SearchSettings) -> DataFrame:
@@ -109,14 +109,18 @@ def sketch_items(items: DataFrame, settings: SearchSettings) -> DataFrame:
 def find_candidates(docs: DataFrame, index: DataFrame, settings: SearchSettings) -> DataFrame:
     """The pairs of ``key`` and ``item`` in which the document has enough of the item's minima."""
     rows_by_width = dict(index.groupBy("width").count().collect())
-    if sum(rows_by_width.values()) <= settings.max_broadcast_rows:
-        index = F.broadcast(index)
     hashes = F.flatten(run_hashes_by_width(F.col("words"), sorted(rows_by_width)))
-    return (
+    probes = (
         keyed_texts(docs)
         .select("key", _words().alias("words"))
         .select("key", F.explode(F.array_distinct(hashes)).alias("hash"))
-        .join(index, "hash")
+    )
+    if sum(rows_by_width.values()) <= settings.max_broadcast_rows:
+        index = F.broadcast(index)
+    else:
+        probes = flag_possible(probes, index, "hash").where("possible")
+    return (
+        probes.join(index, "hash")
         .groupBy("key", "item", "width", "needed")
         .count()
         .where("count >= needed")
@@ -139,6 +143,8 @@ def _verify(
         .select("key", "width", _words().alias("words"))
         .select("key", F.explode(shingles).alias("shingle"))
     )
+    of_any_item = items.select(F.explode(shingles).alias("shingle"))
+    present = flag_possible(present, of_any_item, "shingle").where("possible")
     return (
         sought.join(present, ["key", "shingle"])
         .groupBy("key", "item", "item_shingles")
