@@ -1,6 +1,5 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
-import json
 import os
 import re
 import string
@@ -14,15 +13,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from veilframe.llm.documents import keyed_texts, slices
 
 TOKEN_ID = np.dtype("<u4")
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
-# A worker remembers the ids of this many words of up to this length, in about 40 MB.
-MAX_KNOWN_WORDS = 250_000
+# A worker remembers the ids of this many words of up to this length, in about 25 MB.
+MAX_KNOWN_WORDS = 150_000
 MAX_KNOWN_WORD_BYTES = 32
 
 # Latin and Cyrillic letters, perhaps after a space.
@@ -80,6 +80,7 @@ def tokenize_pieces(docs: DataFrame, form: SequenceFormat = SequenceFormat()) ->
                     for piece in _cut(ids + ending, form.capacity)
                 ]
                 yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
+            pa.default_memory_pool().release_unused()
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     return keyed_texts(docs).select("doc_id", "text").mapInArrow(tokenize, schema)
@@ -98,15 +99,15 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        splitter = settings["pre_tokenizer"] or {}
+        splitter = self._tokenizer.pre_tokenizer
         self._can_cut = (
-            settings["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
         )
-        self._added_tokens = [token["content"] for token in settings["added_tokens"]]
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added_tokens = [token.content for token in added]
         self._known: dict[bytes, bytes] = {}
         self._model = self._tokenizer.model
         # A byte-level vocabulary spells the unprintable bytes with the characters from U+0100 on.
