@@ -113,7 +113,7 @@ def test_groups_among_near_copies_are_maximal_complete_and_cover_all_repeats(spa
     texts = [edited(base, seed, seed % 5).encode() for seed in range(12)]
     rows = [(doc_id, data.decode()) for doc_id, data in enumerate(texts)]
     groups, covered = defaultdict(list), set()
-    found = repeat_groups(documents(spark, rows), RepeatSettings(36))
+    found = repeat_groups(documents(spark, rows), RepeatSettings(36, max_anchor_segments=2))
     for _, length, _, n, start in found.collect():
         groups[texts[n][start : start + length]].append((n, start))
         covered.update((n, place) for place in range(start, start + length))

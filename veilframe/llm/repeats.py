@@ -121,7 +121,10 @@ def cut_segments(
 def search_segments(
     docs: DataFrame, settings: RepeatSettings, all_places: bool
 ) -> tuple[DataFrame, DataFrame]:
-    """The places of the segments with a shared anchor, and the repeats in each distinct one."""
+    """The places of the segments with a shared anchor, and the repeats in each distinct one.
+
+    Without ``all_places``, just enough occurrences are reported to cover every repeated byte.
+    """
     ranges = keyed_texts(docs).select(
         "key", F.lit(0).alias("start"), F.col("text").cast("binary").alias("data")
     )
@@ -140,21 +143,27 @@ def search_segments(
         )
         is_crowded = F.col("n_segments") > settings.max_anchor_segments
         if anchor_length == settings.min_length or sizes.where(is_crowded).isEmpty():
-            shards.append(distinct)
+            shards.append(distinct.withColumn("shard", F.col("anchor")))
             break
-        sizes = materialize(sizes)
-        sized = attach_summary(distinct, sizes, ["anchor"], "n_segments")
-        shards.append(sized.where(~is_crowded).select(distinct.columns))
-        crowded = attach_summary(places, sizes, ["anchor"], "n_places").where(is_crowded)
-        ranges = with_data(materialize(crowded.select("key", "start", "length")), docs)
+        sizes = materialize(sizes.where(is_crowded))
+        sized = materialize(attach_summary(distinct, sizes, ["anchor"], "n_segments"))
+        if all_places:
+            settled = sized.where("n_segments IS NULL")
+            crowded = materialize(attach_summary(places, sizes, ["anchor"], "n_places"))
+        else:
+            # A segment with copies is a repeat in any company. One goes on, for others to match.
+            settled, crowded = sized.where("n_segments IS NULL OR copies > 1"), sized
+        shard = F.when(is_crowded, F.xxhash64(*SEGMENT)).otherwise(F.col("anchor"))
+        shards.append(settled.select(*distinct.columns, shard.alias("shard")))
+        ranges = with_data(crowded.where(is_crowded).select("key", "start", "length"), docs)
 
     found = (
         with_data(materialize(reduce(DataFrame.union, shards)), docs)
-        .select(*SEGMENT, "copies", "data")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
+        .select(*SEGMENT, "copies", "data", "shard")
+        .repartition("shard")
+        .sortWithinPartitions("shard")
         .mapInArrow(
-            lambda batches: _scan_shard(batches, settings.min_length, all_places),
+            lambda batches: _scan_shards(batches, settings.min_length, all_places),
             "anchor bigint, digest bigint, copies bigint, offset bigint, "
             "group_id binary, length bigint, n_occurrences bigint",
         )
@@ -227,14 +236,14 @@ def with_data(ranges: DataFrame, docs: DataFrame) -> DataFrame:
     return with_texts(lists, docs).mapInArrow(cut, schema)
 
 
-def _scan_shard(
+def _scan_shards(
     batches: Iterator[pa.RecordBatch], min_length: int, all_places: bool
 ) -> Iterator[pa.RecordBatch]:
     """A row per repeat and place. Without ``all_places``, only a place's longest repeat has one."""
     names = ["anchor", "digest", "copies", "offset", "group_id", "length", "n_occurrences"]
     hasher = RangeHasher()
-    for segments in _whole_anchors(batches):
-        _, _, copies, strings = zip(*segments)
+    for segments in _whole_shards(batches):
+        _, _, copies, strings, _ = zip(*segments)
         rows = []
         for repeat in maximal_repeats(strings, copies, min_length, hasher):
             group = xxh3_128_digest(repeat.content), len(repeat.content), repeat.n_occurrences
@@ -247,11 +256,11 @@ def _scan_shard(
             yield pa.record_batch(list(zip(*rows)), names)
 
 
-def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """Regroup rows that are sorted by anchor into small lists that split no anchor."""
+def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """Regroup rows that are sorted by their last column, the shard, into lists that split none."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     gathered = []
-    for _, segments in groupby(rows, itemgetter(0)):
+    for _, segments in groupby(rows, itemgetter(-1)):
         gathered += segments
         if len(gathered) >= BATCH_SEGMENTS:
             yield gathered
