@@ -33,7 +33,8 @@ def archive_pages(
     others become revisits of that record. A null id is the smallest, and rows that tie all keep the
     payload. Null html is empty, a null url is ``about:blank``, and white space and control
     characters in a url are escaped. A repeated row is the same capture, written twice under the
-    same identifiers. Other columns are ignored. Returns the list of files in the new ``folder``.
+    same identifiers. Other columns are ignored. Returns the list of files in the new ``folder``. An
+    empty table gives an empty folder.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     url = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\x00-\x20\x7F]", "%20")
@@ -67,7 +68,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     link counts whichever record states it, and metadata may reach the response through its request.
     A record that is linked to several responses joins the one with the smallest id. One that
     reaches none is a capture without a response, so nothing is lost. A repeated response gives a
-    repeated row; other repeated records are listed once. Other record types are left out.
+    repeated row; other repeated records are listed once. Other record types are left out. No
+    records give no rows.
     """
     records = materialize(records)
     is_response = F.col("record_type").isin("response", "revisit", "resource")

@@ -49,8 +49,9 @@ def find_contamination(
 
     Returns ``key``, ``doc_id``, ``item_id``, ``item_shingles``, ``shared_shingles`` and their ratio
     ``containment``. Words are runs of letters and digits, without regard to case. An item shorter
-    than a shingle must occur whole; one that is null or has no word matches nothing, as does such
-    a document. Repeated rows are reported once, null ids as null. Other columns are ignored.
+    than a shingle must occur whole; one that is null or has no word matches nothing, as does such a
+    document. Repeated rows are reported once, null ids as null. Other columns are ignored. Texts of
+    any length are read whole, and an empty table gives no rows.
     """
     named = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
     named = named.withColumn("item", F.unhex(F.md5(F.array_join("words", " "))))

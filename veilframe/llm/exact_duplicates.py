@@ -37,7 +37,8 @@ def find_exact_duplicates(
     Returns one row per input row: ``key``, ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
     the expressions over ``text`` that ``report`` names. The longest original text stays, then the
     smallest id, with a null id last. Null and empty texts form one group. Repeated rows all count
-    towards the size and share one verdict. Other columns are ignored.
+    towards the size and share one verdict. Other columns are ignored. Texts of any length are read
+    whole, and an empty table gives no rows.
     """
     report = report or {}
     texts = keyed_texts(docs)

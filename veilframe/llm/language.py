@@ -80,7 +80,8 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     """A struct of the likeliest ``lang`` and its ``score``: its mean probability over all bytes.
 
     A text that is null or has no letter is ``und`` with a score of 0, and so is any text if the
-    model knows no language. A tie goes to the language that sorts first.
+    model knows no language. A tie goes to the language that sorts first. Each text is read whole
+    and on its own, so other rows and columns, repeated or absent, make no difference.
     """
 
     @F.arrow_udf("lang string, score double")

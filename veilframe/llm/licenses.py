@@ -38,7 +38,8 @@ def find_license_spans(
     ``template`` and its ``label``, and as ``score`` the share of the template's k-grams that the
     span holds. One edit may add or drop up to ``max_drift`` words, or a quarter of the template if
     that is less. Null and empty texts have no spans. Repeated rows are reported once, null ids as
-    null. Other columns are ignored.
+    null. Other columns are ignored. Texts of any length are read whole, and an empty table gives no
+    rows.
     """
     known = _template_table(docs.sparkSession, templates, gram_words, max_drift)
     spans = materialize(_merge_diagonals(_vote(docs, known), known))

@@ -65,7 +65,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     ``component_id``, and whether that is the row's own as ``kept``. A text that is null or has no
     word is linked with nothing. Rows that share an id count as one document. A row without an id
     joins documents with exactly its set; else its component is null and it is kept. Other columns
-    are ignored.
+    are ignored. Texts of any length are read whole, and an empty table gives no rows.
     """
     sketched = keyed_texts(docs).select(
         "key", F.octet_length("text").alias("n_bytes"), _sketch(similarity).alias("sketch")

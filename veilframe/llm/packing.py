@@ -50,7 +50,7 @@ def pack_pieces(
     that is null or not between 1 and the capacity is an error. All other columns travel with their
     rows, so leave out token ids; ``fill_sequences`` brings them back. Columns named like the two
     new ones are replaced. Ties are broken by a hash of the row. Exchanges end when all partitions
-    are certified, when one saves nothing, or after ``max_exchanges``.
+    are certified, when one saves nothing, or after ``max_exchanges``. No pieces give no sequences.
     """
     rows = materialize(
         pieces.drop("sequence_id", "offset").select(

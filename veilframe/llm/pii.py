@@ -117,7 +117,9 @@ def personal_data_in(text: Column, model: PiiModel) -> Column:
 
     Each has a ``kind``, code points from ``start`` to before ``end``, a ``probability`` and
     ``is_strict``. Only strict spans of different kinds can overlap. Null and empty texts give an
-    empty array. Of equally likely and equally long candidates, the one proposed first wins.
+    empty array. Of equally likely and equally long candidates, the one proposed first wins. Each
+    text is read whole and on its own, so other rows and columns, repeated or absent, make no
+    difference.
     """
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))

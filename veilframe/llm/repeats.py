@@ -62,10 +62,11 @@ class RepeatSettings:
 def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
     """Cut every occurrence of every repeat out of the texts, the first one too.
 
-    Returns one row per input row: ``doc_id``, its ``n_bytes``, the maximal ``removed`` runs as
-    byte offsets ``start`` and ``end``, and the ``kept`` bytes. A cut may fall inside a character.
-    Repeats may overlap and may lie in one document, but never span two. Null texts are empty.
-    Every row counts, so a repeated row is a repeat; ids may be null. Other columns are ignored.
+    Returns one row per input row: ``doc_id``, its ``n_bytes``, the maximal ``removed`` runs as byte
+    offsets ``start`` and ``end``, and the ``kept`` bytes. A cut may fall inside a character.
+    Repeats may overlap and may lie in one document, but never span two. Null texts are empty. Every
+    row counts, so a repeated row is a repeat; ids may be null. Other columns are ignored. Texts of
+    any length are read whole, and an empty table gives no rows.
     """
     places, found = search_segments(docs, settings, all_places=False)
     end = F.col("offset") + F.col("length")

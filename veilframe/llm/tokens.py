@@ -59,7 +59,7 @@ def tokenize_pieces(docs: DataFrame, form: SequenceFormat = SequenceFormat()) ->
     Only a document's first piece may be shorter. Returns ``doc_id``, ``piece`` (from 0), ``start``
     (the ids before it), ``length`` and ``ids`` as little-endian unsigned 32-bit numbers. A null or
     empty text is the end id alone. Every row counts, also a repeated one or one without an id.
-    Other columns are ignored.
+    Other columns are ignored. Texts of any length are read whole, and an empty table gives no rows.
     """
     path = Path(form.folder or os.environ["TOKENIZER_DIR"], form.tokenizer)
     definition = path.read_text(encoding="utf-8")

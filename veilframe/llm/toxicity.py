@@ -142,7 +142,8 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
     """A struct of the text's ``score`` from 0 to 1 and its offending ``spans``.
 
     Spans are runs of words that are more likely toxic than not, as code points from ``start`` to
-    before ``end``. A null text is scored like an empty one, which has the lowest score.
+    before ``end``. A null text is scored like an empty one, which has the lowest score. Each text
+    is read whole and on its own, so other rows and columns, repeated or absent, make no difference.
     """
 
     @F.arrow_udf("score double, spans array<struct<start: bigint, end: bigint>>")
