@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilframe.llm.documents import drop_rows, flag_possible, keyed_texts, with_texts
-from veilframe.llm.words import run_hashes, run_hashes_by_width, shingle_set
+from veilframe.llm.words import hashed_runs, run_hashes, shingle_set
 from veilframe.operators.joins import attach_summary
 from veilframe.workspace import materialize
 
@@ -110,12 +110,8 @@ def sketch_items(items: DataFrame, settings: SearchSettings) -> DataFrame:
 def find_candidates(docs: DataFrame, index: DataFrame, settings: SearchSettings) -> DataFrame:
     """The pairs of ``key`` and ``item`` in which the document has enough of the item's minima."""
     rows_by_width = dict(index.groupBy("width").count().collect())
-    hashes = F.flatten(run_hashes_by_width(F.col("words"), sorted(rows_by_width)))
-    probes = (
-        keyed_texts(docs)
-        .select("key", _words().alias("words"))
-        .select("key", F.explode(F.array_distinct(hashes)).alias("hash"))
-    )
+    texts = keyed_texts(docs).select("key", _words().alias("words"))
+    probes = hashed_runs(texts, sorted(rows_by_width))
     if sum(rows_by_width.values()) <= settings.max_broadcast_rows:
         index = F.broadcast(index)
     else:
@@ -123,8 +119,8 @@ def find_candidates(docs: DataFrame, index: DataFrame, settings: SearchSettings)
     return (
         probes.join(index, "hash")
         .groupBy("key", "item", "width", "needed")
-        .count()
-        .where("count >= needed")
+        .agg(F.count_distinct("hash").alias("hits"))
+        .where("hits >= needed")
         .select("key", "item", "width")
     )
 

@@ -1,8 +1,8 @@
 """Runs of consecutive words, as built-in Spark expressions."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,12 +20,29 @@ def run_hashes(words: Column, width: Column) -> Column:
     return word_runs(words, width, F.xxhash64)
 
 
-def run_hashes_by_width(words: Column, widths: Iterable[int]) -> Column:
-    """One array of run hashes for each of the widths."""
-    hashes = F.array(*(run_hashes(words, F.lit(width)) for width in widths))
-    return hashes.cast("array<array<bigint>>")
+def hashed_runs(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """For rows of ``key`` and ``words``: the ``place`` and ``hash`` of each run of these widths.
+
+    The hashes are those of ``run_hashes``. Spark interprets lambdas, so for a scan of the corpus
+    the runs are made by zipping shifted copies of the words, which stays in generated code.
+    """
+    offsets = range(max(widths, default=1))
+    shifted = (F.slice("words", offset + 1, F.size("words")) for offset in offsets)
+    run = [F.col("run")[str(offset)] for offset in offsets]
+    hashes = (F.when(run[width - 1].isNotNull(), F.xxhash64(*run[:width])) for width in widths)
+    return (
+        texts.select("key", F.posexplode(F.arrays_zip(*shifted)).alias("place", "run"))
+        .select("key", "place", F.explode(F.array(*hashes).cast("array<bigint>")).alias("hash"))
+        .where(F.col("hash").isNotNull())
+    )
 
 
 def shingle_set(words: Column, width: Column) -> Column:
     """The distinct runs of ``width`` words, as text."""
     return F.array_distinct(word_runs(words, width, lambda run: F.array_join(run, " ")))
+
+
+def run_hashes_by_width(words: Column, widths: Iterable[int]) -> Column:
+    """One array of run hashes for each of the widths."""
+    hashes = F.array(*(run_hashes(words, F.lit(width)) for width in widths))
+    return hashes.cast("array<array<bigint>>")
