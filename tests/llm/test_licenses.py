@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose
 from tests.support import executed_plan, ordered, rows_of
@@ -71,6 +72,16 @@ def test_every_row_gets_its_own_result(spark):
     ]
 
 
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark):
+    codes = [*range(0x100), 0x2028, 0xD7FF, 0xE000, 0xFFFF, 0x10000, 0x10FFFF]
+    rows = [(code, f"MIT{chr(code)}License") for code in codes]
+    found = scan_licenses(documents(spark, rows), FAMILY_NAMES)
+    counts = [(code, len(words_of(text))) for code, text in rows]
+    assert rows_of(found.select("doc_id", "n_words", F.size("spans"))) == [
+        (code, n_words, n_words - 1) for code, n_words in counts
+    ]
+
+
 def test_a_scan_needs_templates(spark):
     with pytest.raises(ValueError, match="Templates"):
         find_license_spans(documents(spark, []), [])

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from veilframe.llm.documents import keyed_texts, with_texts
 from veilframe.llm.license_templates import TEMPLATES, Template
-from veilframe.llm.words import run_hashes, run_hashes_by_width, shingle_set
+from veilframe.llm.words import hashed_runs, run_hashes, shingle_set
 from veilframe.workspace import materialize
 
-# ASCII digits, lower-case ASCII letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# ASCII letters and digits, and everything beyond ASCII. The negated class is far slower in Java.
+WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
 
 # Templates are broadcast. This is room for the full text of every common license.
 MAX_TEMPLATE_CHARS = 10_000_000
@@ -51,7 +51,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     span = F.struct("first_word", "end_word", "template", "label", "score")
     found = find_license_spans(docs, templates).groupBy("key")
     found = found.agg(F.array_sort(F.collect_list(span)).alias("spans"))
-    sized = keyed_texts(docs).select("key", F.size(_words()).cast("long").alias("n_words"))
+    n_words = F.regexp_count("text", F.lit(WORD)).cast("long")
+    sized = keyed_texts(docs).select("key", n_words.alias("n_words"))
     return sized.join(found, "key", "left").select(
         "key.doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans")
     )
@@ -84,10 +85,7 @@ def _vote(docs: DataFrame, known: DataFrame) -> DataFrame:
     hashes = run_hashes(F.col("wording"), F.col("width"))
     index = known.select("template_no", F.posexplode(hashes).alias("template_place", "hash"))
     return (
-        keyed_texts(docs)
-        .select("key", _words().alias("words"))
-        .select("key", F.explode(run_hashes_by_width(F.col("words"), widths)).alias("hashes"))
-        .select("key", F.posexplode("hashes").alias("place", "hash"))
+        hashed_runs(keyed_texts(docs).select("key", _words().alias("words")), widths)
         .join(F.broadcast(index), "hash")
         .groupBy("key", "template_no", (F.col("place") - F.col("template_place")).alias("diagonal"))
         .agg(
