@@ -5,12 +5,14 @@ import json
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.samples import frame, json_person, response, run
 from tests.support import rows_of
 from veilframe.dataset import job_settings
 from veilframe.functions import json_limits
 from veilframe.functions.json_limits import rewritten
+from veilframe.functions.json_values import parse_strict_json
 from veilframe.plans.runs import run_batch
 from veilframe.schemas import RESPONSES, RUNS
 from veilframe.sources.envelopes import bad_responses, decode_persons, open_envelopes
@@ -52,6 +54,24 @@ def test_broken_json_stays_broken_however_deep_the_fault_lies(spark):
     assert rows_of(open_envelopes(landed).select("problem")) == [("bad_json",)] * len(faults)
 
 
+@pytest.mark.parametrize(
+    ("letter", "written", "read"),
+    [
+        ("x", (50_000, 20_000_000), (50_000, 20_000_000)),
+        ("x", (50_001, 20_000_001), (50_000, 20_000_000)),
+        ("😀", (25_000, 1), (25_000, 1)),
+        ("😀", (25_001, 1), (24_968 + 64, 1)),
+    ],
+)
+def test_keys_and_strings_are_shortened_only_beyond_what_spark_takes(spark, letter, written, read):
+    key, value = (F.repeat(F.lit(letter), F.col("id").cast("int") + size) for size in written)
+    text = F.format_string('{"a": 1, "a": {"%s": "%s"}}', key, value)
+    texts = spark.range(1, numPartitions=1).select(text.alias("text"))
+    rows, parsed = parse_strict_json(texts, F.col("text"))
+    members = rows.select(F.explode(parsed["a"].members()))
+    assert rows_of(members.selectExpr("length(key)", "length(string(value))")) == [read]
+
+
 VALUES = st.recursive(
     st.sampled_from([None, True, 1, -2.5, "", '"]\\', "é"]),
     lambda inner: st.lists(inner, max_size=2) | st.dictionaries(st.sampled_from("a{"), inner),

@@ -12,12 +12,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Each lies safely below what Spark takes, and the depth also below what Python can recurse into.
+# Both lie safely below what Spark takes, and the depth also below what Python can recurse into.
 MAX_NUMBER_CHARS = 900
-MAX_KEY_CHARS = 20_000
-MAX_STRING_CHARS = 4_000_000
 MAX_DEPTH = 200
 
+# The longest key and string that Spark takes, in UTF-16 code units.
+MAX_KEY_UNITS = 50_000
+MAX_STRING_UNITS = 20_000_000
+
 _STRING_OR_BRACKET = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"?|[][{}]', re.DOTALL)
 
 
@@ -29,8 +31,8 @@ def within_parser_limits(text: Column) -> Column:
     """The text as JSON that Spark can parse, or null if it isn't wholly strict JSON.
 
     A repeated key keeps its last value and a long number becomes the nearest double. A value below
-    ``MAX_DEPTH`` levels becomes a string of its JSON text. An overlong key or string keeps its
-    beginning, followed by a hash of all of it.
+    ``MAX_DEPTH`` levels becomes a string of its JSON text. Keys and strings stay whole if Spark can
+    take them; a longer one keeps its beginning, followed by a hash of all of it.
     """
 
     @F.arrow_udf("string")
@@ -79,17 +81,20 @@ def _parsed(text: str) -> object:
 
 def _written(value: object) -> str:
     if isinstance(value, dict):
-        members = (f"{_quoted(key, MAX_KEY_CHARS)}:{_written(item)}" for key, item in value.items())
+        members = (f"{_quoted(key, MAX_KEY_UNITS)}:{_written(item)}" for key, item in value.items())
         return "{" + ",".join(members) + "}"
     if isinstance(value, list):
         return "[" + ",".join(map(_written, value)) + "]"
     if isinstance(value, _Number):
         is_short = len(value) <= MAX_NUMBER_CHARS
         return str(value) if is_short else f"{float(value):.17e}".replace("inf", "1e999")
-    return _quoted(value, MAX_STRING_CHARS) if isinstance(value, str) else json.dumps(value)
+    return _quoted(value, MAX_STRING_UNITS) if isinstance(value, str) else json.dumps(value)
 
 
-def _quoted(text: str, max_chars: int) -> str:
-    if len(text) > max_chars:
-        text = text[:max_chars] + hashlib.sha256(text.encode(errors="surrogatepass")).hexdigest()
+def _quoted(text: str, max_units: int) -> str:
+    if 2 * len(text) > max_units:
+        units = text.encode("utf-16-le", "surrogatepass")
+        if len(units) > 2 * max_units:
+            digest = hashlib.sha256(text.encode(errors="surrogatepass")).hexdigest()
+            text = units[: 2 * (max_units - len(digest))].decode("utf-16-le", "ignore") + digest
     return json.dumps(text)
