@@ -63,9 +63,19 @@ def test_reported_counts_and_digests(spark, corpus_folder):
         *((doc_id, 0, 0, 0, 0, sha256(""), "") for doc_id in (2, 3)),
     ]
     assert rows_of(queries.repeated_passages(spark, folder)) == [
-        (1, 79, 0, 0, sha256(first)),
-        (2, 1003, 1000, 2, sha256("éb")),
-        (3, 0, 0, 0, sha256("")),
+        (1, 79, 0, 0, sha256(first), 0),
+        (2, 1003, 1000, 2, sha256("éb"), 0),
+        (3, 0, 0, 0, sha256(""), 0),
+    ]
+
+
+def test_a_shared_passage_of_many_words_and_few_bytes_is_counted_but_not_cut(spark, corpus_folder):
+    passage = prose(1, 51)
+    texts = [f"{prose(2, 90)}\n{passage}", f"{passage} {prose(3, 90)}", prose(4, 300)]
+    folder = corpus_folder(documents=list(enumerate(texts)))
+    assert rows_of(queries.repeated_passages(spark, folder)) == [
+        (doc_id, len(texts[doc_id]), 0, 0, sha256(texts[doc_id]), n_words)
+        for doc_id, n_words in enumerate([51, 51, 0])
     ]
 
 

@@ -94,6 +94,34 @@ def test_crowded_anchors_are_refined_without_losing_a_byte(spark, max_anchor_seg
     assert_removed_exactly(spark, list(enumerate(texts)), RepeatSettings(36, max_anchor_segments))
 
 
+def brute_force_words(rows, length):
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    counts = Counter(w[i : i + length] for w in texts for i in range(len(w) - length + 1))
+    for words in texts:
+        starts = (i for i in range(len(words) - length + 1) if counts[words[i : i + length]] > 1)
+        covered = {place for start in starts for place in range(start, start + length)}
+        runs = [list(run) for hit, run in groupby(range(len(words)), covered.__contains__) if hit]
+        yield [(run[0], run[-1] + 1) for run in runs]
+
+
+@pytest.mark.parametrize("max_anchor_segments", [2048, 2])
+def test_repeated_words_are_reported_exactly_and_change_no_cut(spark, max_anchor_segments):
+    dice, base = random.Random(0), prose(1, 80, "abcdéß")
+    exact, short, inner, cased = prose(2, 12), prose(3, 11), prose(4, 15), prose(5, 12)
+    texts = [f"a {exact} b", " " + exact.replace(" ", "\r\n\t"), f"x{exact}", None, "", " \n"]
+    texts += [f"c {short} d", f"e {short} f", f"{inner} g {inner}", cased, cased.upper()]
+    texts += ["z " * 12, "y " * 13, "w" * 500, *(edited(base, n, n % 9) for n in range(25))]
+    texts += [" ".join(dice.choices(["a b a b a", "a a a a", "c"], k=12)) for _ in range(15)]
+    rows = [*enumerate(texts), (0, prose(6, 20)), (0, prose(6, 20)), (None, exact), (None, "h")]
+    chosen = RepeatSettings(max_anchor_segments=max_anchor_segments)
+    found = [
+        (r.doc_id, r.n_bytes, [*map(tuple, r.removed)], r.kept, [*map(tuple, r.repeated_words)])
+        for r in remove_repeats(documents(spark, rows), chosen, report_words=12).collect()
+    ]
+    expected = zip(brute_force(rows, chosen.min_length), brute_force_words(rows, 12))
+    assert ordered(found) == ordered((*cut, runs) for cut, runs in expected)
+
+
 def test_groups_list_whole_passages_with_every_occurrence(spark):
     long, short = prose(1, 900)[:5000], prose(2, 100)[:450]
     rows = [(1, f"1{long}2{short}3"), (2, f"44{long}"), (3, f"{long}5"), (4, f"6{short}7{short}")]

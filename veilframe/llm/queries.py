@@ -34,13 +34,20 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses and keeps when all repeats of 400 bytes or more are cut out."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+    """What each document loses and keeps when all repeats of 400 bytes or more are cut out.
+
+    ``n_repeated_words`` counts its words in repeats of 50 words or more, however few their bytes.
+    """
+    n_words = F.aggregate(
+        "repeated_words", F.lit(0).cast("long"), lambda total, run: total + run.end - run.start
+    )
+    return remove_repeats(read_table(spark, data_dir, "documents"), report_words=50).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        n_words.alias("n_repeated_words"),
     )
 
 

@@ -8,10 +8,13 @@ builds an enhanced suffix array over them and reports its maximal repeats (``suf
 Segments are first counted by their hashes alone. Text moves only for anchors that occur twice, and
 only once for all copies of a segment. An anchor with too many different segments for one task is
 replaced by longer anchors, at last by the windows themselves. Nothing is capped or sampled.
+
+The same search runs over words instead of bytes, with a 64-bit hash standing for each word.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
@@ -20,11 +23,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest, xxh3_128_digest
 
 from veilframe.llm.documents import flag_possible, keyed_texts, slices, with_texts
 from veilframe.llm.rolling import RangeHasher
-from veilframe.llm.suffix_array import maximal_repeats
+from veilframe.llm.suffix_array import Repeat, maximal_repeats
 from veilframe.operators.joins import attach_summary
 from veilframe.workspace import materialize
 
@@ -34,10 +37,31 @@ BATCH_SEGMENTS = 256
 
 SLICE_BYTES = 1 << 20
 
+# Short texts are cut into segments together, about this many bytes at a time.
+CUT_BYTES = 1 << 16
+
 # The columns that tell distinct segments apart.
 SEGMENT = ["anchor", "digest"]
 
 
+@dataclass(frozen=True)
+class Unit:
+    """What a search counts its offsets and lengths in.
+
+    ``split`` takes a text apart into units, and ``join`` makes a text of some of them. ``encode``
+    turns a text into the symbols that are compared, one of ``width`` bytes per unit.
+    """
+
+    split: Callable[[bytes], Sequence]
+    join: Callable[[Sequence], bytes]
+    encode: Callable[[bytes], bytes]
+    width: int
+
+
+BYTES = Unit(bytes, bytes, bytes, 1)
+WORDS = Unit(bytes.split, b" ".join, lambda text: b"".join(map(xxh3_64_digest, text.split())), 8)
+
+
 @dataclass(frozen=True)
 class RepeatSettings:
     """A repeat has at least ``min_length`` bytes of UTF-8.
@@ -59,7 +83,9 @@ class RepeatSettings:
         return sorted({max(1, length // 3), length - length // 12, length})
 
 
-def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, settings: RepeatSettings = RepeatSettings(), report_words: int | None = None
+) -> DataFrame:
     """Cut every occurrence of every repeat out of the texts, the first one too.
 
     Returns one row per input row: ``doc_id``, its ``n_bytes``, the maximal ``removed`` runs as byte
@@ -67,40 +93,64 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     Repeats may overlap and may lie in one document, but never span two. Null texts are empty. Every
     row counts, so a repeated row is a repeat; ids may be null. Other columns are ignored. Texts of
     any length are read whole, and an empty table gives no rows.
+
+    A passage of many short words can have too few bytes to be cut. With ``report_words``, the
+    column ``repeated_words`` has the maximal runs that repeats of at least so many words cover in
+    the input, cut or not, as word offsets. Any ASCII white space separates words, and case matters.
     """
-    places, found = search_segments(docs, settings, all_places=False)
+    runs, reports = _repeated_runs(docs, settings, BYTES, "removed"), []
+    if report_words is not None:
+        in_words = replace(settings, min_length=report_words)
+        word_runs = _repeated_runs(docs, in_words, WORDS, "repeated_words")
+        runs = materialize(runs.join(word_runs, "key", "full"))
+        reports.append(F.coalesce("repeated_words", F.array()).alias("repeated_words"))
+
+    texts = flag_possible(keyed_texts(docs), runs.select("key.doc_id"), "doc_id")
+    rows = texts.select("key", "doc_id", "possible", F.col("text").cast("binary").alias("data"))
+    touched = rows.where("possible").join(runs, "key", "left")
+    touched = touched.withColumn("kept", _without_runs(F.col("data"), F.col("removed")))
+    return touched.unionByName(rows.where("NOT possible"), allowMissingColumns=True).select(
+        "doc_id",
+        F.length("data").cast("long").alias("n_bytes"),
+        F.coalesce("removed", F.array()).alias("removed"),
+        F.coalesce("kept", "data").alias("kept"),
+        *reports,
+    )
+
+
+def _repeated_runs(docs: DataFrame, settings: RepeatSettings, unit: Unit, name: str) -> DataFrame:
+    """The ``key`` of each document with repeats, and under ``name`` the runs that they cover."""
+    places, found = search_segments(docs, settings, all_places=False, unit=unit)
     end = F.col("offset") + F.col("length")
     covered = found.groupBy(*SEGMENT, "copies").agg(
         _union(F.collect_list(_span(F.col("offset"), end))).alias("runs")
     )
     moved = F.transform("runs", lambda run: _span(places.start + run.start, places.start + run.end))
-    removals = materialize(
+    return materialize(
         attach_summary(places, materialize(covered), SEGMENT, "copies")
         .select("key", F.explode(moved).alias("run"))
         .groupBy("key")
-        .agg(_union(F.collect_set("run")).alias("removed"))
-    )
-
-    texts = flag_possible(keyed_texts(docs), removals.select("key.doc_id"), "doc_id")
-    rows = texts.select("key", "doc_id", "possible", F.col("text").cast("binary").alias("data"))
-    touched = rows.where("possible").join(removals, "key", "left")
-    touched = touched.withColumn("kept", _without_runs(F.col("data"), F.col("removed")))
-    return touched.unionByName(rows.where("NOT possible"), allowMissingColumns=True).select(
-        "doc_id",
-        F.length("data").cast("long").alias("n_bytes"),
-        F.coalesce("removed", F.array()).alias("removed"),
-        F.coalesce("kept", "data").alias("kept"),
+        .agg(_union(F.collect_set("run")).alias(name))
     )
 
 
 def cut_segments(
-    data: bytes, min_length: int, anchor_length: int, hasher: RangeHasher
+    data: bytes,
+    min_length: int,
+    anchor_length: int,
+    hasher: RangeHasher,
+    symbol_width: int = 1,
+    text_starts: Sequence[int] = (0,),
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The starts, ends and anchors of a text's segments. Each window lies in exactly one."""
-    n_windows, reach = len(data) - min_length + 1, min_length - anchor_length + 1
+    """The starts, ends and anchors of a text's segments. Each window lies in exactly one.
+
+    ``data`` may hold several texts, which begin at ``text_starts``. No segment spans two.
+    """
+    symbols = np.frombuffer(data, f"u{symbol_width}")
+    n_windows, reach = len(symbols) - min_length + 1, min_length - anchor_length + 1
     starts, anchors, last = [], [], None
     for first in range(0, n_windows, BLOCK_WINDOWS):
-        block = np.frombuffer(data, np.uint8)[first : first + BLOCK_WINDOWS + min_length - 1]
+        block = symbols[first : first + BLOCK_WINDOWS + min_length - 1]
         minima, width = hasher.load(block).windows(anchor_length).view(np.int64), 1
         while width < reach:
             step = min(width, reach - width)
@@ -111,20 +161,27 @@ def cut_segments(
         last = minima[-1]
     starts, anchors = np.concatenate(starts), np.concatenate(anchors)
 
+    text_ends = np.array([*text_starts[1:], len(symbols)])
+    limits = np.maximum(text_ends - min_length + 1, text_starts)
+    edges = np.unique(np.concatenate((starts, text_starts, limits)))
+    is_inside = edges[:-1] < limits[np.searchsorted(text_ends, edges[:-1], "right")]
+    firsts, stops = edges[:-1][is_inside], edges[1:][is_inside]
+    anchors = anchors[np.searchsorted(starts, firsts, "right") - 1]
+
     # Only in periodic text does an anchor outlast its reach. Such runs are cut to that size.
-    n_parts = (np.concatenate((starts[1:], [n_windows])) - starts + reach - 1) // reach
+    n_parts = (stops - firsts + reach - 1) // reach
     part_no = np.arange(n_parts.sum()) - (n_parts.cumsum() - n_parts).repeat(n_parts)
-    starts = starts.repeat(n_parts) + reach * part_no
-    ends = np.concatenate((starts[1:], [n_windows])) + min_length - 1
+    starts = firsts.repeat(n_parts) + reach * part_no
+    ends = np.minimum(starts + reach, stops.repeat(n_parts)) + min_length - 1
     return starts, ends, anchors.repeat(n_parts)
 
 
 def search_segments(
-    docs: DataFrame, settings: RepeatSettings, all_places: bool
+    docs: DataFrame, settings: RepeatSettings, all_places: bool, unit: Unit = BYTES
 ) -> tuple[DataFrame, DataFrame]:
     """The places of the segments with a shared anchor, and the repeats in each distinct one.
 
-    Without ``all_places``, just enough occurrences are reported to cover every repeated byte.
+    Without ``all_places``, just enough occurrences are reported to cover every repeated unit.
     """
     ranges = keyed_texts(docs).select(
         "key", F.lit(0).alias("start"), F.col("text").cast("binary").alias("data")
@@ -132,7 +189,7 @@ def search_segments(
     shared_places, shards = [], []
     first_place = F.min(F.struct("key", "start", "length"))
     for anchor_length in settings.anchor_lengths:
-        places = _with_shared_anchor(materialize(_segments(ranges, settings, anchor_length)))
+        places = _with_shared_anchor(materialize(_segments(ranges, settings, anchor_length, unit)))
         distinct = materialize(
             places.groupBy(*SEGMENT)
             .agg(F.count("*").alias("copies"), first_place.alias("at"))
@@ -156,15 +213,15 @@ def search_segments(
             settled, crowded = sized.where("n_segments IS NULL OR copies > 1"), sized
         shard = F.when(is_crowded, F.xxhash64(*SEGMENT)).otherwise(F.col("anchor"))
         shards.append(settled.select(*distinct.columns, shard.alias("shard")))
-        ranges = with_data(crowded.where(is_crowded).select("key", "start", "length"), docs)
+        ranges = with_data(crowded.where(is_crowded).select("key", "start", "length"), docs, unit)
 
     found = (
-        with_data(materialize(reduce(DataFrame.union, shards)), docs)
+        with_data(materialize(reduce(DataFrame.union, shards)), docs, unit)
         .select(*SEGMENT, "copies", "data", "shard")
         .repartition("shard")
         .sortWithinPartitions("shard")
         .mapInArrow(
-            lambda batches: _scan_shards(batches, settings.min_length, all_places),
+            lambda batches: _scan_shards(batches, settings.min_length, all_places, unit),
             "anchor bigint, digest bigint, copies bigint, offset bigint, "
             "group_id binary, length bigint, n_occurrences bigint",
         )
@@ -172,29 +229,38 @@ def search_segments(
     return reduce(DataFrame.union, shared_places), found
 
 
-def _segments(ranges: DataFrame, settings: RepeatSettings, anchor_length: int) -> DataFrame:
+def _segments(
+    ranges: DataFrame, settings: RepeatSettings, anchor_length: int, unit: Unit
+) -> DataFrame:
     names, length = ["offset", "length", "anchor", "digest", "may_repeat"], settings.min_length
+    width, window_bytes = unit.width, length * unit.width
+    core_end = (min(32, anchor_length) - length) * width or None
 
-    def describe(segment: bytes) -> tuple[int, bool]:
+    def describe(data: bytes, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+        parts = [data[a:b] for a, b in zip((starts * width).tolist(), (ends * width).tolist())]
         # All windows of a segment cover these bytes, so two equal ones would show them twice.
-        core = segment[len(segment) - length : length][:32]
-        return xxh3_64_intdigest(segment), segment.find(core) != segment.rfind(core)
+        cores = [part[-window_bytes:core_end] for part in parts]
+        first, last = (
+            np.fromiter(map(find, parts, cores), np.int64) for find in (bytes.find, bytes.rfind)
+        )
+        return [np.fromiter(map(xxh3_64_intdigest, parts), np.uint64).view(np.int64), first != last]
 
     @F.arrow_udf(f"array<struct<{', '.join(f'{name}: bigint' for name in names)}>>")
     def segments(texts: pa.Array) -> pa.Array:
-        hasher, tables = RangeHasher(), [np.empty((len(names), 0), np.int64)]
-        for text in texts:
-            data = text.as_py()
-            if len(data) < length:
-                tables.append(tables[0])
+        hasher, tables, counts = RangeHasher(), [np.empty((len(names), 0), np.int64)], [0]
+        for some in slices(texts, CUT_BYTES):
+            strings = list(map(unit.encode, some.to_pylist()))
+            data, firsts = b"".join(strings), np.cumsum([0, *map(len, strings[:-1])]) // width
+            if len(data) < window_bytes:
+                counts += [0] * len(strings)
                 continue
-            starts, ends, anchors = cut_segments(data, length, anchor_length, hasher)
-            traits = [describe(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-            traits = np.array(traits, np.uint64).view(np.int64).T
-            tables.append(np.array([starts, ends - starts, anchors, *traits]))
-        bounds = np.cumsum([table.shape[1] for table in tables], dtype=np.int32)
+            starts, ends, anchors = cut_segments(data, length, anchor_length, hasher, width, firsts)
+            owners = np.searchsorted(firsts, starts, "right") - 1
+            traits = describe(data, starts, ends)
+            tables.append(np.array([starts - firsts[owners], ends - starts, anchors, *traits]))
+            counts += np.bincount(owners, minlength=len(strings)).tolist()
         values = pa.StructArray.from_arrays(np.hstack(tables), names)
-        return pa.ListArray.from_arrays(bounds, values)
+        return pa.ListArray.from_arrays(np.cumsum(counts, dtype=np.int32), values)
 
     return ranges.select("key", "start", F.inline(segments("data"))).select(
         "key",
@@ -217,7 +283,7 @@ def _with_shared_anchor(places: DataFrame) -> DataFrame:
     return materialize(counted.where("count IS NOT NULL").drop("possible", "count"))
 
 
-def with_data(ranges: DataFrame, docs: DataFrame) -> DataFrame:
+def with_data(ranges: DataFrame, docs: DataFrame, unit: Unit = BYTES) -> DataFrame:
     """Add the bytes that ``key``, ``start`` and ``length`` point to, joining each text once."""
 
     # Spark's own substring would copy the whole text once per range.
@@ -227,9 +293,10 @@ def with_data(ranges: DataFrame, docs: DataFrame) -> DataFrame:
             for texts in slices(batch["text"].cast(pa.large_binary()), SLICE_BYTES):
                 own, pending = pending[: len(texts)], pending[len(texts) :]
                 rows = pa.RecordBatch.from_struct_array(own.flatten())
-                sources = texts.to_numpy(zero_copy_only=False).repeat(own.value_lengths())
+                counted = zip(map(unit.split, texts.to_pylist()), own.value_lengths().to_pylist())
+                sources = (units for units, n_ranges in counted for _ in range(n_ranges))
                 bounds = zip(sources, rows["start"].to_pylist(), rows["length"].to_pylist())
-                data = [source[start : start + length] for source, start, length in bounds]
+                data = [unit.join(units[start : start + length]) for units, start, length in bounds]
                 yield rows.append_column("data", pa.array(data, pa.binary()))
 
     lists = ranges.groupBy("key").agg(F.collect_list(F.struct(*ranges.columns)).alias("ranges"))
@@ -238,16 +305,22 @@ def with_data(ranges: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _scan_shards(
-    batches: Iterator[pa.RecordBatch], min_length: int, all_places: bool
+    batches: Iterator[pa.RecordBatch], min_length: int, all_places: bool, unit: Unit
 ) -> Iterator[pa.RecordBatch]:
     """A row per repeat and place. Without ``all_places``, only a place's longest repeat has one."""
     names = ["anchor", "digest", "copies", "offset", "group_id", "length", "n_occurrences"]
     hasher = RangeHasher()
-    for segments in _whole_shards(batches):
-        _, _, copies, strings, _ = zip(*segments)
-        rows = []
-        for repeat in maximal_repeats(strings, copies, min_length, hasher):
-            group = xxh3_128_digest(repeat.content), len(repeat.content), repeat.n_occurrences
+    for are_copied, segments in _whole_shards(batches):
+        _, _, copies, texts, _ = zip(*segments)
+        strings, rows = list(map(unit.encode, texts)), []
+        if are_copied and not all_places:
+            # Each segment is a repeat as a whole, so those inside it would cover nothing more.
+            found = (Repeat(text, copies[n], [(n, 0)], [(n, 0)]) for n, text in enumerate(strings))
+        else:
+            found = maximal_repeats(strings, copies, min_length, hasher, unit.width)
+        for repeat in found:
+            length = len(repeat.content) // unit.width
+            group = xxh3_128_digest(repeat.content), length, repeat.n_occurrences
             places = repeat.places if all_places else repeat.own_places
             rows += [(*segments[number][:3], offset, *group) for number, offset in places]
             if len(rows) > BLOCK_WINDOWS:
@@ -257,17 +330,20 @@ def _scan_shards(
             yield pa.record_batch(list(zip(*rows)), names)
 
 
-def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """Regroup rows that are sorted by their last column, the shard, into lists that split none."""
+def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, list[tuple]]]:
+    """Regroup rows that are sorted by their last column, the shard, into lists that split none.
+
+    Shards in which every segment has copies come in lists of their own, which are flagged.
+    """
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    gathered = []
-    for _, segments in groupby(rows, itemgetter(-1)):
-        gathered += segments
-        if len(gathered) >= BATCH_SEGMENTS:
-            yield gathered
-            gathered = []
-    if gathered:
-        yield gathered
+    gathered = defaultdict(list)
+    for _, shard in groupby(rows, itemgetter(-1)):
+        segments = list(shard)
+        are_copied = all(copies > 1 for _, _, copies, _, _ in segments)
+        gathered[are_copied] += segments
+        if len(gathered[are_copied]) >= BATCH_SEGMENTS:
+            yield are_copied, gathered.pop(are_copied)
+    yield from gathered.items()
 
 
 def _span(start: Column, end: Column) -> Column:

@@ -3,7 +3,7 @@
 Suffixes that share a prefix are neighbours in sorted order, and the intervals that they form nest
 like a tree. One pass with a stack over the lengths of common prefixes visits that tree from the
 leaves up. An interval's prefix can't be extended to the right. It is a maximal repeat if it can't
-be extended to the left either, that is, if its suffixes follow different bytes. See Abouelhoda,
+be extended to the left either, that is, if its suffixes follow different symbols. See Abouelhoda,
 Kurtz and Ohlebusch, "Replacing suffix trees with enhanced suffix arrays" (2004).
 """
 
@@ -16,7 +16,7 @@ import numpy as np
 
 from veilframe.llm.rolling import RangeHasher
 
-# Stands for the byte before a suffix where there is none, or where suffixes disagree on it.
+# Stands for the symbol before a suffix where there is none, or where suffixes disagree on it.
 DIVERSE = -1
 
 
@@ -46,16 +46,24 @@ class _Interval:
 
 
 def maximal_repeats(
-    strings: Sequence[bytes], copies: Sequence[int], min_length: int, hasher: RangeHasher
+    strings: Sequence[bytes],
+    copies: Sequence[int],
+    min_length: int,
+    hasher: RangeHasher,
+    width: int = 1,
 ) -> Iterator[Repeat]:
-    """All maximal repeats of at least ``min_length`` bytes. Each string stands for its copies."""
-    for places in _subtrees(strings, copies, min_length, hasher):
-        entries = sorted((strings[number][offset:], number, offset) for number, offset in places)
+    """All maximal repeats of at least ``min_length`` symbols. Each string stands for its copies.
+
+    A symbol has ``width`` bytes, and offsets count symbols.
+    """
+    symbols = [memoryview(np.frombuffer(string, f"u{width}")) for string in strings]
+    for places in _subtrees(strings, copies, min_length, hasher, width):
+        entries = sorted((strings[n][offset * width :], n, offset) for n, offset in places)
         suffixes = [suffix for suffix, _, _ in entries]
         places = [(number, offset) for _, number, offset in entries]
-        before = [strings[number][offset - 1] if offset else DIVERSE for number, offset in places]
+        before = [symbols[number][offset - 1] if offset else DIVERSE for number, offset in places]
         counts = [copies[number] for number, _ in places]
-        yield from _scan(suffixes, places, before, counts, min_length)
+        yield from _scan(suffixes, places, before, counts, min_length, width)
 
 
 def _scan(
@@ -64,13 +72,14 @@ def _scan(
     before: list[int],
     counts: list[int],
     min_length: int,
+    width: int,
 ) -> Iterator[Repeat]:
     """Walk the interval tree of sorted suffixes. The stack holds the intervals that are open."""
-    common = [*map(_common_prefix, suffixes, suffixes[1:]), 0]
+    common = [*(size // width for size in map(_common_prefix, suffixes, suffixes[1:])), 0]
     counted = [0, *accumulate(counts)]
     stack = [_Interval(0, 0, DIVERSE, [])]
     for rank, depth in enumerate(common):
-        leaf = _Interval(len(suffixes[rank]), rank, before[rank], [places[rank]])
+        leaf = _Interval(len(suffixes[rank]) // width, rank, before[rank], [places[rank]])
         if leaf.depth == stack[-1].depth:
             stack[-1].absorb(leaf)
         else:
@@ -79,7 +88,7 @@ def _scan(
             closed = stack.pop()
             total = counted[rank + 1] - counted[closed.first]
             if closed.before == DIVERSE and total > 1 and closed.depth >= min_length:
-                content = suffixes[rank][: closed.depth]
+                content = suffixes[rank][: closed.depth * width]
                 yield Repeat(content, total, places[closed.first : rank + 1], closed.unclaimed)
                 closed.unclaimed = []
             if stack[-1].depth >= depth:
@@ -89,15 +98,19 @@ def _scan(
 
 
 def _subtrees(
-    strings: Sequence[bytes], copies: Sequence[int], min_length: int, hasher: RangeHasher
+    strings: Sequence[bytes],
+    copies: Sequence[int],
+    min_length: int,
+    hasher: RangeHasher,
+    width: int,
 ) -> Iterator[Iterator[tuple[int, int]]]:
-    """The suffixes worth sorting, in groups that agree on the hash of their first bytes.
+    """The suffixes worth sorting, in groups that agree on the hash of their first symbols.
 
     No interval that is deep enough spans two groups. A group is left out if it occurs once or
-    always follows the same byte, because no maximal repeat starts there.
+    always follows the same symbol, because no maximal repeat starts there.
     """
-    data = np.frombuffer(b"".join(strings), np.uint8)
-    lengths = np.array([len(string) for string in strings], np.int64)
+    data = np.frombuffer(b"".join(strings), f"u{width}")
+    lengths = np.array([len(string) // width for string in strings], np.int64)
     n_suffixes = np.maximum(lengths - min_length + 1, 0)
     if not n_suffixes.any():
         return
@@ -107,7 +120,7 @@ def _subtrees(
     hashes = hasher.load(data).windows(min_length)[starts]
     order = np.argsort(hashes)
     hashes, numbers = hashes[order], numbers[order]
-    before = np.where(offsets > 0, data[starts - 1].astype(np.int16), DIVERSE)[order]
+    before = np.where(offsets > 0, data[starts - 1].astype(f"i{min(2 * width, 8)}"), DIVERSE)[order]
 
     firsts = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
     lowest, highest = np.minimum.reduceat(before, firsts), np.maximum.reduceat(before, firsts)
