@@ -60,6 +60,20 @@ def executed_plan(frame: DataFrame) -> str:
     return plan.rsplit("\n+- == Initial Plan ==", 1)[0]
 
 
+def shuffle_sizes(frame: DataFrame, metric: str = "shuffleRecordsWritten") -> list[int]:
+    """Run a frame and return the rows, or another metric, of each shuffle in its final plan."""
+    frame.collect()
+    sizes, pending = [], [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            sizes.append(node.metrics().apply(metric).value())
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+    return sizes
+
+
 def stored_text(folder: Path) -> str:
     """Everything below a folder as text, with Parquet files decoded, to search it for leaks."""
     contents = (

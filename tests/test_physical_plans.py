@@ -3,12 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import executed_plan
+from tests.samples import stored_person
+from tests.support import executed_plan, shuffle_sizes
 from veilframe.anonymize.policy import person_policy
 from veilframe.anonymize.screening import accepted, screen_responses, screen_typed
 from veilframe.catalog import named_queries
-from veilframe.dataset import PRIVACY, read_table
+from veilframe.dataset import PRIVACY, PROVIDER, read_table
+from veilframe.reporting.distributions import demographic_cube
+from veilframe.workspace import materialize
 
 # The JVM leaves longer methods to its interpreter.
 LARGEST_COMPILED_METHOD = 8000
@@ -24,6 +28,13 @@ def formatted(frame, capsys, mode="formatted"):
     return capsys.readouterr().out
 
 
+def numbered_persons(spark, count, **columns):
+    """A table of made-up persons who differ only in the columns given as SQL over their ``id``."""
+    alike = {name: F.lit(value) for name, value in stored_person().items()}
+    own = {name: F.expr(sql) for name, sql in columns.items()}
+    return materialize(spark.range(0, count, numPartitions=4).withColumns(alike | own))
+
+
 def test_typed_records_need_no_shuffle_and_masked_columns_are_not_read(spark, sample_dir, capsys):
     raw = read_table(spark, sample_dir, "raw_persons")
     plan = formatted(accepted(screen_typed(raw, person_policy(PRIVACY, ["record_id"]))), capsys)
@@ -98,3 +109,11 @@ def test_a_country_filter_reaches_every_scan_below_the_shares(spark, sample_dir,
     for plan in (executed_plan(shares.where("country = 'Germany'")), plan_of("parameterized_sql")):
         scans = re.findall("FileScan.*", plan)
         assert scans and all("EqualTo(country,Germany)" in scan for scan in scans)
+
+
+def test_the_cube_does_not_shuffle_each_provider_once_per_grouping(spark):
+    persons = numbered_persons(
+        spark, 5000, city="concat('Town ', id % 50)", email="concat(id DIV 50, '.test')"
+    )
+    # Every row is a cell, which is shuffled to be counted and to meet its provider's other cells.
+    assert 5000 <= sum(shuffle_sizes(demographic_cube(persons, PROVIDER))) < 3 * 5000

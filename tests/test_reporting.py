@@ -1,15 +1,18 @@
 import json
+from collections import defaultdict
 from dataclasses import replace
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from tests.samples import frame, stored_person
-from tests.support import rows_of
+from tests.support import ordered, rows_of
 from veilframe.dataset import read_table
 from veilframe.reporting import per_country, questions, views
 from veilframe.reporting.cumulative import CumulativeReport
+from veilframe.reporting.distributions import demographic_cube
 from veilframe.reporting.questions import ReportSettings
 from veilframe.reporting.report import build_report, load_report, save_report, tally
 from veilframe.schemas import PERSONS
@@ -157,3 +160,19 @@ def test_every_country_gets_its_own_document_and_a_new_edition_replaces_them(spa
         ("Germany", 3, 1, 33.33, 1, ["b.test", "gmail.com"], "Tarnby", "[100-110]")
     ]
     assert len(list(tmp_path.rglob("*.json"))) == 1
+
+
+@pytest.mark.parametrize("count", [0, 200])
+def test_the_cube_counts_a_provider_once_per_group_among_nulls_and_repeats(spark, count):
+    random, columns = Random(0), ("country", "city", "gender", "birthday", "email")
+    rows = [random.choices([None, "", "a", "A "], k=5) for _ in range(count)] * 2
+    groups = defaultdict(list)
+    for *values, email in rows:
+        for rolled_up in (*range(8), *range(12, 16)):
+            kept = [None if rolled_up & bit else value for bit, value in zip((8, 4, 2, 1), values)]
+            groups[(rolled_up, *kept)].append(email)
+    persons = frame(spark, [dict(zip(columns, row)) for row in rows], PERSONS)
+    assert rows_of(demographic_cube(persons, "a")) == ordered(
+        (*group, len(emails), emails.count("a"), len(set(emails) - {None}))
+        for group, emails in groups.items()
+    )

demographic_cube: count providers before shuffling the subtotals

Symptom: The cube shuffled about eight times the size of the persons table.
Evidence: On 1.5 million rows (25 MB), the distinct count sent a row per provider and group for all twelve groupings: 2.7 million rows, 129 of 209 MB.
Fix: Bring together each provider's cells in a place (at most one per gender and age band) and count the provider at its first cell, so the subtotals are plain sums. Countries are summed from cities, and the world from countries.
Effect: at 1 GB of input CPU 283 -> 337 s, shuffle 1.21 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 310 -> 126 MB; at 6 GB of input CPU 769 -> 789 s, shuffle 5.14 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 721 -> 470 MB; with hot keys, at 1 GB of input CPU 275 -> 325 s, shuffle 1.15 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 277 -> 126 MB.

@@ -1,8 +1,6 @@
 """How users are spread over providers, countries, ages and the map."""
 
-from itertools import product
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilframe.functions.counts import total_of
@@ -51,18 +49,53 @@ def demographic_cube(persons: DataFrame, provider: str) -> DataFrame:
     dimensions = ["country", "city", "gender", "age_group"]
     # Counting the finest cells first spares the twelve groupings every repeated row.
     cells = count_users(persons.withColumnRenamed("birthday", "age_group"), *dimensions, "email")
-    choices = product((["country", "city"], ["country"], []), (["gender"], []), (["age_group"], []))
-    groupings = [place + gender + age for place, gender, age in choices]
+    # Each kind of place is summed from the shuffle of the finer one, so the table is read once.
+    # However many users a provider has in a place, it has one cell per gender and age band there.
+    others = ["gender", "age_group", "email"]
+    cities = cells.repartition("country", "city", "email")
+    countries = group_totals(cities, ["country", *others], "user_count")
+    countries = countries.repartition("country", "email")
+    world = group_totals(countries, others, "user_count").repartition("email")
+    return (
+        _place_subtotals(cities, ["country", "city"], provider, rolled_up=0)
+        .unionByName(_place_subtotals(countries, ["country"], provider, rolled_up=4))
+        .unionByName(_place_subtotals(world, [], provider, rolled_up=12))
+        .select("rolled_up", *dimensions, "user_count", "provider_users", "providers")
+    )
+
+
+def _place_subtotals(
+    cells: DataFrame, place: list[str], provider: str, rolled_up: int
+) -> DataFrame:
+    """The cube's four groupings of one kind of place: with and without gender and age band.
+
+    A provider is counted at its first cell in each group. Such counts add up before the shuffle,
+    whereas a distinct count would shuffle a row per provider and group.
+    """
+    # A second copy of each cell has no gender, so that one sort by age serves all four groupings.
+    copies = (
+        cells.withColumn("left_out", F.explode(F.lit([rolled_up, rolled_up + 2])))
+        .withColumn("gender", F.when(F.col("left_out") == rolled_up, F.col("gender")))
+        .withMetadata("gender", cells.schema["gender"].metadata)
+    )
+    # The city leads, since it settles most of the sort's comparisons.
+    group = [*reversed(place), "left_out", "gender"]
+    by_age = Window.partitionBy(*group, "email").orderBy("age_group")
+    numbered = copies.withColumns(
+        {"number": F.row_number().over(by_age), "first_of_age": F.rank().over(by_age)}
+    )
+    all_ages = F.grouping("age_group")
+    first = F.when(all_ages == 1, 1).otherwise(F.col("first_of_age"))
     users = F.col("user_count")
     return (
-        cells.groupingSets(groupings, *dimensions)
+        numbered.groupingSets([[*group, "age_group"], group], *group, "age_group")
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
+            (F.col("left_out") + all_ages).alias("rolled_up"),
             F.sum(users).alias("user_count"),
             total_of(users, F.col("email") == provider).alias("provider_users"),
-            F.count_distinct("email").alias("providers"),
+            F.count_if((F.col("number") == first) & F.isnotnull("email")).alias("providers"),
         )
-        .select("rolled_up", *dimensions, "user_count", "provider_users", "providers")
+        .withColumns({name: F.lit(None) for name in ("country", "city") if name not in place})
     )
 
 
