@@ -11,6 +11,7 @@ from veilframe.anonymize.policy import person_policy
 from veilframe.anonymize.screening import accepted, screen_responses, screen_typed
 from veilframe.catalog import named_queries
 from veilframe.dataset import PRIVACY, PROVIDER, read_table
+from veilframe.privacy.anonymity import GROWING_ATTRIBUTES, k_anonymity_profile
 from veilframe.reporting.distributions import demographic_cube
 from veilframe.workspace import materialize
 
@@ -117,3 +118,14 @@ def test_the_cube_does_not_shuffle_each_provider_once_per_grouping(spark):
     )
     # Every row is a cell, which is shuffled to be counted and to meet its provider's other cells.
     assert 5000 <= sum(shuffle_sizes(demographic_cube(persons, PROVIDER))) < 3 * 5000
+
+
+def test_the_anonymity_profile_shuffles_narrower_rows_than_a_plain_grouping(spark):
+    persons = numbered_persons(spark, 5000, latitude="id / 100")
+    keys = [column for columns in GROWING_ATTRIBUTES.values() for column in columns]
+    (plain,) = shuffle_sizes(persons.groupBy(keys).count(), "dataSize")
+    assert max(shuffle_sizes(k_anonymity_profile(persons), "dataSize")) < 0.8 * plain
+
+
+def test_the_anonymity_profile_merges_equal_rows_before_it_shuffles_them(spark):
+    assert max(shuffle_sizes(k_anonymity_profile(numbered_persons(spark, 5000)))) <= 4

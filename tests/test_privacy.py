@@ -1,6 +1,7 @@
 import math
 import statistics
 from collections import Counter
+from itertools import product
 from random import Random
 
 import pytest
@@ -10,6 +11,7 @@ from tests.support import assert_same_rows, ordered, rows_of
 from veilframe.anonymize.screening import COORDINATES
 from veilframe.dataset import PROVIDER, read_table
 from veilframe.privacy import releases
+from veilframe.privacy.anonymity import GROWING_ATTRIBUTES, k_anonymity_profile
 from veilframe.privacy.attacks import TILE_ROWS, jitter_reversal_risk
 from veilframe.privacy.locations import cloak_locations, isolated_locations
 from veilframe.privacy.median_split import MAX_TASK_RECORDS, median_split_groups
@@ -40,6 +42,42 @@ def plain_median_split(records, path=""):
     return [(path, len(records), *ranges)] if len(records) >= 10 else []
 
 
+def plain_profile(rows, attribute_sets):
+    keys, profile = [], []
+    for name, columns in attribute_sets.items():
+        keys += columns
+        sizes = list(Counter(tuple(row[key] for key in keys) for row in rows).values())
+        ends = min(sizes, default=None), max(sizes, default=None)
+        profile.append((name, len(sizes), *ends, sizes.count(1), sum(n for n in sizes if n < 5)))
+    return ordered(profile)
+
+
+@pytest.mark.parametrize(
+    "attribute_sets",
+    [
+        GROWING_ATTRIBUTES,
+        {"north": ["latitude"], "town": ["city", "longitude"], "land": ["country"]},
+        {"spot": ["latitude", "longitude"]},
+    ],
+)
+def test_the_anonymity_profile_keeps_apart_values_that_read_alike(spark, attribute_sets):
+    # Made up for the test: texts that could be confused once they are joined or escaped.
+    texts = [None, "", "|", "a|", "|a", "a", "A", "a ", "%", "%25", "%7C", "\u00e9", "e\u0301"]
+    random, degrees = Random(0), [None, 0.0, -0.0, math.nan, 1.5]
+    rows = [
+        stored_person(
+            **{first: one, second: other},
+            latitude=random.choice(degrees),
+            longitude=random.choice(degrees),
+        )
+        for first, second in [("country", "gender"), ("birthday", "city"), ("city", "email")]
+        for one, other in product(texts, repeat=2)
+    ]
+    for some in (rows + rows[::3] * 4, []):
+        profile = k_anonymity_profile(frame(spark, some, PERSONS), attribute_sets)
+        assert rows_of(profile) == plain_profile(some, attribute_sets)
+
+
 def test_isolated_locations_equal_a_comparison_of_all_pairs(spark):
     random = Random(0)
     points = [

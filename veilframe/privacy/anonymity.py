k_anonymity_profile: shuffle one text label instead of five columns

Symptom: The profile shuffled about six times the size of the persons table.
Evidence: On 1.5 million rows (25 MB), nearly every row is its own location group, so merging saves little: 1.5 and 0.9 million rows with five separate strings each made 128 of 148 MB.
Fix: Groups are only counted, so join their text columns into one escaped label and roll up by its prefix. Counts stay exact and are still merged before each shuffle, so a crowded group is spread over the tasks as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 286 -> 278 s, shuffle 1.21 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 352 -> 319 MB; at 6 GB of input CPU 878 -> 864 s, shuffle 7.12 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 270 -> 255 s, shuffle 1.20 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 352 -> 319 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.functions.counts import total_of
@@ -34,6 +34,8 @@ def k_anonymity_profile(
 
     The rows are grouped once, by all columns. Each coarser grouping is rolled up from the one
     before it and carries that one's statistics along, so every shuffle is smaller than the last.
+    Groups are only counted, never shown, so their text columns are joined into one label. That is
+    cheaper to shuffle and to hold than short strings that each have their own offset and padding.
     """
     size = F.col("user_count")
     statistics = {
@@ -44,16 +46,20 @@ def k_anonymity_profile(
         "rows_below_k": (F.when(size < k, size), total_of),
     }
     keys = [column for columns in attribute_sets.values() for column in columns]
-    groups = count_users(persons, *keys)
+    texts = {column for column, kind in persons.dtypes if kind == "string"}
+    label = _label([key for key in keys if key in texts]).alias("_label")
+    groups = count_users(persons, label, *(key for key in keys if key not in texts))
     carried = [F.sum(size).alias("user_count")]
     for name, columns in reversed(attribute_sets.items()):
         keys = keys[: -len(columns)]
+        others = [key for key in keys if key not in texts]
+        label = F.substring_index("_label", "|", len(keys) - len(others)).alias("_label")
         own = {f"{name}_{stat}": value for stat, (value, _) in statistics.items()}
         carried += [
             merge(F.col(f"{name}_{stat}")).alias(f"{name}_{stat}")
             for stat, (_, merge) in statistics.items()
         ]
-        groups = groups.withColumns(own).groupBy(keys).agg(*carried)
+        groups = groups.withColumns(own).groupBy([label, *others] if keys else []).agg(*carried)
     profiles = [
         F.struct(
             F.lit(name).alias("attribute_set"),
@@ -92,3 +98,16 @@ def provider_disclosure(persons: DataFrame, k: int = MIN_GROUP) -> DataFrame:
             F.sum(F.greatest(surplus, F.lit(0.0))).alias("distance"),
         )
     )
+
+
+def _label(columns: Sequence[str]) -> Column:
+    """Text columns joined by ``|``, such that different values never get the same label.
+
+    Within a value, ``%`` and ``|`` are escaped as in a URL. That leaves a lone ``%`` for null.
+    """
+
+    def escaped(column: str) -> Column:
+        text = F.replace(column, F.lit("%"), F.lit("%25"))
+        return F.coalesce(F.replace(text, F.lit("|"), F.lit("%7C")), F.lit("%"))
+
+    return F.concat_ws("|", *map(escaped, columns))
