@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import frame
-from tests.support import executed_plan, ordered, rows_of
+from tests.support import executed_plan, ordered, rows_of, shuffle_sizes
 from veilframe.operators import components
 from veilframe.operators.boxes import sums_near
 from veilframe.operators.groups import rows_in_small_groups, top_ranks
-from veilframe.operators.joins import attach_summary, join_on_values, salted_join
+from veilframe.operators.joins import HOT_KEYS, attach_summary, join_on_values, salted_join
 from veilframe.operators.medians import lower_medians
 from veilframe.operators.running import running_total
 from veilframe.session import session_settings
@@ -50,6 +50,20 @@ def test_attach_summary_spreads_a_hot_key_over_the_tasks(spark, skewed):
     assert max(sizes) < 8_000
 
 
+@pytest.mark.parametrize(("hot", "rare"), [(None, "rare"), ("hot", None)])
+def test_rereading_rows_is_a_left_join_that_does_not_shuffle_hot_keys(spark, hot, rare):
+    # More keys tie than are broadcast, and each must still take exactly one of the two ways.
+    keys = [hot] * 3000 + [str(number) for number in range(HOT_KEYS + 50)] * 2 + [rare, "unknown"]
+    rows = frame(spark, enumerate(keys), "id int, key string")
+    counts = Counter(keys[:-1])
+    summary = frame(spark, counts.items(), "key string, count long")
+    expected = [(number, key, counts.get(key)) for number, key in enumerate(keys)]
+    with session_settings(spark, NO_BROADCAST):
+        joined = attach_summary(rows, summary, ["key"], "count", reread=True)
+        assert rows_of(joined) == expected
+        assert sorted(shuffle_sizes(joined)) == [51 * 2 + 2, len(counts)]
+
+
 def test_salted_join_spreads_a_hot_key_and_keeps_every_pair(spark, skewed):
     light = frame(spark, [(None, "a"), (None, "b"), (1, "c"), (-1, "d")], "key long, name string")
     with session_settings(spark, NO_BROADCAST):

@@ -11,8 +11,9 @@ from veilframe.anonymize.policy import person_policy
 from veilframe.anonymize.screening import accepted, screen_responses, screen_typed
 from veilframe.catalog import named_queries
 from veilframe.dataset import PRIVACY, PROVIDER, read_table
-from veilframe.privacy.anonymity import GROWING_ATTRIBUTES, k_anonymity_profile
+from veilframe.privacy.anonymity import GROWING_ATTRIBUTES, k_anonymity_profile, provider_disclosure
 from veilframe.reporting.distributions import demographic_cube
+from veilframe.session import session_settings
 from veilframe.workspace import materialize
 
 # The JVM leaves longer methods to its interpreter.
@@ -129,3 +130,16 @@ def test_the_anonymity_profile_shuffles_narrower_rows_than_a_plain_grouping(spar
 
 def test_the_anonymity_profile_merges_equal_rows_before_it_shuffles_them(spark):
     assert max(shuffle_sizes(k_anonymity_profile(numbered_persons(spark, 5000)))) <= 4
+
+
+def test_the_disclosure_audit_shuffles_the_counted_cells_of_common_providers_once(spark):
+    persons = numbered_persons(
+        spark, 5000, city="concat('Town ', id % 50)", email="concat(id DIV 50, '.test')"
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 5000 <= sum(shuffle_sizes(provider_disclosure(persons))) < 6000
+
+
+def test_the_disclosure_audit_broadcasts_neither_summary_whole(spark):
+    persons = numbered_persons(spark, 5000, email="concat(id, '.test')")
+    assert executed_plan(provider_disclosure(persons)).count("SortMergeJoin") == 2

@@ -1,6 +1,6 @@
 import math
 import statistics
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import product
 from random import Random
 
@@ -10,8 +10,9 @@ from tests.samples import frame, stored_person
 from tests.support import assert_same_rows, ordered, rows_of
 from veilframe.anonymize.screening import COORDINATES
 from veilframe.dataset import PROVIDER, read_table
+from veilframe.operators.joins import HOT_KEYS, ROWS_PER_SALT
 from veilframe.privacy import releases
-from veilframe.privacy.anonymity import GROWING_ATTRIBUTES, k_anonymity_profile
+from veilframe.privacy.anonymity import GROWING_ATTRIBUTES, k_anonymity_profile, provider_disclosure
 from veilframe.privacy.attacks import TILE_ROWS, jitter_reversal_risk
 from veilframe.privacy.locations import cloak_locations, isolated_locations
 from veilframe.privacy.median_split import MAX_TASK_RECORDS, median_split_groups
@@ -78,6 +79,22 @@ def test_the_anonymity_profile_keeps_apart_values_that_read_alike(spark, attribu
         assert rows_of(profile) == plain_profile(some, attribute_sets)
 
 
+def test_disclosure_follows_its_definition_for_nulls_repeats_and_a_long_tail(spark):
+    random, columns = Random(0), ("country", "city", "gender", "birthday", "email")
+    rows = [random.choices([None, "", "a"], k=5) for _ in range(200)] * 2
+    rows += [[None] * 4 + [f"{number}.test"] for number in range(HOT_KEYS + ROWS_PER_SALT)]
+    overall, groups, expected = Counter(row[-1] for row in rows), defaultdict(Counter), []
+    for *group, email in rows:
+        groups[tuple(group)][email] += 1
+    for group, counts in groups.items():
+        if (size := counts.total()) >= 5:
+            gaps = [abs(counts[email] / size - n / len(rows)) for email, n in overall.items()]
+            expected.append((*group, size, len(counts), max(counts.values()) / size, sum(gaps) / 2))
+    persons = frame(spark, [dict(zip(columns, row)) for row in rows], PERSONS)
+    assert_same_rows(rows_of(provider_disclosure(persons)), expected)
+    assert rows_of(provider_disclosure(frame(spark, [], PERSONS))) == []
+
+
 def test_isolated_locations_equal_a_comparison_of_all_pairs(spark):
     random = Random(0)
     points = [

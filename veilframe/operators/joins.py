@@ -28,7 +28,13 @@ def join_on_values(
 
 
 def attach_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], weight: str
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    weight: str,
+    *,
+    reread: bool = False,
+    merge: bool = False,
 ) -> DataFrame:
     """Left-join a summary of any size, without sending a heavy key's rows to a single task.
 
@@ -36,11 +42,20 @@ def attach_summary(
     The ``HOT_KEYS`` heaviest are served by broadcast. Their rows are then salted, so that they
     pass through the shuffle join of all other keys spread out and without finding a partner.
     The summary is read twice, so a costly one should be materialized.
+
+    With ``reread``, the rows are read twice too, and those of the heaviest keys skip the shuffle.
+    That pays for materialized rows of which a few keys hold the most. With ``merge``, the other
+    keys always get a sort-merge join, even where the summary looks small enough to broadcast.
     """
+    whole = summary.hint("merge") if merge else summary
+    if reread:
+        leading = F.broadcast(_heaviest(summary, keys, weight, above=0))
+        rest = join_on_values(join_on_values(rows, leading, keys, "anti"), whole, keys, "left")
+        return join_on_values(rows, leading, keys).unionByName(rest)
     values = [name for name in summary.columns if name not in keys]
     hot = _heaviest(summary, keys, weight).select(*keys, F.struct(*values).alias("_hot"))
     no_salt = F.lit(-1)
-    others = summary.select(
+    others = whole.select(
         F.xxhash64(*keys, no_salt).alias("_route"), *keys, F.struct(*values).alias("_other")
     )
     # The partition number spreads even identical rows, and is the same when a task is retried.
@@ -75,7 +90,9 @@ def salted_join(heavy: DataFrame, light: DataFrame, keys: Sequence[str]) -> Data
     return join_on_values(dealt, repeated, ["_route", *keys]).drop("_route")
 
 
-def _heaviest(summary: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+def _heaviest(
+    summary: DataFrame, keys: Sequence[str], weight: str, above: int = ROWS_PER_SALT
+) -> DataFrame:
     """The hot keys: few enough to broadcast, and the same ones each time they are computed."""
-    heavy = summary.where(F.col(weight) > ROWS_PER_SALT)
+    heavy = summary.where(F.col(weight) > above)
     return heavy.orderBy(F.desc(weight), *keys).limit(HOT_KEYS)

@@ -81,15 +81,19 @@ def provider_disclosure(persons: DataFrame, k: int = MIN_GROUP) -> DataFrame:
     cells = materialize(
         count_users(persons.withColumnRenamed("birthday", "age_group"), *group, "email")
     )
-    large = group_totals(cells, group, "group_size").where(F.col("group_size") >= k)
-    audited = attach_summary(cells, large, group, "group_size").where(F.isnotnull("group_size"))
-    overall = group_totals(cells, ["email"], "email_users")
+    large = materialize(group_totals(cells, group, "group_size").where(F.col("group_size") >= k))
+    overall = materialize(group_totals(cells, ["email"], "email_users"))
+    # The join on the group comes last: it leaves a group's cells together for the final sums.
+    # Both summaries grow with the table, so only their heaviest keys are broadcast.
+    rated = attach_summary(cells, overall, ["email"], "email_users", reread=True, merge=True)
+    sized = attach_summary(rated, large, group, "group_size", merge=True)
+    all_users = grand_total(overall.withColumnRenamed("email_users", "user_count"))
     # Shares sum to 1 on both sides, so the surpluses equal the deficits. Only a provider that is
     # in the group can have a surplus, and the group need not be paired with any other.
     surplus = users / F.col("group_size") - F.col("email_users") / F.col("all_users")
     return (
-        attach_summary(audited, overall, ["email"], "email_users")
-        .withColumn("all_users", grand_total(cells))
+        sized.where(F.isnotnull("group_size"))
+        .withColumn("all_users", all_users)
         .groupBy(*group)
         .agg(
             F.sum(users).alias("user_count"),
